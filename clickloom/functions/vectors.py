@@ -1,4 +1,6 @@
-"""Short vectors of a fixed length, in columns and in Arrow batches, and repeatable random numbers."""
+"""Vectors of a fixed length, in columns and in Arrow batches, and repeatable random numbers."""
+
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,11 @@ def vector_to_columns(vector: Column, size: int, prefix: str) -> list[Column]:
     return [vector[index].alias(f"{prefix}_{index}") for index in range(size)]
 
 
+def constant_array(numbers: Iterable[float], element_type: str) -> Column:
+    """A non-empty array literal. Passed as one text, it costs one call however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     """Arrow lists of `size` numbers each as a matrix with one column per list."""
     return pc.list_flatten(vectors).to_numpy().reshape(-1, size).T

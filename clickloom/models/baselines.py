@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import class_counts, is_labelled
+from clickloom.functions.vectors import constant_array
+from clickloom.models.matrix import MatrixCoding, Predictors
 from clickloom.models.stopping import RoundAuc, auc_per_round, rounds_needed
 from clickloom.operators.history import with_history
 from clickloom.operators.sampling import in_labelled_tail
-from clickloom.operators.skew import Lookup, attach, measured
+from clickloom.operators.skew import Lookup, attach, can_broadcast, measured
 from clickloom.schema import CATEGORICAL
 from clickloom.sources.storage import materialize, scratch_folder, write_table
 
@@ -52,45 +54,60 @@ class AdditiveSettings:
         return self.predictors[(iteration - 1) % len(self.predictors)]
 
 
+def _with_next_margin(
+    cells: DataFrame, iteration: int, code: str, codes: int, settings: AdditiveSettings
+) -> DataFrame:
+    """Add `margin_<iteration>`: the margin before it plus one damped Newton step per `code`."""
+    margin = F.col(f"margin_{iteration - 1}")
+    chance, clicks = 1 / (1 + F.exp(-margin)), F.col("positives") + F.col("negatives")
+    gradient = F.sum(F.col("positives") - clicks * chance)
+    curvature = settings.penalty + F.sum(clicks * chance * (1 - chance))
+    steps = cells.where(~F.col("is_valid")).groupBy(code)
+    steps = steps.agg((settings.learning_rate * gradient / curvature).alias("step"))
+
+    if can_broadcast(cells.sparkSession, codes * settings.max_rounds):
+        found = dict(steps.collect())
+        step = constant_array([found.get(c, 0.0) for c in range(codes)], "double")[F.col(code)]
+        return cells.withColumn(f"margin_{iteration}", margin + step)
+    stepped = attach(cells, Lookup(steps, [code]))
+    stepped = stepped.withColumn(f"margin_{iteration}", margin + F.zeroifnull("step"))
+    return write_table(stepped.drop("step"), scratch_folder(cells.sparkSession, "margins"))
+
+
 def boost_categories(
     log: DataFrame, id_column: str, settings: AdditiveSettings = AdditiveSettings()
 ) -> list[RoundAuc]:
     """Boost an additive logistic model and give its AUC history, empty if a class is missing.
 
-    Each round takes the next predictor in turn and moves every value of it by one damped Newton
-    step. The last tenth of the labelled clicks validates. Clicks that agree in all predictors
-    always share a margin, so they are merged first.
+    Each round adjusts the values of the next predictor in turn. The last tenth of the labelled
+    clicks validates. Clicks that agree in all predictors always share a margin, so they are merged
+    first.
     """
-    spark = log.sparkSession
     is_valid = in_labelled_tail(log, id_column, 10).alias("is_valid")
-    cells = log.where(is_labelled()).groupBy(is_valid, *settings.predictors).agg(*class_counts())
-    cells = write_table(cells, scratch_folder(spark, "boosting"))
+    coding = MatrixCoding.of_all_values(log, Predictors.of(settings.predictors, settings.predictors))
+    codes = [code.alias(name) for name, code in coding.columns().items()]
+    labelled = coding.dictionaries.encode(log.where(is_labelled()))
+    cells = labelled.groupBy(is_valid, *codes).agg(*class_counts())
+    cells = materialize(cells)
+
     totals = cells.groupBy("is_valid").sum("positives", "negatives").collect()
     classes = {valid: (positives, negatives) for valid, positives, negatives in totals}
     if len(classes) < 2 or not all(map(all, classes.values())):
         return []
-
     positives, negatives = classes[False]
-    cells = cells.withColumn("margin", F.lit(math.log(positives / negatives)))
-    chance, clicks = 1 / (1 + F.exp(-F.col("margin"))), F.col("positives") + F.col("negatives")
-    gradient = F.sum(F.col("positives") - clicks * chance)
-    curvature = settings.penalty + F.sum(clicks * chance * (1 - chance))
-    step = (settings.learning_rate * gradient / curvature).alias("step")
+    cells = cells.withColumn("margin_0", F.lit(math.log(positives / negatives)))
 
-    history, sizes = [], {}
+    history = []
     while (needed := rounds_needed(history, settings.patience, settings.max_rounds)) > len(history):
         # No stop can come before `needed`, so the rounds up to there are evaluated together.
         rounds = range(len(history) + 1, needed + 1)
-        for index in rounds:
-            name = settings.predictor(index)
-            steps = materialize(cells.where(~F.col("is_valid")).groupBy(name).agg(step))
-            sizes[name] = sizes.get(name) or steps.count()
-            margin = F.col("margin") + F.zeroifnull("step")
-            cells = attach(cells, Lookup(steps, [name], sizes[name]))
-            cells = cells.withColumns({"margin": margin, f"margin_{index}": margin}).drop("step")
-        cells = write_table(cells, scratch_folder(spark, "boosting"))
+        for iteration in rounds:
+            name = settings.predictor(iteration)
+            size = coding.dictionaries.sizes[name] + 1
+            cells = _with_next_margin(cells, iteration, f"{name}_code", size, settings)
+        cells = materialize(cells)
         # Nine decimals keep the order of a floating-point sum from breaking ties.
-        margins = F.array(*[F.rint(F.col(f"margin_{index}") * 1e9) for index in rounds])
+        margins = F.array(*[F.rint(F.col(f"margin_{iteration}") * 1e9) for iteration in rounds])
         history += auc_per_round(cells.withColumn("margins", margins), rounds.start)
-        cells = cells.drop(*[f"margin_{index}" for index in rounds])
+        cells = cells.drop(*[f"margin_{iteration - 1}" for iteration in rounds])
     return history

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.encoding import Dictionaries
 from clickloom.operators.profiles import value_counts
 from clickloom.schema import CATEGORICAL, LABEL
-from clickloom.sources.storage import require_receipt, write_receipt
+from clickloom.sources.storage import materialize, require_receipt, write_receipt
 
 # Stands in for a missing number. Codes, counts, gaps, rates and shares are never negative.
 MISSING = -1.0
@@ -50,15 +50,18 @@ class MatrixCoding:
         cls, train: DataFrame, predictors: Predictors, max_codes: int
     ) -> "MatrixCoding":
         """Give codes to a predictor's `max_codes` most common categories; others count as unseen."""
-        by_rows = Window.partitionBy("column_name").orderBy(F.desc("occurrences"), "value")
-        common = (
+        by_column = Window.partitionBy("column_name")
+        rank = F.row_number().over(by_column.orderBy(F.desc("occurrences"), "value"))
+        table = materialize(
             value_counts(train, predictors.categorical)
             .where(F.col("value").isNotNull())
-            .withColumn("rank", F.row_number().over(by_rows))
-            .where(F.col("rank") <= max_codes)
-            .drop("rank")
+            .withColumn("code", rank)
+            .where(F.col("code") <= max_codes)
+            .withColumn("code", F.row_number().over(by_column.orderBy("value")) - 1)
         )
-        return cls(predictors, Dictionaries.from_counts(common, predictors.categorical))
+        sizes = dict.fromkeys(predictors.categorical, 0)
+        sizes.update(table.groupBy("column_name").count().collect())
+        return cls(predictors, Dictionaries(table, sizes))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "MatrixCoding":

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import as_lists, as_matrix
 from clickloom.operators.skew import Lookup, attach, can_broadcast, join_on_keys
+from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize, scratch_folder, write_table
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
@@ -64,28 +65,28 @@ class TopicCounts(NamedTuple):
 
 
 def split_among_topics(
-    cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
+    cells: DataFrame, columns: Lookup, vocabularies: Sequence[int], schedule: Schedule
 ) -> TopicCounts:
     """Run `schedule` and return the sums of its last split.
 
     `cells` has `matrix` (an index into `vocabularies`), `row`, `column` and `occurrences`.
-    `columns` has a row per (`matrix`, `column`) with the counts to `start` from and the `base`
-    counts that it keeps besides those from `cells`. Cells of unlisted columns are ignored.
+    `columns`, of known size, gives each (`matrix`, `column`) the counts to `start` from and the
+    `base` counts that it keeps besides those from `cells`. Cells of unlisted columns are ignored.
     `vocabularies` gives each matrix's number of tokens, whichever side they are on.
 
     If the columns are few enough to broadcast, a pass is one scan with no shuffle of the cells.
     Otherwise every step is a join and an aggregation. Both give the same result.
     """
-    columns = materialize(columns)
     copies = 1 if schedule.restart else schedule.passes
-    if can_broadcast(cells.sparkSession, columns.count() * schedule.topics * copies):
-        return _by_broadcast(cells, columns, vocabularies, schedule)
-    return _by_join(cells, columns, vocabularies, schedule)
+    if can_broadcast(cells.sparkSession, columns.size * schedule.topics * copies):
+        return _by_broadcast(cells, columns.table, vocabularies, schedule)
+    return _by_join(cells, columns.table, vocabularies, schedule)
 
 
 def sum_per_topic(counts: str, topics: int) -> Column:
-    """The aggregate that adds up arrays of one number per topic."""
-    return F.array(*[F.sum(F.col(counts)[topic]) for topic in range(topics)])
+    """The aggregate that adds up arrays of one number per topic, under their own name."""
+    sums = ", ".join(f"sum({counts}[{topic}])" for topic in range(topics))
+    return F.expr(f"array({sums})").alias(counts)
 
 
 class _BatchSplit(NamedTuple):
@@ -114,17 +115,17 @@ def _split_batch(
     return _BatchSplit(slots, parts, row_counts)
 
 
-def _scan_packed(
-    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
-) -> TopicCounts:
-    """One pass over packed rows; the columns of the result are named by their `slot`."""
-
-    def by_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts_by_row(packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = as_lists(_split_batch(batch, weights, schedule).row_counts)
-            yield pa.record_batch({"matrix": batch["matrix"], "row": batch["row"], "counts": counts})
+            yield batch.select(["matrix", "row"]).append_column("counts", counts)
 
-    def by_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return packed.mapInArrow(scan, "matrix int, row bigint, counts array<double>")
+
+
+def _counts_by_slot(packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(weights[0].shape)
         for batch in batches:
             slots, parts, _ = _split_batch(batch, weights, schedule)
@@ -132,24 +133,23 @@ def _scan_packed(
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch({"slot": seen, "counts": as_lists(sums[:, seen])})
 
-    partial = packed.select("cells").mapInArrow(by_slot, "slot bigint, counts array<double>")
-    return TopicCounts(
-        packed.mapInArrow(by_row, "matrix int, row bigint, counts array<double>"),
-        partial.groupBy("slot").agg(sum_per_topic("counts", schedule.topics).alias("counts")),
-    )
+    per_task = packed.mapInArrow(scan, "slot bigint, counts array<double>")
+    return per_task.groupBy("slot").agg(sum_per_topic("counts", schedule.topics))
 
 
 def _by_broadcast(
     cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
 ) -> TopicCounts:
     """Pack each row's cells, of which there are no more than columns, and scan them once a pass."""
+    spark = cells.sparkSession
     listed = columns.toArrow().sort_by([("matrix", "ascending"), ("column", "ascending")])
     numbers = pa.array(np.arange(len(listed), dtype=np.int32))
     slots = listed.select(["matrix", "column"]).append_column("slot", numbers)
-    slots = F.broadcast(cells.sparkSession.createDataFrame(slots))
+    slots = F.broadcast(spark.createDataFrame(slots))
+    # A pass computes much more than it reads, so its tasks are not merged by size.
     packed = materialize(
         join_on_keys(cells, slots, ["matrix", "column"], "inner")
-        .repartition("matrix", "row")
+        .repartition(shuffle_partitions(spark), "matrix", "row")
         .groupBy("matrix", "row")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "occurrences"))).alias("cells"))
     )
@@ -165,13 +165,13 @@ def _by_broadcast(
     base = as_matrix(listed["base"], schedule.topics)
     weights = [weigh(as_matrix(listed["start"], schedule.topics))]
     for _ in range(schedule.passes - 1):
-        found = _scan_packed(packed, weights, schedule).columns.toArrow()
+        found = _counts_by_slot(packed, weights, schedule).toArrow()
         counts = base.copy()
         counts[:, found["slot"].to_numpy()] += as_matrix(found["counts"], schedule.topics)
         # Rows that carry on replay the earlier weights, which is cheaper than storing their state.
         weights = [weigh(counts)] if schedule.restart else [*weights, weigh(counts)]
-    rows, by_slot = _scan_packed(packed, weights, schedule)
-    return TopicCounts(rows, by_slot.join(slots, "slot").select("matrix", "column", "counts"))
+    by_column = _counts_by_slot(packed, weights, schedule).join(slots, "slot").drop("slot")
+    return TopicCounts(_counts_by_row(packed, weights, schedule), by_column)
 
 
 def _by_join(
@@ -189,7 +189,7 @@ def _by_join(
     scale = F.col("occurrences") / sum(F.col("affinity")[topic] for topic in topics)
     parts = F.array(*[F.col("affinity")[topic] * scale for topic in topics])
 
-    cells = materialize(cells)
+    cells, columns = materialize(cells), materialize(columns)
     base = columns.select(*column_key, F.col("base").alias("counts"))
     current = columns.select(*column_key, F.col("start").alias("counts"))
     folder = scratch_folder(cells.sparkSession, "topics")
@@ -205,9 +205,9 @@ def _by_join(
             else:
                 split = attach(weighted, Lookup(by_row, row_key))
             split = split.withColumn("affinity", affinity).withColumn("counts", parts)
-            by_row = materialize(split.groupBy(*row_key).agg(summed.alias("counts")))
+            by_row = materialize(split.groupBy(*row_key).agg(summed))
         # A checkpoint would keep Spark's size estimates, which multiply from pass to pass.
-        by_column = split.groupBy(*column_key).agg(summed.alias("counts"))
+        by_column = split.groupBy(*column_key).agg(summed)
         by_column = write_table(by_column, f"{folder}/{index}")
-        current = base.unionByName(by_column).groupBy(*column_key).agg(summed.alias("counts"))
+        current = base.unionByName(by_column).groupBy(*column_key).agg(summed)
     return TopicCounts(by_row, by_column)

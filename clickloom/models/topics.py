@@ -6,6 +6,7 @@ Topic numbers mean nothing across fits, so training and scoring must use the sam
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import hashed_uniform
-from clickloom.models.topic_solver import Schedule, split_among_topics, sum_per_topic
+from clickloom.models.topic_solver import Schedule, TopicCounts, split_among_topics, sum_per_topic
 from clickloom.operators.corpus import PAIR, Pair
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.skew import Lookup, attach, join_on_keys, measured
@@ -89,9 +90,8 @@ class TopicModel:
         """
         documents = materialize(documents)
         vocabulary = measured(self.tokens.withColumn("known", F.lit(True)), ["token"])
-        columns = _one_matrix(vocabulary.table, F.col("counts"), F.col("counts"))
-        schedule = replace(self.settings.schedule, passes=1)
-        found = split_among_topics(_cells(documents), columns, [vocabulary.size], schedule).rows
+        schedule, learned = replace(self.settings.schedule, passes=1), F.col("counts")
+        found = _split_one(documents, vocabulary, learned, learned, schedule).rows
 
         known = F.sum(F.when(F.col("known"), F.col("occurrences")).otherwise(0))
         sizes = (
@@ -112,22 +112,21 @@ class TopicModel:
         topics = self.settings.topics
         documents = materialize(documents)
         nothing = _zeros(topics).alias("counts")
-        tokens = materialize(
+        tokens = (
             documents.select("token", "occurrences", nothing)
             .unionByName(self.tokens.withColumn("occurrences", F.lit(0)))
             .groupBy("token")
-            .agg(F.sum("occurrences").alias("new"), sum_per_topic("counts", topics).alias("counts"))
+            .agg(F.sum("occurrences").alias("new"), sum_per_topic("counts", topics))
         )
         guess = _random_split(F.col("new"), F.col("token"), self.settings)
         start = F.zip_with("counts", guess, lambda old, new: old + new)
-        columns = _one_matrix(tokens, start, F.col("counts"))
-        found = split_among_topics(
-            _cells(documents), columns, [tokens.count()], self.settings.schedule
+        found = _split_one(
+            documents, measured(tokens, ["token"]), start, F.col("counts"), self.settings.schedule
         ).columns
         merged = (
             self.tokens.unionByName(found.select(F.col("column").alias("token"), "counts"))
             .groupBy("token")
-            .agg(sum_per_topic("counts", topics).alias("counts"))
+            .agg(sum_per_topic("counts", topics))
         )
         return TopicModel(merged, self.settings)
 
@@ -172,18 +171,15 @@ def _random_split(clicks: Column, value: Column, settings: TopicSettings) -> Col
     return F.array(*[draw * scale for draw in draws])
 
 
-def _cells(documents: DataFrame) -> DataFrame:
-    """The documents of one pair as a matrix with the tokens in its columns."""
-    return documents.selectExpr("0 AS matrix", "key_value AS row", "token AS column", "occurrences")
-
-
-def _one_matrix(tokens: DataFrame, start: Column, base: Column) -> DataFrame:
-    return tokens.select(
-        F.lit(0).alias("matrix"),
-        F.col("token").alias("column"),
-        start.alias("start"),
-        base.alias("base"),
-    )
+def _split_one(
+    documents: DataFrame, tokens: Lookup, start: Column, base: Column, schedule: Schedule
+) -> TopicCounts:
+    """Solve for a single pair, with keys as rows. `start` and `base` are columns of `tokens`."""
+    matrix, column = F.lit(0).alias("matrix"), F.col("token").alias("column")
+    cells = documents.select(matrix, F.col("key_value").alias("row"), column, "occurrences")
+    columns = tokens.table.select(matrix, column, start.alias("start"), base.alias("base"))
+    listed = Lookup(columns, ["matrix", "column"], tokens.size)
+    return split_among_topics(cells, listed, [tokens.size], schedule)
 
 
 def fit_topics(
@@ -199,12 +195,13 @@ def fit_topics(
         .groupBy("matrix", "side", "value")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    sizes = {(m, side): size for m, side, size in values.groupBy("matrix", "side").count().collect()}
-    vocabularies = [sizes.get((matrix, "token"), 0) for matrix in range(len(pairs))]
+    sizes = Counter()
+    for matrix, side, size in values.groupBy("matrix", "side").count().collect():
+        sizes[matrix, side] = size
+    shapes = [(sizes[matrix, "key_value"], sizes[matrix, "token"]) for matrix in range(len(pairs))]
 
     # Where keys are fewer than tokens, as for apps described by addresses, they become the columns.
-    flips = [sizes.get((m, "key_value"), 0) < size for m, size in enumerate(vocabularies)]
-    flipped = F.lit(flips)[F.col("matrix")]
+    flipped = F.lit([keys < tokens for keys, tokens in shapes])[F.col("matrix")]
     key, token, value = F.col("key_value"), F.col("token"), F.col("value")
     cells = documents.select(
         "matrix",
@@ -218,10 +215,13 @@ def fit_topics(
         _random_split(F.col("occurrences"), value, settings).alias("start"),
         _zeros(settings.topics).alias("base"),
     )
-    by_row, by_column = split_among_topics(cells, columns, vocabularies, settings.schedule)
+    listed = Lookup(columns, ["matrix", "column"], sum(map(min, shapes)))
+    vocabularies = [tokens for _, tokens in shapes]
+    by_row, by_column = split_among_topics(cells, listed, vocabularies, settings.schedule)
     counts = materialize(
-        by_row.select("matrix", "counts", F.col("row").alias("value"), flipped.alias("is_token"))
-        .union(by_column.select("matrix", "counts", "column", ~flipped))
+        by_row.select("matrix", "row", "counts", flipped)
+        .union(by_column.select("matrix", "column", "counts", ~flipped))
+        .toDF("matrix", "value", "counts", "is_token")
     )
 
     shares = _shares(settings.schedule).alias("shares")
@@ -280,6 +280,6 @@ def embed_from_fixed_start(documents: DataFrame, topics: int = 5, rounds: int =
     ranked = number_rows(totals, [F.desc("occurrences"), F.asc_nulls_last("token")], "rank")
     weights = [F.when(F.col("rank") % topics == t, 2.0).otherwise(1.0) for t in range(topics)]
     start = F.array(*[weight - schedule.prior for weight in weights])
-    columns = _one_matrix(ranked, start, _zeros(topics))
-    found = split_among_topics(_cells(documents), columns, [ranked.count()], schedule).rows
+    tokens = Lookup(ranked, ["token"], ranked.count())
+    found = _split_one(documents, tokens, start, _zeros(topics), schedule).rows
     return found.select(F.col("row").alias("key_value"), _shares(schedule).alias("shares"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import time_features
+from clickloom.functions.vectors import constant_array
 from clickloom.operators.ordering import among_lowest, number_rows
 from clickloom.schema import CLICK_COLUMNS, LABEL
 
@@ -76,17 +77,22 @@ def key_subsets(columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
 
 
 def stack_key_sets(
-    rows: DataFrame, key_sets: Mapping[str, Sequence[str]], label: str = "key_columns"
+    rows: DataFrame, key_sets: Mapping[str, Sequence[str]]
 ) -> tuple[DataFrame, list[str]]:
     """Repeat `rows` once per key set, so that one shuffle groups them by all sets.
 
-    Each copy names its set in `label`, and its key columns outside that set are null.
+    Each copy has the number of its set in `key_set`, and its key columns outside that set are null.
     Returns the copies and the columns to group them by.
     """
     columns = list(dict.fromkeys(key for keys in key_sets.values() for key in keys))
-    copies = rows.select("*", F.posexplode(F.lit(list(key_sets))).alias("_set", label))
+    copies = rows.withColumn("key_set", F.explode(constant_array(range(len(key_sets)), "int")))
     masked = {}
     for column in columns:
-        in_set = F.lit([column in keys for keys in key_sets.values()])[F.col("_set")]
-        masked[column] = F.when(in_set, F.col(column))
-    return copies.withColumns(masked).drop("_set"), [label, *columns]
+        in_set = constant_array([column in keys for keys in key_sets.values()], "boolean")
+        masked[column] = F.when(in_set[F.col("key_set")], F.col(column))
+    return copies.withColumns(masked), [*columns, "key_set"]
+
+
+def key_set_name(key_sets: Mapping[str, Sequence[str]]) -> Column:
+    """The name of a stacked row's key set, as the column `key_columns`."""
+    return F.lit(list(key_sets))[F.col("key_set")].alias("key_columns")

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.functions.vectors import constant_array
 from clickloom.operators.skew import attach, measured
 from clickloom.sources.storage import materialize
 
@@ -16,13 +17,12 @@ _DIGIT_BITS = 12
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort into ranges of about equal size and note each row's range number in `RANGE`.
+    """Cut `order` into ranges of about equal size and note each row's range number in `RANGE`.
 
     Spark picks the boundaries anew for every execution, so materialize the result before using it
     twice. Rows that tie in `order` share a range; aggregate large ties first.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn(RANGE, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -30,14 +30,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     Every range numbers its own rows, and one size per range is collected to shift those numbers.
     """
-    ranged = materialize(in_ranges(rows, *order).withColumn(name, F.monotonically_increasing_id()))
+    ranged = in_ranges(rows, *order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     ranges = sorted(ranged.groupBy(RANGE).agg(F.min(name), F.count("*")).collect())
 
     shifts = [0] * (ranges[-1][RANGE] + 1 if ranges else 1)
     starts = accumulate((size for _, _, size in ranges), initial=0)
     for (index, first, _), start in zip(ranges, starts):
         shifts[index] = start - first
-    shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})")[F.col(RANGE)]
+    shift = constant_array(shifts, "bigint")[F.col(RANGE)]
     return ranged.withColumn(name, F.col(name) + shift).drop(RANGE)
 
 

@@ -8,7 +8,13 @@ from pyspark.sql.types import IntegralType
 
 from clickloom.functions.labels import is_labelled
 from clickloom.functions.times import hour_start
-from clickloom.operators.logs import key_subsets, split_logs, stack_key_sets, union_rows
+from clickloom.operators.logs import (
+    key_set_name,
+    key_subsets,
+    split_logs,
+    stack_key_sets,
+    union_rows,
+)
 from clickloom.schema import LABEL
 from clickloom.sources.storage import materialize
 
@@ -108,7 +114,7 @@ def grouping_profile(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
         chosen = {name: keys for name, keys in subsets.items() if (finest in keys) == with_finest}
         copies, keys = stack_key_sets(source, chosen)
         sizes = copies.groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
-        return sizes.select("key_columns", "clicks")
+        return sizes.select(key_set_name(chosen), "clicks")
 
     parts = [group_sizes(cells, True), *([group_sizes(coarse, False)] if others else [])]
     listed = placeholders(clicks.sparkSession, "key_columns", list(subsets))

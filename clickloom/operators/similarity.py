@@ -23,6 +23,9 @@ from clickloom.sources.storage import materialize
 _SIGNATURE_LENGTH = 4
 _SIGNATURE_POWER = 3
 
+# Folding blurs the cosines, so a folded search passes on this many times as many candidates.
+_FOLDED_SURPLUS = 4
+
 
 def _best(pairs: DataFrame, key: str, similarity: str, other: str, top: int) -> DataFrame:
     """The `top` rows per key. Spark prunes to `top` per key before the shuffle, too."""
@@ -171,6 +174,8 @@ def similar_by_profile(
     pairs = clicks.select(F.col(key).cast("bigint").alias("key"), F.col(item).alias("item"))
     counts = materialize(pairs.dropna().groupBy("key", "item").agg(F.count("*").alias("clicks")))
     items = Dictionaries.of(counts, ["item"])
+    folded = items.sizes["item"] > slots
+    shortlist = top * _FOLDED_SURPLUS if folded else top
     ordering = F.col("ordering")
     signed = (
         items.encode(counts)
@@ -187,12 +192,13 @@ def similar_by_profile(
         .select("key", "profile", ordering, F.floor(F.col("place") / block_size).alias("block"))
         .groupBy("ordering", "block")
         .applyInArrow(
-            lambda block: _nearest_in_block(block, top), "key bigint, other bigint, cosine double"
+            lambda block: _nearest_in_block(block, shortlist),
+            "key bigint, other bigint, cosine double",
         )
         .groupBy("key", "other")
         .agg(F.max("cosine").alias("cosine"))
     )
-    if items.sizes["item"] > slots:
+    if folded:
         candidates = _exact_cosines(candidates, counts)
     return _best(candidates, "key", "cosine", "other", top).select(
         F.col("key").alias(key), F.col("other").alias(f"other_{key}"), "neighbor_rank", "cosine"

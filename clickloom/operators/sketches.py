@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import class_counts, is_labelled
-from clickloom.operators.logs import stack_key_sets
+from clickloom.operators.logs import key_set_name, stack_key_sets
 from clickloom.operators.metrics import auc_of_histogram
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.skew import Lookup, attach, key_hash
@@ -105,9 +105,10 @@ def heavy_keys(
     (cell,) = _cells(copies, keys, 1, 100 * one_in)
     copies = copies.withColumn("cell", cell)
     size, heavy = F.count("*").alias("clicks"), F.col("clicks") * one_in >= clicks.count()
-    heavy_cells = copies.groupBy("key_columns", "cell").agg(size).where(heavy)
-    candidates = copies.join(F.broadcast(heavy_cells), ["key_columns", "cell"], "left_semi")
-    return candidates.groupBy(*keys).agg(size).where(heavy)
+    heavy_cells = copies.groupBy("key_set", "cell").agg(size).where(heavy)
+    candidates = copies.join(F.broadcast(heavy_cells), ["key_set", "cell"], "left_semi")
+    groups = candidates.groupBy(*keys).agg(size).where(heavy)
+    return groups.select(key_set_name(key_sets), "*").drop("key_set")
 
 
 def percentiles(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, epoch_micros, whole_seconds
-from clickloom.operators.feed import distinct_clicks, verdict
+from clickloom.operators.feed import distinct_clicks, verdict, without_copies
 from clickloom.schema import LABEL
 from clickloom.sources.batch_tables import AppendTable, KeyedTable
 from clickloom.streaming.base import StreamJob
@@ -24,14 +24,12 @@ class AttributionJoin(StreamJob):
     def start(self, feed: DataFrame, reports: DataFrame, within_hours: int = 6) -> StreamingQuery:
         """Consume both streams. Rows that can never match are dropped before they enter state."""
         clicks = feed.dropna(subset="click_time").select("click_id", "app", "channel", "click_time")
-        credits = (
-            reports.where((F.col(LABEL) == 1) & F.col("attributed_time").isNotNull())
-            .select("report_id", "click_id", "attributed_time")
-            .dropDuplicates(["report_id"])
-        )
+        downloads = reports.where((F.col(LABEL) == 1) & F.col("attributed_time").isNotNull())
+        downloads = downloads.select("report_id", "click_id", "attributed_time")
         delay = epoch_micros(F.col("attributed_time")) - epoch_micros(F.col("click_time"))
         matches = (
-            credits.join(distinct_clicks(clicks), "click_id")
+            without_copies(downloads, "report_id")
+            .join(distinct_clicks(clicks), "click_id")
             .where(delay.between(0, within_hours * HOUR))
             .withColumn("delay_secs", whole_seconds(delay))
             .select("report_id", "click_id", "app", "channel", "delay_secs")

@@ -1,8 +1,8 @@
 """What all stream jobs share: a folder with their saved progress and their tables.
 
 No job uses a watermark. Clicks and copies may come any time later and still count in full, so
-arrival order, batch cuts and restarts don't change a result. State therefore grows with the feed;
-run with the RocksDB state store, as `session.build_session` does.
+arrival order, batch cuts and restarts don't change a result. State therefore grows with the feed,
+and is kept off the heap in RocksDB unless the session names another store.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from clickloom.schema import TABLE_SCHEMAS
+from clickloom.session import default_settings
 from clickloom.sources.storage import materialize
 
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for files that appear in a folder, each complete when it appears."""
@@ -49,10 +57,11 @@ class StreamJob:
         `apply` reads the rows several times or, on a replay, not at all.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda rows, batch: apply(batch, materialize(rows)))
-            .outputMode(mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return (
+                stream.writeStream.foreachBatch(lambda rows, batch: apply(batch, materialize(rows)))
+                .outputMode(mode)
+                .option("checkpointLocation", f"{self.folder}/progress")
+                .trigger(**trigger)
+                .start()
+            )

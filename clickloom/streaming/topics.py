@@ -26,17 +26,17 @@ class TopicUpdates(StreamJob):
         """Consume the click feed. `settings` apply to a new model; a saved one keeps its own."""
 
         def learn(batch: int, clicks: DataFrame) -> None:
-            learned = self.versions.batches()
-            if batch not in learned:
-                model = self.model() if learned else TopicModel.untrained(self.spark, settings)
+            if not self.versions.has(batch):
+                model = self.model() or TopicModel.untrained(self.spark, settings)
                 model.updated(cooccurrences(clicks, [pair])).save(self.versions.path(batch))
 
         return self._start(distinct_clicks(feed.select("click_id", *pair)), learn)
 
-    def model(self) -> TopicModel:
-        """The latest saved model."""
-        return TopicModel.load(self.spark, self.versions.path(max(self.versions.batches(), default=0)))
+    def model(self) -> TopicModel | None:
+        """The latest saved model, or None before the first batch."""
+        latest = self.versions.latest()
+        return None if latest is None else TopicModel.load(self.spark, self.versions.path(latest))
 
     def read(self) -> DataFrame:
         """Each token's weight in each topic."""
-        return self.model().terms()
+        return (self.model() or TopicModel.untrained(self.spark, TopicSettings())).terms()
