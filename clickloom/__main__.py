@@ -17,6 +17,27 @@ from clickloom.plans.scoring_run import RunSettings, run_from_csv
 from clickloom.session import build_session
 from clickloom.sources.storage import write_table
 from clickloom.sources.tables import load_logs, load_table
+from clickloom.streaming.attribution import AttributionJoin, ChannelConversion
+from clickloom.streaming.base import table_stream
+from clickloom.streaming.counts import AppCounts, BurstAlerts, HourlyCounts
+from clickloom.streaming.history import ClickHistory
+from clickloom.streaming.landing import FeedLanding, FileStaging
+from clickloom.streaming.scoring import ClickScoring, LiveScorer
+from clickloom.streaming.topics import TopicUpdates
+
+# Each stream job, and what the folders that it starts from hold.
+_STREAM_JOBS = {
+    "stage-files": (FileStaging, ["files"]),
+    "land-feed": (FeedLanding, ["feed"]),
+    "hourly-counts": (HourlyCounts, ["feed"]),
+    "app-counts": (AppCounts, ["feed", "tables"]),
+    "burst-alerts": (BurstAlerts, ["feed"]),
+    "click-history": (ClickHistory, ["feed"]),
+    "attribution": (AttributionJoin, ["feed", "reports"]),
+    "channel-conversion": (ChannelConversion, ["feed", "reports"]),
+    "score": (ClickScoring, ["feed", "scorer"]),
+    "topics": (TopicUpdates, ["feed"]),
+}
 
 
 def _settings(options: argparse.Namespace) -> RunSettings:
@@ -46,6 +67,23 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return write_table(result, f"{options.output}/{function}") if options.output else result
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job_type, inputs = _STREAM_JOBS[options.job]
+    if len(options.inputs) != len(inputs):
+        raise SystemExit(f"{options.job} needs these folders: {', '.join(inputs)}")
+    openers = {
+        "files": str,
+        "feed": lambda folder: table_stream(spark, folder, "click_feed"),
+        "reports": lambda folder: table_stream(spark, folder, "install_reports"),
+        "tables": lambda folder: bind_logs(*load_logs(spark, folder)),
+        "scorer": lambda folder: LiveScorer(spark, folder),
+    }
+    job = job_type(spark, options.state, options.interval)
+    opened = [openers[kind](folder) for kind, folder in zip(inputs, options.inputs)]
+    job.start(*opened).awaitTermination()
+    return job.read()
+
+
 def _parser() -> argparse.ArgumentParser:
     model = argparse.ArgumentParser(add_help=False)
     model.add_argument("--tokens", choices=("values", "sequence"), default=FeatureSettings.tokens)
@@ -68,6 +106,13 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("day", type=date.fromisoformat, help="the day to process, as YYYY-MM-DD")
     daily.set_defaults(command=_daily)
 
+    stream = commands.add_parser("stream", help="a job over arriving files")
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("state", help="folder for the job's progress and tables")
+    stream.add_argument("inputs", nargs="+", help="the folders that the job reads")
+    stream.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
+    stream.set_defaults(command=_stream)
+
     query = commands.add_parser("query", help="one of the jobs in clickloom.queries")
     query.add_argument("name", help="module and function, such as history.click_bursts")
     query.add_argument("tables", help="folder with the click tables")

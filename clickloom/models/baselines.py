@@ -84,7 +84,8 @@ def boost_categories(
     first.
     """
     is_valid = in_labelled_tail(log, id_column, 10).alias("is_valid")
-    coding = MatrixCoding.of_all_values(log, Predictors.of(settings.predictors, settings.predictors))
+    predictors = Predictors.of(settings.predictors, categorical=settings.predictors)
+    coding = MatrixCoding.of_all_values(log, predictors)
     codes = [code.alias(name) for name, code in coding.columns().items()]
     labelled = coding.dictionaries.encode(log.where(is_labelled()))
     cells = labelled.groupBy(is_valid, *codes).agg(*class_counts())

@@ -49,7 +49,7 @@ class MatrixCoding:
     def of_common_values(
         cls, train: DataFrame, predictors: Predictors, max_codes: int
     ) -> "MatrixCoding":
-        """Give codes to a predictor's `max_codes` most common categories; others count as unseen."""
+        """Give codes to a predictor's `max_codes` commonest categories; others count as unseen."""
         by_column = Window.partitionBy("column_name")
         rank = F.row_number().over(by_column.orderBy(F.desc("occurrences"), "value"))
         table = materialize(
@@ -83,8 +83,8 @@ class MatrixCoding:
     def columns(self) -> dict[str, Column]:
         """The matrix in predictor order, over rows that went through `dictionaries.encode`.
 
-        A category with k codes gives `<name>_code`, which is k for null and unseen values. Any other
-        predictor gives a double under its own name. None is ever null.
+        A category with k codes gives `<name>_code`, which is k for null and unseen values. Any
+        other predictor gives a double under its own name. None is ever null.
         """
         matrix = {}
         for name in self.predictors.names:

@@ -25,6 +25,9 @@ from clickloom.sources.storage import materialize, scratch_folder, write_table
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
+# A pass computes far more than it reads, so tasks sized by their bytes would be too few.
+_MIN_CELLS_PER_TASK = 40_000
+
 
 def exp_digamma(x: Numbers, exp: Callable[[Numbers], Numbers]) -> Numbers:
     """exp(digamma(x)) for x > 0: two steps of the recurrence, then the asymptotic series."""
@@ -115,7 +118,9 @@ def _split_batch(
     return _BatchSplit(slots, parts, row_counts)
 
 
-def _counts_by_row(packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule) -> DataFrame:
+def _counts_by_row(
+    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
+) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = as_lists(_split_batch(batch, weights, schedule).row_counts)
@@ -124,7 +129,9 @@ def _counts_by_row(packed: DataFrame, weights: Sequence[np.ndarray], schedule: S
     return packed.mapInArrow(scan, "matrix int, row bigint, counts array<double>")
 
 
-def _counts_by_slot(packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule) -> DataFrame:
+def _counts_by_slot(
+    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
+) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(weights[0].shape)
         for batch in batches:
@@ -146,10 +153,10 @@ def _by_broadcast(
     numbers = pa.array(np.arange(len(listed), dtype=np.int32))
     slots = listed.select(["matrix", "column"]).append_column("slot", numbers)
     slots = F.broadcast(spark.createDataFrame(slots))
-    # A pass computes much more than it reads, so its tasks are not merged by size.
+    tasks = min(shuffle_partitions(spark), cells.count() // _MIN_CELLS_PER_TASK + 1)
     packed = materialize(
         join_on_keys(cells, slots, ["matrix", "column"], "inner")
-        .repartition(shuffle_partitions(spark), "matrix", "row")
+        .repartition(tasks, "matrix", "row")
         .groupBy("matrix", "row")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "occurrences"))).alias("cells"))
     )
@@ -184,7 +191,8 @@ def _by_join(
     smoothing = F.lit([size * prior for size in vocabularies])[F.col("matrix")]
 
     pulls = [schedule.pull(F.col("counts")[topic] + prior, F.exp) for topic in topics]
-    weights = [pulls[t] / schedule.pull(F.col("totals")[t] + smoothing, F.exp) for t in topics]
+    norms = [schedule.pull(F.col("totals")[topic] + smoothing, F.exp) for topic in topics]
+    weights = F.array(*[pull / norm for pull, norm in zip(pulls, norms)])
     affinity = F.array(*[pulls[topic] * F.col("weights")[topic] for topic in topics])
     scale = F.col("occurrences") / sum(F.col("affinity")[topic] for topic in topics)
     parts = F.array(*[F.col("affinity")[topic] * scale for topic in topics])
@@ -196,7 +204,7 @@ def _by_join(
     by_row = None
     for index in range(schedule.passes):
         totals = F.broadcast(current.groupBy("matrix").agg(summed.alias("totals")))
-        table = current.join(totals, "matrix").select(*column_key, F.array(*weights).alias("weights"))
+        table = current.join(totals, "matrix").select(*column_key, weights.alias("weights"))
         weighted = materialize(attach(cells, Lookup(table, column_key)).dropna(subset="weights"))
         by_row = None if schedule.restart else by_row
         for _ in range(schedule.refinements):

@@ -94,10 +94,11 @@ class TopicModel:
         found = _split_one(documents, vocabulary, learned, learned, schedule).rows
 
         known = F.sum(F.when(F.col("known"), F.col("occurrences")).otherwise(0))
+        unknown = F.sum("occurrences") - known
         sizes = (
             attach(documents, vocabulary)
             .groupBy("key_value")
-            .agg(known.alias("known_tokens"), (F.sum("occurrences") - known).alias("unknown_tokens"))
+            .agg(known.alias("known_tokens"), unknown.alias("unknown_tokens"))
         )
         counts = found.select(F.col("row").alias("key_value"), "counts")
         embedded = join_on_keys(sizes, counts, ["key_value"])
@@ -141,14 +142,12 @@ class TopicFit:
     def perplexity(self, documents: DataFrame) -> DataFrame:
         """One row: how surprising the `scored_clicks` are, those with a known key and token."""
         topics = range(self.model.settings.topics)
-        known = attach(
-            documents, Lookup(self.embedding, ["key_value"]), Lookup(self.model.weights(), ["token"])
-        ).dropna(subset=["shares", "weights"])
+        sides = [Lookup(self.embedding, ["key_value"]), Lookup(self.model.weights(), ["token"])]
+        known = attach(documents, *sides).dropna(subset=["shares", "weights"])
         probability = sum(F.col("shares")[topic] * F.col("weights")[topic] for topic in topics)
-        clicks, surprise = F.sum("occurrences"), -F.sum(F.col("occurrences") * F.log(probability))
-        return known.agg(
-            F.zeroifnull(clicks).alias("scored_clicks"), F.exp(surprise / clicks).alias("perplexity")
-        )
+        clicks = F.sum("occurrences")
+        perplexity = F.exp(-F.sum(F.col("occurrences") * F.log(probability)) / clicks)
+        return known.agg(F.zeroifnull(clicks), perplexity).toDF("scored_clicks", "perplexity")
 
 
 def _zeros(topics: int) -> Column:

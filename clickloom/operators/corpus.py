@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.fields import token_text
 from clickloom.operators.encoding import Dictionaries
-from clickloom.operators.logs import log_order
-from clickloom.operators.ordering import RANGE, in_ranges, number_within
-from clickloom.operators.skew import Lookup, attach
+from clickloom.operators.logs import CLICK_KEY, log_order
+from clickloom.operators.ordering import RANGE, by_range, in_ranges, number_within
+from clickloom.operators.skew import Lookup, attach, find_hot_keys
 from clickloom.sources.storage import materialize
 
 # `device` is left out: one model makes most clicks, so it says little about the others.
@@ -41,7 +41,7 @@ def cooccurrences(clicks: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     same counts, so they are counted once.
     """
     unordered = sorted({tuple(sorted(pair)) for pair in pairs})
-    sides = [
+    values = [
         F.struct(
             F.lit(index).alias("pair"),
             F.col(left).cast("bigint").alias("left"),
@@ -50,24 +50,23 @@ def cooccurrences(clicks: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         for index, (left, right) in enumerate(unordered)
     ]
     counts = (
-        clicks.select(F.inline(F.array(*sides)))
+        clicks.select(F.inline(F.array(*values)))
         .groupBy("pair", "left", "right")
         .agg(F.count("*").alias("occurrences"))
     )
 
-    def directions(left: str, right: str) -> Column:
-        wanted = [pair for pair in ((left, right), (right, left)) if pair in pairs]
-        return F.array(
-            *[F.struct(*_pair_fields(pair), F.lit(pair[0] == left).alias("ahead")) for pair in wanted]
-        )
+    def readings(counted: Pair) -> Column:
+        """The wanted pairs that these counts serve, and whether each has its key on the left."""
+        served = [pair for pair in pairs if set(pair) == set(counted)]
+        sides = [F.lit(pair == counted).alias("key_is_left") for pair in served]
+        return F.array(*[F.struct(*_pair_fields(pair), side) for pair, side in zip(served, sides)])
 
-    ahead, left, right = F.col("ahead"), F.col("left"), F.col("right")
-    return counts.select(
-        "*", F.inline(F.array(*[directions(*pair) for pair in unordered])[F.col("pair")])
-    ).select(
+    reading = F.inline(F.array(*map(readings, unordered))[F.col("pair")])
+    key_is_left, left, right = F.col("key_is_left"), F.col("left"), F.col("right")
+    return counts.select("*", reading).select(
         *PAIR,
-        F.when(ahead, left).otherwise(right).alias("key_value"),
-        F.when(ahead, right).otherwise(left).alias("token"),
+        F.when(key_is_left, left).otherwise(right).alias("key_value"),
+        F.when(key_is_left, right).otherwise(left).alias("token"),
         "occurrences",
     )
 
@@ -97,26 +96,31 @@ def bags_of_words(clicks: DataFrame, columns: Sequence[str] = EMBEDDED_COLUMNS)
     return bags.select(*PAIR, "key_value", "token_id", "occurrences")
 
 
-def _joined_in_order(text: str, *order: Column | str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], " ")
+def _joined(pieces: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per group, the `sequence` texts joined in `order`, and the sum of their `tokens`."""
+    texts = F.sort_array(F.collect_list(F.struct(*order, "sequence")))["sequence"]
+    return pieces.groupBy(*keys).agg(
+        F.sum("tokens").alias("tokens"), F.array_join(texts, " ").alias("sequence")
+    )
 
 
 def sequence_texts(bound: DataFrame, key: str, token: str) -> DataFrame:
-    """Per `key`, its `tokens` count and the `sequence` of all its token texts in log order.
+    """Per `key`, its number of `tokens` and the `sequence` of all their texts in log order.
 
-    Pieces of text are built per range of the sorted log, so a busy key's clicks are spread over
-    many tasks and only its finished pieces meet. The result is still one string per key, which
-    Spark limits to 2 GB; `sequence_tokens` compares sequences without that limit.
+    A hot key's clicks are joined range by range in many tasks, and only the finished pieces meet.
+    The result is still one string per key, which Spark limits to 2 GB; `sequence_tokens` compares
+    sequences without that limit.
     """
-    clicks = bound.select(key, "split", "id", token_text(F.col(token)).alias("text"))
-    pieces = (
-        in_ranges(clicks, key, *log_order())
-        .groupBy(key, RANGE)
-        .agg(F.count("*").alias("tokens"), _joined_in_order("text", *log_order()).alias("text"))
-    )
-    return pieces.groupBy(key).agg(
-        F.sum("tokens").alias("tokens"), _joined_in_order("text", RANGE).alias("sequence")
+    clicks = bound.select(
+        key, *CLICK_KEY, F.lit(1).alias("tokens"), token_text(F.col(token)).alias("sequence")
     )
+    (hot,) = find_hot_keys(clicks, [key])
+    ordinary, crowded = hot.separate(clicks)
+    texts = _joined(ordinary.repartition(key), [key], *log_order())
+    if not hot:
+        return texts
+    pieces = _joined(by_range(in_ranges(crowded, key, *log_order())), [key, RANGE], *log_order())
+    return texts.unionByName(_joined(pieces, [key], RANGE))
 
 
 def _fingerprint(token: str) -> Column:
@@ -128,41 +132,41 @@ def _fingerprint(token: str) -> Column:
     return F.struct(*halves)
 
 
-def sequence_tokens(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
-    """Per pair and key, the `token_id` of its whole sequence and the `keys_sharing` that token.
-
-    Tokens are numbered in the order in which their first key appears in the log. Sequences are
-    compared by length and fingerprint, which is a plain aggregate, so none is ever built.
-    """
+def _fingerprinted_keys(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Per pair and key, its sequence's length and fingerprint and where its `first` click is."""
     key_columns = list(dict.fromkeys(key for key, _ in pairs))
     token_columns = list(dict.fromkeys(token for _, token in pairs))
-    keyed = [
-        F.struct(F.lit(key).alias("key_column"), F.col(key).cast("bigint").alias("key_value"))
-        for key in key_columns
-    ]
-    clicks = bound.select("split", "id", *token_columns, F.inline(F.array(*keyed)))
+    key = ["key_column", "key_value"]
+    keyed = [F.struct(F.lit(name), F.col(name).cast("bigint")) for name in key_columns]
+    clicks = bound.select(*CLICK_KEY, *token_columns, F.inline(F.array(*keyed)).alias(*key))
+
+    # Two minima of numbers keep this a hash aggregation, which one minimum of structs would not.
+    first_in_train = F.min(F.when(F.col("split") == "train", F.col("id")))
+    first = F.struct(first_in_train.isNull(), F.coalesce(first_in_train, F.min("id")))
     fingerprints = [
         F.struct(F.lit(token).alias("token_column"), _fingerprint(token).alias("fingerprint"))
         for token in token_columns
     ]
-    keys = materialize(
-        number_within(clicks, ["key_column", "key_value"], log_order(), "position")
-        .groupBy("key_column", "key_value")
+    return (
+        number_within(clicks, key, log_order(), "position")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("sequence_length"),
-            F.min("id").alias("first_id"),
-            F.min(F.when(F.col("split") == "train", F.col("id"))).alias("first_train_id"),
+            first.alias("first"),
             F.array(*fingerprints).alias("fingerprints"),
         )
-        .select(
-            "key_column",
-            "key_value",
-            "sequence_length",
-            F.struct(F.isnull("first_train_id"), F.nvl("first_train_id", "first_id")).alias("first"),
-            F.inline("fingerprints"),
-        )
+        .select(*key, "sequence_length", "first", F.inline("fingerprints"))
         .where(F.struct(*PAIR).isin(*[F.struct(*_pair_fields(pair)) for pair in pairs]))
     )
+
+
+def sequence_tokens(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Per pair and key, the `token_id` of its whole sequence and the `keys_sharing` that token.
+
+    Tokens are numbered in the order in which their first key appears in the log. Sequences are
+    compared by length and fingerprint, which is a plain aggregate, so none is ever built.
+    """
+    keys = materialize(_fingerprinted_keys(bound, pairs))
     sequence = [*PAIR, "sequence_length", "fingerprint"]
     distinct = keys.groupBy(*sequence).agg(
         F.min("first").alias("first"), F.count("*").alias("keys_sharing")

@@ -18,9 +18,9 @@ from clickloom.schema import CLICK_COLUMNS, LABEL
 CLICK_KEY = ("split", "id")
 
 
-def union_rows(tables: Sequence[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(lambda above, below: above.unionByName(below), tables)
+def union_rows(tables: Sequence[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows. `fill_missing` pads with null columns."""
+    return reduce(lambda above, below: above.unionByName(below, fill_missing), tables)
 
 
 def bind_logs(train: DataFrame, test: DataFrame, train_only: Sequence[str] = ()) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType
 
 from clickloom.operators.logs import union_rows
-from clickloom.operators.profiles import columns_of_type, placeholders, value_counts
+from clickloom.operators.profiles import columns_of_type, value_counts, with_placeholders
 
-# Signed integer types and their widths in bytes, narrowest first.
-INTEGER_WIDTHS = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+# The signed integer types by their width in bytes, narrowest first.
+INTEGER_TYPES = {1: "tinyint", 2: "smallint", 4: "int", 8: "bigint"}
+
+# The highest finite 32-bit float.
 FLOAT_MAX = 3.4028234663852886e38
 
 
@@ -22,9 +24,9 @@ def integer_width(low: Column, high: Column) -> Column:
     """The first width whose range strictly contains both values, so 127 needs two bytes."""
     fits = [
         F.when((low > -_highest(width) - 1) & (high < _highest(width)), width)
-        for width in INTEGER_WIDTHS.values()
+        for width in INTEGER_TYPES
     ]
-    return F.coalesce(*fits, F.lit(INTEGER_WIDTHS["bigint"]))
+    return F.coalesce(*fits, F.lit(max(INTEGER_TYPES)))
 
 
 def _number(name: str) -> Column:
@@ -51,16 +53,18 @@ def narrow(rows: DataFrame, *, integers: bool = True, floats: bool = False) -> D
     Integers keep their values. Doubles lose precision, so narrowing them must be asked for.
     Columns without a value and columns of other types stay as they are.
     """
-    choices = {}
-    names = F.create_map(*[F.lit(x) for name, width in INTEGER_WIDTHS.items() for x in (width, name)])
-    for name in columns_of_type(rows, IntegralType) if integers else []:
-        choices[name] = F.when(F.count(name) > 0, names[integer_width(F.min(name), F.max(name))])
-    for name in columns_of_type(rows, DoubleType) if floats else []:
-        choices[name] = F.when(_fits_float(name), "float")
-    if not choices:
+    whole = columns_of_type(rows, IntegralType) if integers else []
+    fractional = columns_of_type(rows, DoubleType) if floats else []
+    if not whole and not fractional:
         return rows
-    types = rows.agg(*[choice.alias(name) for name, choice in choices.items()]).collect()[0]
-    return rows.withColumns({name: F.col(name).cast(types[name]) for name in choices if types[name]})
+    widths = [
+        F.when(F.count(name) > 0, integer_width(F.min(name), F.max(name))).alias(name)
+        for name in whole
+    ]
+    found = rows.agg(*widths, *[_fits_float(name).alias(name) for name in fractional]).collect()[0]
+    types = {name: INTEGER_TYPES[found[name]] for name in whole if found[name]}
+    types |= {name: "float" for name in fractional if found[name]}
+    return rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def integer_types(rows: DataFrame) -> DataFrame:
@@ -110,10 +114,8 @@ def _number_footprints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _text_footprints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     length = F.octet_length("value")
     codes = F.sum("occurrences") * integer_width(F.lit(0), F.count("value"))
-    listed = placeholders(rows.sparkSession, "column_name", columns)
     return (
-        value_counts(rows, columns)
-        .unionByName(listed, allowMissingColumns=True)
+        with_placeholders(value_counts(rows, columns), "column_name", columns)
         .groupBy("column_name")
         .agg(
             F.zeroifnull(F.sum(length * F.col("occurrences"))).alias("bytes_before"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import constant_array
 from clickloom.operators.skew import attach, measured
+from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize
 
 RANGE = "_range"
@@ -25,6 +26,14 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id())
 
 
+def by_range(ranged: DataFrame) -> DataFrame:
+    """Give each range a task of its own, for a window or a grouping whose keys include `RANGE`.
+
+    Left to itself Spark would hash the range numbers, and several would land in one task.
+    """
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), RANGE)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column `name`, which counts from 0 without gaps in `order`.
 

@@ -1,8 +1,8 @@
 """Reports that describe click logs before any model sees them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -16,6 +16,7 @@ from clickloom.operators.logs import (
     union_rows,
 )
 from clickloom.schema import LABEL
+from clickloom.session import small_table
 from clickloom.sources.storage import materialize
 
 
@@ -24,9 +25,10 @@ def columns_of_type(rows: DataFrame, *types: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, types)]
 
 
-def placeholders(spark: SparkSession, label: str, names: Sequence[str]) -> DataFrame:
-    """One row per name, to be stacked under data so that a report lists a name without rows."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(label))
+def with_placeholders(rows: DataFrame, label: str, names: Iterable[str]) -> DataFrame:
+    """Add a row of nulls for each of `names`, so that a report by `label` lists even empty ones."""
+    listed = small_table(rows.sparkSession, [(name,) for name in names], f"{label} string")
+    return rows.unionByName(listed, allowMissingColumns=True)
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,11 +43,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def integer_profile(rows: DataFrame) -> DataFrame:
     """Range, missing values and exact number of categories of every integer column."""
     columns = columns_of_type(rows, IntegralType)
-    listed = placeholders(rows.sparkSession, "column_name", columns)
     missing = F.when(F.isnull("value"), F.col("occurrences"))
     return (
-        value_counts(rows, columns)
-        .unionByName(listed, allowMissingColumns=True)
+        with_placeholders(value_counts(rows, columns), "column_name", columns)
         .groupBy("column_name")
         .agg(
             F.zeroifnull(F.sum("occurrences")).alias("row_count"),
@@ -77,15 +77,16 @@ def drift(bound: DataFrame, predictors: Sequence[str]) -> DataFrame:
     in_train, in_test = F.col("in_train"), F.col("in_test")
     unseen = in_train == 0
     difference = F.abs(F.try_divide(in_train, train_rows) - F.try_divide(in_test, test_rows))
-    listed = placeholders(bound.sparkSession, "predictor", predictors)
-    return (
+    values = (
         bound.unpivot(["split"], list(predictors), "predictor", "value")
         .groupBy("predictor", "value")
         .agg(
             F.count_if(F.col("split") == "train").alias("in_train"),
             F.count_if(F.col("split") == "test").alias("in_test"),
         )
-        .unionByName(listed, allowMissingColumns=True)
+    )
+    return (
+        with_placeholders(values, "predictor", predictors)
         .groupBy("predictor")
         .agg(
             F.count_if(in_train > 0).alias("train_values"),
@@ -117,10 +118,8 @@ def grouping_profile(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
         return sizes.select(key_set_name(chosen), "clicks")
 
     parts = [group_sizes(cells, True), *([group_sizes(coarse, False)] if others else [])]
-    listed = placeholders(clicks.sparkSession, "key_columns", list(subsets))
     return (
-        union_rows(parts)
-        .unionByName(listed, allowMissingColumns=True)
+        with_placeholders(union_rows(parts), "key_columns", subsets)
         .groupBy("key_columns")
         .agg(
             F.count("clicks").alias("group_count"),

@@ -100,7 +100,8 @@ def similar_by_audience(
         Lookup(audiences.toDF("other_code", other, "other_size"), ["other_code"], size),
     )
     shared = F.col("shared")
-    scored = described.withColumn("jaccard", shared / (F.col("size") + F.col("other_size") - shared))
+    in_either = F.col("size") + F.col("other_size") - shared
+    scored = described.withColumn("jaccard", shared / in_either)
     return _best(scored, item, "jaccard", other, top).select(
         item, "neighbor_rank", other, shared.alias(f"shared_{member}s"), "jaccard"
     )
@@ -110,8 +111,9 @@ def _signature(profile: Column, ordering: Column, seed: int) -> Column:
     """A weighted min-hash: similar profiles tend to draw the same first items."""
 
     def draw(entry: Column) -> Column:
-        wait = -F.log(hashed_uniform(F.lit(seed), ordering, entry["slot"]))
-        return F.struct(wait / F.pow(entry["clicks"], _SIGNATURE_POWER), entry["slot"].alias("slot"))
+        odds = F.pow(entry["clicks"], _SIGNATURE_POWER)
+        wait = -F.log(hashed_uniform(F.lit(seed), ordering, entry["slot"])) / odds
+        return F.struct(wait, entry["slot"].alias("slot"))
 
     return F.slice(F.sort_array(F.transform(profile, draw)), 1, _SIGNATURE_LENGTH)["slot"]
 

@@ -12,7 +12,7 @@ from clickloom.operators.logs import key_set_name, stack_key_sets
 from clickloom.operators.metrics import auc_of_histogram
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.skew import Lookup, attach, key_hash
-from clickloom.sources.storage import materialize, read_table, require_receipt, write_table
+from clickloom.sources.storage import read_table, require_receipt, write_table
 
 # A reach sketch keeps 2 ** 13 hashes (64 kB): exact up to there, then about 1.1% standard error.
 _REACH_BITS = 13
@@ -151,7 +151,8 @@ def daily_auc(histograms: DataFrame) -> DataFrame:
     """From `daily_score_histograms`, each date's `day_auc` and the `running_auc` up to it."""
     dates = number_rows(histograms.select("click_date").distinct(), ["click_date"], "day_no")
     days = dates.count()
-    daily = attach(histograms, Lookup(dates, ["click_date"], days)).withColumnRenamed("bin", "score")
+    daily = attach(histograms, Lookup(dates, ["click_date"], days))
+    daily = daily.withColumnRenamed("bin", "score")
 
     # A bin's running totals hold from each date on which it grows until the next such date.
     by_date = Window.partitionBy("score").orderBy("day_no")
@@ -162,9 +163,9 @@ def daily_auc(histograms: DataFrame) -> DataFrame:
         F.sequence("day_no", F.lead("day_no", 1, days).over(by_date) - 1).alias("day_no"),
     ).withColumn("day_no", F.explode("day_no"))
 
-    so_far = auc_of_histogram(running, ["day_no"]).select("day_no", F.col("auc").alias("running_auc"))
+    so_far = auc_of_histogram(running, ["day_no"])
     return (
         auc_of_histogram(daily, ["day_no", "click_date"])
-        .join(so_far, "day_no")
+        .join(so_far.select("day_no", F.col("auc").alias("running_auc")), "day_no")
         .select("click_date", *classes, F.col("auc").alias("day_auc"), "running_auc")
     )

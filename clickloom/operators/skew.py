@@ -70,6 +70,10 @@ class HotKeys:
         """True for the rows with a hot key; never null."""
         return key_hash(rows, self.keys).isin(*self.hashes)
 
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys, and those with hot ones."""
+        return rows.where(~self.matches(rows)), rows.where(self.matches(rows))
+
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that tells null from absent and is the same for integers of any width."""
@@ -172,14 +176,13 @@ def with_group_totals(
     """
     shared = common_keys(key_sets.values())
     (hot,) = find_hot_keys(rows, shared)
+    ordinary, crowded = hot.separate(rows)
 
-    result = (rows.where(~hot.matches(rows)) if hot else rows).repartition(*shared)
-    result = result.withColumns(
+    result = ordinary.repartition(*shared).withColumns(
         {name: total.over(Window.partitionBy(*keys)) for name, keys in key_sets.items()}
     )
     if not hot:
         return result
-    crowded = rows.where(hot.matches(rows))
     lookups = [
         Lookup(crowded.groupBy(*keys).agg(total.alias(name)), keys)
         for name, keys in key_sets.items()

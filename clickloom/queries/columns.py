@@ -17,7 +17,8 @@ _TIMES = ("click_time", "attributed_time")
 
 INTEGER_VALUES_SQL = """
 SELECT 'train_clicks' AS table_name, column_name, value FROM train_clicks
-UNPIVOT INCLUDE NULLS (value FOR column_name IN (row_id, ip, app, device, os, channel, is_attributed))
+UNPIVOT INCLUDE NULLS (
+    value FOR column_name IN (row_id, ip, app, device, os, channel, is_attributed))
 UNION ALL
 SELECT 'test_clicks', column_name, value FROM test_clicks
 UNPIVOT INCLUDE NULLS (value FOR column_name IN (click_id, ip, app, device, os, channel))
@@ -108,7 +109,7 @@ FROM train_clicks
 
 
 def encode_text_categories(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a sorted dictionary for each text column of the train log, and give every row's codes."""
+    """Save a sorted dictionary for each text column of the train log, and give the rows' codes."""
     log = _log_with_text_times(spark, folder).select("row_id", *_TIMES)
     dictionaries = Dictionaries.of(log, _TIMES).save(scratch_folder(spark, "dictionaries"))
     return dictionaries.encode(log).drop(*_TIMES)

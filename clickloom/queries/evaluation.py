@@ -145,5 +145,7 @@ def category_boosting_rounds(spark: SparkSession, folder: str) -> DataFrame:
         (number, settings.predictor(number), train_auc, valid_auc, best_round(history[:number]))
         for number, train_auc, valid_auc in history
     ]
-    schema = "iteration int, predictor string, train_auc double, valid_auc double, best_iteration int"
+    schema = (
+        "iteration int, predictor string, train_auc double, valid_auc double, best_iteration int"
+    )
     return small_table(spark, rows, schema)

@@ -51,7 +51,8 @@ SELECT file_name, split,
        coalesce(array_to_string([name FOR name IN needed IF name NOT IN names], ','), '')
            AS missing_columns,
        coalesce(array_to_string(
-           [name FOR name IN names IF name NOT IN needed AND name NOT IN ('is_attributed', 'click_id')],
+           [name FOR name IN names
+            IF name NOT IN needed AND name NOT IN ('is_attributed', 'click_id')],
            ','), '') AS extra_columns,
        split IS NOT NULL AND missing_columns = '' AS readable, data_lines
 FROM (SELECT *, ['ip', 'app', 'device', 'os', 'channel', 'click_time'] AS needed

@@ -112,14 +112,15 @@ def negative_downsample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_training_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the balanced sample as a train and a validation table; give each labelled click's role."""
+    """Write the balanced sample as train and validation tables; give labelled clicks' roles."""
     log = load_table(spark, folder, "train_clicks")
     output = scratch_folder(spark, "balanced")
     kept = sampling.in_balanced_sample(log, "row_id")
     sample = log.where(kept)
     parts = sampling.hold_out(sample, sampling.in_class_tails(sample, "row_id"))._asdict()
-    train, valid = concurrently(spark, lambda role: write_table(parts[role], f"{output}/{role}"), parts)
-    return _with_roles(train=train, valid=valid, dropped=sampling.with_label(log, 0).where(~kept))
+    written = concurrently(spark, lambda role: write_table(parts[role], f"{output}/{role}"), parts)
+    dropped = sampling.with_label(log, 0).where(~kept)
+    return _with_roles(**dict(zip(parts, written)), dropped=dropped)
 
 
 def negative_downsample_by_rate(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ FROM clicks GROUP BY ip, ROLLUP (app, os) HAVING 1000 * count(*) >= (SELECT coun
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The addresses, alone and with app and system, that make a thousandth of all clicks or more."""
+    """The addresses, alone and with app and system, with a thousandth of all clicks or more."""
     key_sets = {"ip": ["ip"], "ip_app": ["ip", "app"], "ip_app_os": ["ip", "app", "os"]}
     heavy = sketches.heavy_keys(timed_log(spark, folder), key_sets)
     return heavy.withColumnRenamed("clicks", "approx_clicks")

@@ -41,14 +41,14 @@ def topic_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
     build_topic_sets(clicks, store, settings)
 
     shares = [f"topic_{topic}" for topic in range(settings.lda.topics)]
-    sets = [
-        store.load(name).table.select(*map(F.lit, pair), "*").toDF(*corpus.PAIR, "key_value", *shares)
-        for name, pair in settings.topic_sets.items()
-    ]
-    sizes = value_counts(clicks, settings.embedded).toDF("key_column", "key_value", "tokens")
-    return join_on_keys(union_rows(sets), sizes, ["key_column", "key_value"]).select(
-        *corpus.PAIR, "key_value", "tokens", *shares
-    )
+    key = ["key_column", "key_value"]
+    sets = []
+    for name, pair in settings.topic_sets.items():
+        table = store.load(name).table.toDF("key_value", *shares)
+        sets.append(table.withColumns(dict(zip(corpus.PAIR, map(F.lit, pair)))))
+    sizes = value_counts(clicks, settings.embedded).toDF(*key, "tokens")
+    sized = join_on_keys(union_rows(sets), sizes, key)
+    return sized.select(*corpus.PAIR, "key_value", "tokens", *shares)
 
 
 def topic_model_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,8 @@ def topic_sequence_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Embed addresses with each one's whole app sequence as its only token."""
     tokens = materialize(corpus.sequence_tokens(timed_log(spark, folder), [_ADDRESS_BY_APP]))
     fit = fit_topics(corpus.sequence_cooccurrences(tokens), [_ADDRESS_BY_APP])[_ADDRESS_BY_APP]
-    return join_on_keys(tokens, fit.embedding, ["key_value"]).select(*_address_shares("keys_sharing"))
+    embedded = join_on_keys(tokens, fit.embedding, ["key_value"])
+    return embedded.select(*_address_shares("keys_sharing"))
 
 
 def topic_count_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,8 @@ state AS (
            (0.2 + sum(part) OVER (PARTITION BY ip, topic)) / (1 + sum(part) OVER (PARTITION BY ip)),
            (0.2 + sum(part) OVER (PARTITION BY app, topic))
                / (0.2 * (SELECT count(*) FROM ranked) + sum(part) OVER (PARTITION BY topic))
-    FROM (SELECT *, clicks * share * weight / sum(share * weight) OVER (PARTITION BY ip, app) AS part
+    FROM (SELECT *,
+                 clicks * share * weight / sum(share * weight) OVER (PARTITION BY ip, app) AS part
           FROM state WHERE done < 20)
 )
 SELECT ip, {", ".join(f"max(share) FILTER (topic = {t}) AS topic_{t}" for t in range(5))}

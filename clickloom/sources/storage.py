@@ -108,6 +108,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return read_receipt(spark, folder) is not None
 
 
+def require_replaceable(spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Refuse to overwrite a folder that holds anything but an earlier output of the same kind."""
+    own = ("part-", "_", ".part-", "._", ".spark-", *(f"{column}=" for column in partition_by))
+    if foreign := [name for name in list_names(spark, folder) if not name.startswith(own)]:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+
+
 def write_table(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **details: Any
 ) -> DataFrame:
@@ -116,6 +123,7 @@ def write_table(
     The receipt is written last, so a stop at any moment leaves a table that readers refuse.
     """
     spark = rows.sparkSession
+    require_replaceable(spark, folder, partition_by)
     void_receipt(spark, folder)
     rows.write.mode("overwrite").options(partitionOverwriteMode="static").parquet(
         folder, partitionBy=list(partition_by)

@@ -114,7 +114,8 @@ class BurstAlerts(StreamJob):
 
     def _update(self, batch: int, clicks: DataFrame, min_clicks: int) -> None:
         slot = floor_micros(epoch_micros(F.col("click_time")), self.SLIDE).alias("slot")
-        self.slots.append(batch, clicks.groupBy("ip", slot, "app").agg(F.count("*").alias("clicks")))
+        counted = clicks.groupBy("ip", slot, "app").agg(F.count("*").alias("clicks"))
+        self.slots.append(batch, counted)
 
         start = self._slots_from(F.col("slot") + self.SLIDE - self.WINDOW).alias("start")
         touched = self.slots.scan([batch]).select("ip", start).distinct()

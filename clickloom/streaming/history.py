@@ -48,7 +48,8 @@ class ClickHistory(StreamJob):
             limit = F.greatest(F.lit(max(LOOKAHEAD_HOURS) * 3600), F.col(gap))
             return distance.isNotNull() & (F.isnull(gap) | (distance.cast("bigint") <= limit))
 
-        near = reaches(F.col("first") - time, "next_secs") & reaches(time - F.col("last"), "prev_secs")
+        near = reaches(F.col("first") - time, "next_secs")
+        near &= reaches(time - F.col("last"), "prev_secs")
         return attach(stored, spans).where(near).drop("first", "last")
 
     def _update(self, batch: int, clicks: DataFrame) -> None:

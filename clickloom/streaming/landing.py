@@ -30,7 +30,8 @@ class FileStaging(StreamJob):
     @cached_property
     def ledger(self) -> AppendTable:
         """One row per file, written after its lines."""
-        return AppendTable(self.spark, f"{self.folder}/ledger")
+        schema = "file_name string, split string, accepted long, rejected long, downloads long"
+        return AppendTable(self.spark, f"{self.folder}/ledger", schema=schema)
 
     def start(self, inbox: str, files_per_batch: int | None = None) -> StreamingQuery:
         """Watch `inbox`."""

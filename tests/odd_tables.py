@@ -1,4 +1,4 @@
-"""Small click tables that are as awkward as the schemas allow. All content is made up for the tests.
+"""Small click tables, made up for the tests and as awkward as the schemas allow.
 
 One address holds over a third of the clicks and one instant a tenth. Times sit on window edges, in
 a daylight-saving gap, before 1970 and in another month. Any column may be null.
@@ -29,7 +29,7 @@ _TRAIN_HEADER = "ip,app,device,os,channel,click_time,attributed_time,is_attribut
 _GOOD = "1,2,3,4,5,2025-03-09 02:30:00,,0"
 
 # Deliberately damaged values, made up for the tests.
-_IDS = ["007", "-3", "", "+7", "12.0", " 7", "７", "n/a", "-", str(2**63 - 1), str(2**63), str(-(2**63))]
+_IDS = ["007", "-3", "", "+7", "12.0", " 7", "７", "n/a", "-", 2**63 - 1, 2**63, -(2**63)]
 _TIMES = [
     "",
     "0001-01-01 00:00:00",
@@ -119,7 +119,8 @@ def write_odd_tables(folder: Path) -> None:
         click_id = draw.choice([5, 999, *draw.sample(range(200), 4)])
         downloaded = draw.choice([None, *[near(feed[click_id % 200][-2])] * 5])
         issued = START + timedelta(days=draw.choice([3, 4]))
-        reports.append((report_id, click_id, draw.choice([1, 1, 1, 0, None, 2]), downloaded, issued))
+        label = draw.choice([1, 1, 1, 0, None, 2])
+        reports.append((report_id, click_id, label, downloaded, issued))
 
     lines = [
         (name, 10 + 3 * index, text) for name in FILES for index, text in enumerate(FILES[name])

@@ -48,7 +48,7 @@ def test_footprint_counts_bytes_of_text_and_may_grow(spark):
 
 
 def test_saved_dictionaries_encode_in_sorted_order_and_decode(spark, tmp_path, either_size):
-    table = small_table(spark, [(1, "b"), (2, "a"), (3, "b"), (4, None), (5, "Z")], "id int, x string")
+    table = small_table(spark, enumerate(["b", "a", "b", None, "Z"], 1), "id int, x string")
     Dictionaries.of(table, ["x"]).save(f"{tmp_path}/codes")
     dictionaries = Dictionaries.load(spark, f"{tmp_path}/codes")
     coded = dictionaries.encode(table).drop("x")
@@ -60,8 +60,9 @@ def test_unseen_rare_and_missing_categories_share_the_last_code(spark):
     schema = "id int, app int, rate double, is_attributed int"
     train = small_table(spark, [(0, app, 0.0, 0) for app in (30, 30, 30, 10, 10, 20, None)], schema)
     coding = MatrixCoding.of_common_values(train, Predictors.of(["app", "rate"]), max_codes=2)
-    rows = [(1, 10, 0.5, 0), (2, 30, None, 0), (3, 20, math.nan, 0), (4, None, 0.0, 0), (5, 7, 1.0, 0)]
-    assert rows_of(coding.apply(small_table(spark, rows, schema), ["id"]).drop("is_attributed")) == [
+    rows = [(1, 10, 0.5), (2, 30, None), (3, 20, math.nan), (4, None, 0.0), (5, 7, 1.0)]
+    matrix = coding.apply(small_table(spark, [(*row, 0) for row in rows], schema), ["id"])
+    assert rows_of(matrix, "id", "app_code", "rate") == [
         (1, 0, 0.5),
         (2, 1, -1.0),
         (3, 2, -1.0),

@@ -1,8 +1,8 @@
 from collections import Counter
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from clickloom.plans.staging import StagingArea
 from clickloom.plans.submission import read_submission, with_prediction, write_submission
@@ -15,7 +15,10 @@ from tests.support import rows_of
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    files = {"b.csv": [f"line {n}" * (n % 3) for n in range(2000)], "día 1/a+b%20.csv": ["x", "y\rz"]}
+    files = {
+        "b.csv": [f"line {n}" * (n % 3) for n in range(2000)],
+        "día 1/a+b%20.csv": ["x", "y\rz"],
+    }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())

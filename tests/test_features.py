@@ -84,10 +84,9 @@ def test_history_of_several_keys_becomes_columns(ten_clicks):
 
 def test_timelines_equal_a_brute_force_scan(spark, either_size):
     draw = random.Random(3)
-    rows = [
-        (n, draw.choice([None, None, 1, 1, n % 40]), draw.choice([None, 50, 50, *range(-20, 80, 3)]), n)
-        for n in range(400)
-    ]
+    moments = [None, 50, 50, *range(-20, 80, 3)]
+    keys = [None, None, 1, 1]
+    rows = [(n, draw.choice([*keys, n % 40]), draw.choice(moments), n) for n in range(400)]
     reaches = {"before": -1, "through": 0, "ahead": 9}
     totals = {name: Total(F.col("value"), reach) for name, reach in reaches.items()}
     scanned = scan_timelines(
@@ -121,7 +120,8 @@ def test_timelines_equal_a_brute_force_scan(spark, either_size):
 def test_time_arithmetic_ignores_the_session_zone(spark, moment):
     time = F.col("time")
     micros = times.epoch_micros(time)
-    derived = [micros, times.from_epoch_micros(micros), times.hour_start(time), times.time_text(time)]
+    derived = [micros, times.from_epoch_micros(micros)]
+    derived += [times.hour_start(time), times.time_text(time)]
     assert rows_of(small_table(spark, [(moment,)], "time timestamp_ntz").select(*derived)) == [
         (
             (moment - datetime(1970, 1, 1)) // datetime.resolution,

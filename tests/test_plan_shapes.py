@@ -24,7 +24,8 @@ def test_features_of_ordinary_keys_take_one_shuffle(spark, tiny_tables, query):
 
 def test_hot_keys_need_no_single_task_and_no_nested_loop(spark, odd_tables, as_if_large):
     plan = plan_of(history.next_click_counts(spark, odd_tables))
-    assert "_range" in plan
+    by_range = [line for line in plan.splitlines() if "Exchange" in line and "_range" in line]
+    assert "shufflepartitionidpassthrough" in by_range[0]
     assert not any(step in plan for step in ("SinglePartition", "NestedLoop", "CartesianProduct"))
 
 

@@ -13,8 +13,9 @@ def _queries_with_sql():
     for found in pkgutil.iter_modules(clickloom.queries.__path__, "clickloom.queries."):
         members = vars(importlib.import_module(found.name))
         for name, query in members.items():
-            if getattr(query, "__module__", None) == found.name and f"{name.upper()}_SQL" in members:
-                yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
+            sql = members.get(f"{name.upper()}_SQL")
+            if sql and query.__module__ == found.name:
+                yield pytest.param(query, sql, id=name)
 
 
 pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from clickloom.operators.counts import COUNT_KEYS, count_set
 from clickloom.operators.skew import Lookup
 from clickloom.plans.features import build_count_sets
-from clickloom.plans.incremental import DailyClicks, LabelledClicks
+from clickloom.plans.incremental import DailyClicks, LabelledClicks, RunningCounts
 from clickloom.queries.logs import timed_log
 from clickloom.schema import TABLE_SCHEMAS
 from clickloom.session import small_table
 from clickloom.sources import storage
 from clickloom.sources.batch_tables import KeyedTable
+from clickloom.sources.csv_files import write_csv
 from clickloom.sources.feature_store import FeatureStore
 from clickloom.sources.tables import load_table
 from tests.support import file_times, rows_of
@@ -40,6 +41,25 @@ def test_a_failed_rewrite_leaves_a_table_that_readers_refuse(spark, tmp_path):
         storage.read_table(spark, folder)
 
 
+@pytest.mark.parametrize("write", [storage.write_table, write_csv])
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_batch_shows_only_once_all_count_sets_have_it(spark, odd_tables, tmp_path):
+    clicks, counts = timed_log(spark, odd_tables), RunningCounts(spark, str(tmp_path))
+    counts.add(0, clicks)
+    before = rows_of(counts.lookup("ip_app_count").table)
+    counts.tables["ip_app_count"].add(1, count_set(clicks, "ip_app_count").table)
+    assert rows_of(counts.lookup("ip_app_count").table) == before
+
+    counts.add(1, clicks)
+    assert rows_of(counts.lookup("ip_app_count").table) == [(*key, 2 * n) for *key, n in before]
+
+
 def test_sets_with_the_same_key_are_attached_together(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
     store.save("a", Lookup(small_table(spark, [(9, 9)], "ip int, a int"), ["ip"]))
@@ -111,7 +131,8 @@ def test_an_older_report_changes_nothing_and_unusable_ones_are_set_aside(spark,
     }
     for batch, reports in batches.items():
         clicks.merge_reports(batch, small_table(spark, reports, TABLE_SCHEMAS["install_reports"]))
-    labels = rows_of(clicks.table.read(), "click_id", "is_attributed", "attributed_time", "report_id")
+    stored = clicks.table.read()
+    labels = rows_of(stored, "click_id", "is_attributed", "attributed_time", "report_id")
     assert labels == [(1, 0, None, 10), (2, 1, early, 14), (3, 0, None, None)]
     aside = rows_of(clicks.set_aside.read(), "report_id", "reason")
     assert aside == [(12, "unknown_click"), (15, "no_verdict")]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.__main__ import main
 from clickloom.models.topics import TopicSettings
 from clickloom.models.trees import TreeSettings
 from clickloom.operators.counts import with_counts
@@ -57,7 +58,8 @@ def replay(spark, odd_tables, tmp_path):
                 rows, size = rows.sort_by(order) if order else rows, len(rows) // 3 + 1
                 (tmp_path / name).mkdir(exist_ok=True)
                 for third in thirds:
-                    pq.write_table(rows.slice(third * size, size), tmp_path / name / f"{third}.parquet")
+                    part = rows.slice(third * size, size)
+                    pq.write_table(part, tmp_path / name / f"{third}.parquet")
             forget_commit(job, 1)
             streams = [table_stream(spark, f"{tmp_path}/{name}", name, 1) for name in tables]
             query = job.start(*streams, *arguments)
@@ -153,7 +155,16 @@ def test_live_scores_equal_batch_scores(spark, replay, odd_tables, feed, tmp_pat
 def test_online_topics_count_every_click_once(replay, feed):
     terms = replay(TopicUpdates, ("ip", "app"), TopicSettings(topics=3, passes=2))
     apps = rows_of(feed.groupBy("app").count())
-    assert rows_of(terms, "topic", "token", "occurrences") == [(t, *a) for t in range(3) for a in apps]
+    expected = [(topic, *app) for topic in range(3) for app in apps]
+    assert rows_of(terms, "topic", "token", "occurrences") == expected
+
+
+def test_the_command_line_works_off_an_inbox(spark, feed, tmp_path):
+    feed.write.parquet(f"{tmp_path}/inbox")
+    main(["stream", "land-feed", f"{tmp_path}/job", f"{tmp_path}/inbox"])
+    assert FeedLanding(spark, f"{tmp_path}/job").read().count() == feed.count()
+    with pytest.raises(SystemExit, match="feed, reports"):
+        main(["stream", "attribution", f"{tmp_path}/other", f"{tmp_path}/inbox"])
 
 
 def test_each_file_is_staged_once(spark, tmp_path):
