@@ -12,8 +12,8 @@ from clickloom.functions.vectors import constant_array
 from clickloom.models.matrix import MatrixCoding, Predictors
 from clickloom.models.stopping import RoundAuc, auc_per_round, rounds_needed
 from clickloom.operators.history import with_history
+from clickloom.operators.joins import Lookup, attach, can_broadcast, measured
 from clickloom.operators.sampling import in_labelled_tail
-from clickloom.operators.skew import Lookup, attach, can_broadcast, measured
 from clickloom.schema import CATEGORICAL
 from clickloom.sources.storage import materialize, scratch_folder, write_table
 

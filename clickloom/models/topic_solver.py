@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import as_lists, as_matrix
-from clickloom.operators.skew import Lookup, attach, can_broadcast, join_on_keys
+from clickloom.operators.joins import Lookup, attach, can_broadcast, join_on_keys
 from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize, scratch_folder, write_table
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.vectors import hashed_uniform
 from clickloom.models.topic_solver import Schedule, TopicCounts, split_among_topics, sum_per_topic
 from clickloom.operators.corpus import PAIR, Pair
+from clickloom.operators.joins import Lookup, attach, join_on_keys, measured
 from clickloom.operators.ordering import number_rows
-from clickloom.operators.skew import Lookup, attach, join_on_keys, measured
 from clickloom.schema import SEED
 from clickloom.session import concurrently, small_table
 from clickloom.sources.storage import materialize, read_table, require_receipt, write_table

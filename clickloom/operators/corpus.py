@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.fields import token_text
 from clickloom.operators.encoding import Dictionaries
+from clickloom.operators.joins import Lookup, attach
 from clickloom.operators.logs import CLICK_KEY, log_order
 from clickloom.operators.ordering import RANGE, by_range, in_ranges, number_within
-from clickloom.operators.skew import Lookup, attach, find_hot_keys
+from clickloom.operators.skew import partition_ordinary_keys
 from clickloom.sources.storage import materialize
 
 # `device` is left out: one model makes most clicks, so it says little about the others.
@@ -114,10 +115,9 @@ def sequence_texts(bound: DataFrame, key: str, token: str) -> DataFrame:
     clicks = bound.select(
         key, *CLICK_KEY, F.lit(1).alias("tokens"), token_text(F.col(token)).alias("sequence")
     )
-    (hot,) = find_hot_keys(clicks, [key])
-    ordinary, crowded = hot.separate(clicks)
-    texts = _joined(ordinary.repartition(key), [key], *log_order())
-    if not hot:
+    ordinary, crowded = partition_ordinary_keys(clicks, [[key]])
+    texts = _joined(ordinary, [key], *log_order())
+    if crowded is None:
         return texts
     pieces = _joined(by_range(in_ranges(crowded, key, *log_order())), [key, RANGE], *log_order())
     return texts.unionByName(_joined(pieces, [key], RANGE))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import epoch_micros
-from clickloom.operators.skew import Lookup, attach, with_group_totals
+from clickloom.operators.joins import Lookup, with_group_totals
 from clickloom.operators.timeline import TIES_INCLUDED, Timeline, Total, scan_timelines
 
 # Each count feature and its grouping. All count clicks that have a channel, so in spite of its
@@ -42,8 +42,9 @@ def with_counts_so_far(clicks: DataFrame) -> DataFrame:
 
 def with_distinct_channels(clicks: DataFrame) -> DataFrame:
     """Add the number of different channels in each of the click's three groups."""
-    lookups = [
-        Lookup(clicks.groupBy(*keys).agg(F.count_distinct("channel").alias(name)), keys)
-        for name, keys in DISTINCT_CHANNEL_KEYS.items()
-    ]
-    return attach(clicks, *lookups)
+    return with_group_totals(
+        clicks,
+        F.count_distinct("channel"),
+        DISTINCT_CHANNEL_KEYS,
+        over=lambda group: F.size(F.collect_set("channel").over(group)).cast("bigint"),
+    )

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.operators.joins import Lookup, attach
 from clickloom.operators.ordering import number_rows
 from clickloom.operators.profiles import value_counts
-from clickloom.operators.skew import Lookup, attach
 from clickloom.sources.storage import read_table, require_receipt, write_table
 
 

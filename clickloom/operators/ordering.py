@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import constant_array
-from clickloom.operators.skew import attach, measured
+from clickloom.operators.joins import attach, measured
 from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize
 

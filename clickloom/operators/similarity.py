@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import hashed_uniform
 from clickloom.operators.encoding import Dictionaries
+from clickloom.operators.joins import Lookup, attach
 from clickloom.operators.ordering import number_rows
-from clickloom.operators.skew import Lookup, attach
 from clickloom.schema import SEED
 from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize

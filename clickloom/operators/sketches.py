@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.labels import class_counts, is_labelled
+from clickloom.operators.joins import Lookup, attach
 from clickloom.operators.logs import key_set_name, stack_key_sets
 from clickloom.operators.metrics import auc_of_histogram
 from clickloom.operators.ordering import number_rows
-from clickloom.operators.skew import Lookup, attach, key_hash
+from clickloom.operators.skew import key_hash
 from clickloom.sources.storage import read_table, require_receipt, write_table
 
 # A reach sketch keeps 2 ** 13 hashes (64 kB): exact up to there, then about 1.1% standard error.

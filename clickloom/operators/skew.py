@@ -1,4 +1,4 @@
-"""Joins and group totals that stay balanced when one key holds much of the table.
+"""Finding the keys that are too large for one task.
 
 A carrier's gateway or a click farm can make a third of all clicks. Such hot keys are found first
 and only they get special treatment, so the other keys keep the cheapest plan. Which keys count as
@@ -6,55 +6,24 @@ hot changes the plan, never the result.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clickloom.schema import SEED
 from clickloom.session import shuffle_partitions
-from clickloom.sources.storage import materialize
 
 # Session setting: groups up to this many rows are never split, as one task handles them at once.
 MIN_HOT_ROWS = "spark.clickloom.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Session setting: the most values (rows times columns) that may be sent to every executor.
-MAX_BROADCAST_CELLS = "spark.clickloom.maxBroadcastCells"
-_DEFAULT_MAX_BROADCAST_CELLS = 2_000_000
-
 # Probe rows expected from a key that is just large enough to be hot.
 _PROBES_PER_HOT_KEY = 400
 
 
-class Lookup(NamedTuple):
-    """A table with at most one row for each value of `keys`, and its row count if known."""
-
-    table: DataFrame
-    keys: Sequence[str]
-    size: int | None = None
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the table is known to be small enough to broadcast."""
-        known = self.size is not None
-        return known and can_broadcast(self.table.sparkSession, self.size * len(self.table.columns))
-
-
-def can_broadcast(spark: SparkSession, cells: int) -> bool:
-    """Whether that many values may be sent to every executor."""
-    return cells <= int(spark.conf.get(MAX_BROADCAST_CELLS, str(_DEFAULT_MAX_BROADCAST_CELLS)))
-
-
-def measured(table: DataFrame, keys: Sequence[str]) -> Lookup:
-    """Compute and count a lookup, so that a small one spares the other side its shuffle."""
-    table = materialize(table)
-    return Lookup(table, keys, table.count())
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the hot values of `keys`, and over how many tasks the largest must spread."""
@@ -114,77 +83,21 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     return result
 
 
-def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Equi-join in which null matches null. The key columns are those of `left`."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Add each lookup's columns to `rows` without changing their number. Null matches null.
-
-    A lookup is broadcast if its counted rows, or its bytes as Spark measures them, allow it.
-    Otherwise both sides are shuffled, with hot keys salted. `rows` is read to find those, so it
-    should be stored or cheap to compute.
-    """
-    # Salting by content sends a row to the same task when a lost stage is computed again.
-    content = F.xxhash64(*rows.columns)
-    shuffled = [lookup.keys for lookup in lookups if not lookup.is_small]
-    hot_keys = {hot.keys: hot for hot in find_hot_keys(rows, *shuffled)} if shuffled else {}
-    for lookup in lookups:
-        if lookup.is_small:
-            rows = join_on_keys(rows, F.broadcast(lookup.table), lookup.keys)
-        elif hot := hot_keys[tuple(lookup.keys)]:
-            rows = _salted_join(rows, lookup.table, hot, content)
-        else:
-            rows = join_on_keys(rows, lookup.table, lookup.keys)
-    return rows
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, content: Column) -> DataFrame:
-    """Spread the rows of hot keys over salts, and repeat their one lookup row for each salt."""
-    # More salts than tasks, because several salts may hash to the same partition.
-    salts = 4 * hot.tasks
-    salt = F.when(hot.matches(rows), F.pmod(content, salts).cast("int")).otherwise(0)
-    last = F.when(hot.matches(table), salts - 1).otherwise(0)
-    return join_on_keys(
-        rows.withColumn("_salt", salt),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last))),
-        [*hot.keys, "_salt"],
-    ).drop("_salt")
-
-
 def common_keys(key_sets: Iterable[Sequence[str]]) -> list[str]:
-    """The columns that occur in every key set: partitioning by them serves all sets at once."""
     first, *others = key_sets
-    shared = [key for key in first if all(key in keys for keys in others)]
-    if not shared:
-        raise ValueError("the key sets must have a column in common")
-    return shared
+    return [key for key in first if all(key in keys for keys in others)]
 
 
-def with_group_totals(
-    rows: DataFrame, total: Column, key_sets: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Add, under each name in `key_sets`, the aggregate `total` over the row's group.
+def partition_ordinary_keys(
+    rows: DataFrame, key_sets: Iterable[Sequence[str]]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Shuffle the rows of ordinary keys once, in a way that serves all of `key_sets`.
 
-    Ordinary rows are shuffled once, by the columns all sets share, and every total is a window over
-    that partitioning. Rows of hot keys are pre-aggregated and joined instead.
+    Returns those rows, and the untouched rows of hot keys if there are any.
     """
-    shared = common_keys(key_sets.values())
+    shared = common_keys(key_sets)
+    if not shared:
+        raise ValueError("the key sets must have a column in common")
     (hot,) = find_hot_keys(rows, shared)
     ordinary, crowded = hot.separate(rows)
-
-    result = ordinary.repartition(*shared).withColumns(
-        {name: total.over(Window.partitionBy(*keys)) for name, keys in key_sets.items()}
-    )
-    if not hot:
-        return result
-    lookups = [
-        Lookup(crowded.groupBy(*keys).agg(total.alias(name)), keys)
-        for name, keys in key_sets.items()
-    ]
-    return result.unionByName(attach(crowded, *lookups))
+    return ordinary.repartition(*shared), crowded if hot else None

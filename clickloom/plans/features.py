@@ -16,7 +16,7 @@ from clickloom.models.matrix import Predictors
 from clickloom.models.topics import TopicSettings, fit_topics
 from clickloom.operators import corpus
 from clickloom.operators.counts import COUNT_KEYS, count_set
-from clickloom.operators.skew import Lookup
+from clickloom.operators.joins import Lookup
 from clickloom.schema import CODE_COLUMNS, TIME_FEATURES
 from clickloom.session import concurrently
 from clickloom.sources.feature_store import FeatureStore

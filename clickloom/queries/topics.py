@@ -7,9 +7,9 @@ from clickloom.functions.vectors import vector_to_columns
 from clickloom.models import topics
 from clickloom.models.topics import TopicModel, TopicSettings, fit_topics
 from clickloom.operators import corpus
+from clickloom.operators.joins import join_on_keys
 from clickloom.operators.logs import union_rows
 from clickloom.operators.profiles import value_counts
-from clickloom.operators.skew import join_on_keys
 from clickloom.plans.features import FeatureSettings, build_topic_sets
 from clickloom.queries.logs import BOUND_LOG_SQL, timed_log
 from clickloom.sources.feature_store import FeatureStore

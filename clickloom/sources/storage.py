@@ -116,20 +116,28 @@ def require_replaceable(spark: SparkSession, folder: str, partition_by: Sequence
 
 
 def write_table(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **details: Any
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    *,
+    count_rows: bool = False,
+    **details: Any,
 ) -> DataFrame:
     """Write `rows` as Parquet in place of an earlier table, and return them as read back.
 
-    The receipt is written last, so a stop at any moment leaves a table that readers refuse.
+    The receipt is written last, so a stop at any moment leaves a table that readers refuse. It
+    holds the schema, `details` and, with `count_rows`, the number of `rows`.
     """
     spark = rows.sparkSession
     require_replaceable(spark, folder, partition_by)
     void_receipt(spark, folder)
-    rows.write.mode("overwrite").options(partitionOverwriteMode="static").parquet(
-        folder, partitionBy=list(partition_by)
-    )
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=list(partition_by))
+    written = _scan(spark, folder, rows.schema)
+    if count_rows:
+        details["rows"] = written.count()
     write_receipt(spark, folder, schema=rows.schema.jsonValue(), **details)
-    return _scan(spark, folder, rows.schema)
+    return written
 
 
 def stored_schema(spark: SparkSession, folder: str) -> StructType:

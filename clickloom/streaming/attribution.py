@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, epoch_micros, whole_seconds
 from clickloom.operators.feed import distinct_clicks, verdict, without_copies
+from clickloom.operators.joins import Lookup
 from clickloom.schema import LABEL
 from clickloom.sources.batch_tables import AppendTable, KeyedTable
 from clickloom.streaming.base import StreamJob
@@ -74,7 +75,8 @@ class ChannelConversion(StreamJob):
     def _update(self, batch: int, outcomes: DataFrame) -> None:
         signed = outcomes.withColumn("sign", F.lit(1))
         if self.outcomes.exists(before=batch):
-            replaced = self.outcomes.read(before=batch, matching=outcomes.select("click_id"))
+            touched = Lookup(outcomes, ["click_id"], outcomes.count())
+            replaced = self.outcomes.read(before=batch, matching=touched)
             signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
         sign = F.col("sign")
         increments = signed.groupBy("channel").agg(

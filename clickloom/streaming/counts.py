@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,9 +16,9 @@ from clickloom.functions.times import (
 )
 from clickloom.operators.counts import COUNT_KEYS
 from clickloom.operators.feed import distinct_clicks, is_late
-from clickloom.operators.skew import Lookup, attach
+from clickloom.operators.joins import Lookup, attach, measured
 from clickloom.session import concurrently
-from clickloom.sources.batch_tables import INITIAL_BATCH, AppendTable, KeyedTable
+from clickloom.sources.batch_tables import BATCH, INITIAL_BATCH, AppendTable, KeyedTable
 from clickloom.sources.storage import materialize
 from clickloom.streaming.base import StreamJob
 
@@ -108,23 +108,27 @@ class BurstAlerts(StreamJob):
         clicks = distinct_clicks(feed.dropna(subset=["ip", "click_time"]))
         return self._start(clicks, lambda batch, rows: self._update(batch, rows, min_clicks))
 
-    def _slots_from(self, first: Column) -> Column:
-        """One row for each slot in the hour that begins at `first`."""
-        return F.explode(F.sequence(first, first + self.WINDOW - self.SLIDE, F.lit(self.SLIDE)))
-
     def _update(self, batch: int, clicks: DataFrame, min_clicks: int) -> None:
         slot = floor_micros(epoch_micros(F.col("click_time")), self.SLIDE).alias("slot")
         counted = clicks.groupBy("ip", slot, "app").agg(F.count("*").alias("clicks"))
         self.slots.append(batch, counted)
 
-        start = self._slots_from(F.col("slot") + self.SLIDE - self.WINDOW).alias("start")
-        touched = self.slots.scan([batch]).select("ip", start).distinct()
+        # The windows that hold a slot start from `reach` before it.
+        reach = self.WINDOW - self.SLIDE
+        span = [(F.min("slot") - reach).alias("first"), F.max("slot").alias("last")]
+        spans = measured(self.slots.scan([batch]).groupBy("ip").agg(*span), ["ip"])
+        starts = F.sequence(F.col("slot") - reach, "slot", F.lit(self.SLIDE))
         windows = (
-            touched.withColumn("slot", self._slots_from(F.col("start")))
-            .join(self.slots.read(), ["ip", "slot"])
+            attach(self.slots.scan(self.slots.batches()), spans)
+            .where(F.col("slot").between(F.col("first"), F.col("last") + reach))
+            .withColumn("start", F.explode(starts))
             .groupBy("ip", "start")
-            .agg(F.sum("clicks").alias("click_count"), F.count_distinct("app").alias("apps"))
-            .where(F.col("click_count") >= min_clicks)
+            .agg(
+                F.sum("clicks").alias("click_count"),
+                F.count_distinct("app").alias("apps"),
+                F.bool_or(F.col(BATCH) == batch).alias("touched"),
+            )
+            .where(F.col("touched") & (F.col("click_count") >= min_clicks))
         )
         window_start = from_epoch_micros(F.col("start")).alias("window_start")
         self.alerts.upsert(batch, windows.select("ip", window_start, "click_count", "apps"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.feed import distinct_clicks
 from clickloom.operators.history import LOOKAHEAD_HOURS, with_history
-from clickloom.operators.skew import attach, measured
+from clickloom.operators.joins import attach, measured
 from clickloom.schema import HANDSET
 from clickloom.sources.batch_tables import KeyedTable
 from clickloom.sources.storage import materialize
@@ -41,7 +41,7 @@ class ClickHistory(StreamJob):
         time = F.col("click_time")
         spans = clicks.groupBy(*HANDSET).agg(F.min(time).alias("first"), F.max(time).alias("last"))
         spans = measured(spans.dropna(subset="first"), HANDSET)
-        stored = materialize(self.table.read(matching=spans.table.select(*HANDSET)))
+        stored = materialize(self.table.read(matching=spans))
 
         def reaches(distance: Column, gap: str) -> Column:
             # A click whose stored gap ends short of the new clicks has a nearer neighbour.

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from clickloom.operators.skew import MAX_BROADCAST_CELLS, MIN_HOT_ROWS
+from clickloom.operators.joins import MAX_BROADCAST_CELLS
+from clickloom.operators.skew import MIN_HOT_ROWS
 from clickloom.session import build_session, default_settings
 from tests.odd_tables import write_odd_tables
 

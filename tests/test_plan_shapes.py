@@ -1,15 +1,20 @@
 """Properties of the physical plans that decide how jobs scale."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators.logs import head
+from clickloom.operators.ordering import RANGE, by_range, in_ranges
+from clickloom.operators.skew import MIN_HOT_ROWS
 from clickloom.queries import counts, history, reports
+from clickloom.session import default_settings
 from clickloom.sources.tables import load_table
 from tests.support import plan_of, rows_of
 
 PER_CLICK_FEATURES = [
     counts.click_counts,
     counts.point_in_time_counts,
+    counts.distinct_channel_counts,
     history.next_click_counts,
     history.click_time_deltas,
     history.known_attribution_rate,
@@ -22,11 +27,18 @@ def test_features_of_ordinary_keys_take_one_shuffle(spark, tiny_tables, query):
     assert plan_of(query(spark, tiny_tables)).count("Exchange") == 1
 
 
-def test_hot_keys_need_no_single_task_and_no_nested_loop(spark, odd_tables, as_if_large):
-    plan = plan_of(history.next_click_counts(spark, odd_tables))
-    by_range = [line for line in plan.splitlines() if "Exchange" in line and "_range" in line]
-    assert "shufflepartitionidpassthrough" in by_range[0]
-    assert not any(step in plan for step in ("SinglePartition", "NestedLoop", "CartesianProduct"))
+def test_the_clicks_of_a_hot_key_are_not_shuffled_if_its_groups_are_few(spark, odd_tables):
+    with default_settings(spark, {MIN_HOT_ROWS: "150"}):
+        plan = plan_of(counts.click_counts(spark, odd_tables))
+    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_each_range_of_a_sorted_table_keeps_a_task_of_its_own(spark, as_if_large):
+    sizes = by_range(in_ranges(spark.range(8000), "id")).groupBy(RANGE).count()
+    placed = rows_of(sizes.withColumn("task", F.spark_partition_id()))
+    assert [(index, task) for index, _, task in placed] == [(n, n) for n in range(8)]
+    assert max(size for _, size, _ in placed) < 1500
 
 
 def test_scans_read_only_the_columns_in_use(spark, tiny_tables):

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import Lookup, attach, common_keys, find_hot_keys, measured
+from clickloom.operators.joins import Lookup, attach, measured
+from clickloom.operators.skew import find_hot_keys, partition_ordinary_keys
 from tests.support import plan_of, rows_of
 
 
@@ -56,7 +57,18 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(spark, as_if_large):
     assert "Broadcast" not in plan_of(attach(spark.range(100), lookup))
 
 
-def test_key_sets_must_overlap():
-    assert common_keys([("ip", "app"), ("os", "ip")]) == ["ip"]
+@pytest.mark.parametrize("key", ["id", "key"])
+def test_large_lookups_share_one_shuffle_of_the_rows(lopsided, as_if_large, key):
+    rows = lopsided.withColumns({"a": F.col("id") % 2, "b": F.col("id") % 5})
+    sizes = {x: rows.groupBy(key, x).agg(F.count("*").alias(f"n_{x}")) for x in "ab"}
+    lookups = [measured(table, [key, x]) for x, table in sizes.items()]
+    joined = attach(rows, *lookups)
+    expected = [(1, 1, 30_000)] if key == "id" else [(1, 1, 20_000), (5000, 2000, 10_000)]
+    assert rows_of(joined.groupBy("n_a", "n_b").count()) == expected
+    assert plan_of(joined).count("Exchange shufflepartitionid") == 1 + len(lookups)
+    assert ("Exchange hashpartitioning" in plan_of(joined)) == (key == "key")
+
+
+def test_key_sets_must_overlap(lopsided):
     with pytest.raises(ValueError, match="in common"):
-        common_keys([("ip",), ("app",)])
+        partition_ordinary_keys(lopsided, [["id"], ["key"]])

@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from clickloom.operators.counts import COUNT_KEYS, count_set
-from clickloom.operators.skew import Lookup
+from clickloom.operators.joins import Lookup
 from clickloom.plans.features import build_count_sets
 from clickloom.plans.incremental import DailyClicks, LabelledClicks, RunningCounts
 from clickloom.queries.logs import timed_log
