@@ -183,6 +183,7 @@ def similar_by_profile(
         items.encode(counts)
         .groupBy("key", (F.col("item_code") % slots).alias("slot"))
         .agg(F.sum("clicks").alias("clicks"))
+        .repartition(shuffle_partitions(clicks.sparkSession), "key")
         .groupBy("key")
         .agg(F.collect_list(F.struct("slot", "clicks")).alias("profile"))
         .withColumn("ordering", F.explode(F.lit(list(range(orderings)))))

@@ -34,10 +34,9 @@ def _saved_model(clicks: DataFrame) -> TopicModel:
     return TopicModel.load(clicks.sparkSession, folder)
 
 
-def topic_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the twelve topic sets, and give them as loaded back, one below the other."""
-    clicks, settings = timed_log(spark, folder), FeatureSettings()
-    store = FeatureStore(spark, scratch_folder(spark, "features"))
+def _stacked_sets(clicks: DataFrame, settings: FeatureSettings) -> DataFrame:
+    """Build and save the topic sets, and stack them as loaded back, with each key's click count."""
+    store = FeatureStore(clicks.sparkSession, scratch_folder(clicks.sparkSession, "features"))
     build_topic_sets(clicks, store, settings)
 
     shares = [f"topic_{topic}" for topic in range(settings.lda.topics)]
@@ -51,6 +50,17 @@ def topic_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
     return sized.select(*corpus.PAIR, "key_value", "tokens", *shares)
 
 
+def topic_feature_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve saved topic sets: every address, app, system and channel by each of the others."""
+    return _stacked_sets(timed_log(spark, folder), FeatureSettings())
+
+
+def topic_sequence_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve saved topic sets, with each key's whole sequence as its only token."""
+    sets = _stacked_sets(timed_log(spark, folder), FeatureSettings(tokens="sequence"))
+    return sets.withColumnRenamed("tokens", "sequence_length")
+
+
 def topic_model_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the model of addresses over apps, and give each app's weight in each topic."""
     terms = _saved_model(timed_log(spark, folder)).terms()

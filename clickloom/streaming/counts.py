@@ -1,6 +1,6 @@
 """Live counts per address: by hour, by app, and in sliding windows that raise fraud alerts."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from clickloom.operators.counts import COUNT_KEYS
 from clickloom.operators.feed import distinct_clicks, is_late
 from clickloom.operators.joins import Lookup, attach, measured
 from clickloom.session import concurrently
-from clickloom.sources.batch_tables import BATCH, INITIAL_BATCH, AppendTable, KeyedTable
+from clickloom.sources.batch_tables import INITIAL_BATCH, KeyedTable
 from clickloom.sources.storage import materialize
 from clickloom.streaming.base import StreamJob
 
@@ -94,9 +94,9 @@ class BurstAlerts(StreamJob):
     SLIDE = 10 * MINUTE
 
     @cached_property
-    def slots(self) -> AppendTable:
-        """Each batch's `clicks` by `ip`, `slot` and `app`."""
-        return AppendTable(self.spark, f"{self.folder}/slots")
+    def slots(self) -> KeyedTable:
+        """The `clicks` by `ip`, `slot` and `app`."""
+        return KeyedTable(self.spark, f"{self.folder}/slots", ["ip", "slot", "app"])
 
     @cached_property
     def alerts(self) -> KeyedTable:
@@ -105,28 +105,34 @@ class BurstAlerts(StreamJob):
 
     def start(self, feed: DataFrame, min_clicks: int = 10) -> StreamingQuery:
         """Consume the click feed, alerting from `min_clicks` clicks in a window."""
-        clicks = distinct_clicks(feed.dropna(subset=["ip", "click_time"]))
-        return self._start(clicks, lambda batch, rows: self._update(batch, rows, min_clicks))
-
-    def _update(self, batch: int, clicks: DataFrame, min_clicks: int) -> None:
         slot = floor_micros(epoch_micros(F.col("click_time")), self.SLIDE).alias("slot")
-        counted = clicks.groupBy("ip", slot, "app").agg(F.count("*").alias("clicks"))
-        self.slots.append(batch, counted)
+        slots = (
+            distinct_clicks(feed.dropna(subset=["ip", "click_time"]))
+            .groupBy("ip", slot, "app")
+            .agg(F.count("*").alias("clicks"))
+        )
+        return self._start(slots, partial(self._update, min_clicks=min_clicks), "update")
 
-        # The windows that hold a slot start from `reach` before it.
+    def _update(self, batch: int, changed: DataFrame, min_clicks: int) -> None:
+        self.slots.upsert(batch, changed)
+
+        # Two slots share a window only if they are at most `reach` apart.
         reach = self.WINDOW - self.SLIDE
-        span = [(F.min("slot") - reach).alias("first"), F.max("slot").alias("last")]
-        spans = measured(self.slots.scan([batch]).groupBy("ip").agg(*span), ["ip"])
+        span = [(F.min("slot") - reach).alias("first"), (F.max("slot") + reach).alias("last")]
+        spans = measured(changed.groupBy("ip").agg(*span), ["ip"])
+        nearby = attach(self.slots.read(matching=spans), spans)
+        nearby = nearby.where(F.col("slot").between(F.col("first"), F.col("last")))
+
+        marks = changed.select("ip", "slot", F.lit(True).alias("touched"))
         starts = F.sequence(F.col("slot") - reach, "slot", F.lit(self.SLIDE))
         windows = (
-            attach(self.slots.scan(self.slots.batches()), spans)
-            .where(F.col("slot").between(F.col("first"), F.col("last") + reach))
+            nearby.unionByName(marks, allowMissingColumns=True)
             .withColumn("start", F.explode(starts))
             .groupBy("ip", "start")
             .agg(
                 F.sum("clicks").alias("click_count"),
                 F.count_distinct("app").alias("apps"),
-                F.bool_or(F.col(BATCH) == batch).alias("touched"),
+                F.bool_or("touched").alias("touched"),
             )
             .where(F.col("touched") & (F.col("click_count") >= min_clicks))
         )

@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
@@ -22,10 +23,10 @@ def sql_frame(folder: str, sql: str) -> pd.DataFrame:
         return connection.sql(sql).to_arrow_table().to_pandas()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Names, types and rows must be equal; doubles may differ by rounding."""
     with connect(folder) as connection:
-        connection.register("result", result.toArrow())
+        connection.register("result", result.toArrow() if isinstance(result, DataFrame) else result)
         actual = connection.sql("FROM result ORDER BY ALL").to_arrow_table()
         expected = connection.sql(f"FROM ({sql}) ORDER BY ALL").to_arrow_table()
     assert actual.schema == expected.schema

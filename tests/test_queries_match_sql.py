@@ -1,29 +1,51 @@
-"""Every query that has SQL beside it must return what that SQL returns."""
+"""Every query that has SQL beside it must return what that SQL returns.
+
+The odd tables are run with the plans for large tables, which ordinary test sizes never reach.
+"""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import clickloom.queries
+from tests.conftest import LARGE_TABLE_SETTINGS
 from tests.support import assert_matches_sql
 
+SETTINGS = {"odd_tables": LARGE_TABLE_SETTINGS, "tiny_tables": {}}
+
 
-def _queries_with_sql():
+def queries_with_sql():
     for found in pkgutil.iter_modules(clickloom.queries.__path__, "clickloom.queries."):
         members = vars(importlib.import_module(found.name))
         for name, query in members.items():
             sql = members.get(f"{name.upper()}_SQL")
-            if sql and query.__module__ == found.name:
+            if sql and callable(query) and query.__module__ == found.name:
                 yield pytest.param(query, sql, id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, run side by side: on tables this small a query mostly waits."""
 
+    def run(query, folder, settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return query(session, folder).toArrow()
 
-def test_on_ordinary_tables(spark, tiny_tables, query, sql):
-    assert_matches_sql(query(spark, tiny_tables), sql, tiny_tables)
+    pending = {}
+    with ThreadPoolExecutor(5) as pool:
+        for test in request.session.items:
+            if test.module is request.module:
+                query, tables = (test.callspec.params[name] for name in ("query", "tables"))
+                folder = request.getfixturevalue(tables)
+                pending[query, tables] = pool.submit(run, query, folder, SETTINGS[tables])
+        yield pending
 
 
-def test_on_odd_tables_with_the_plans_for_large_ones(spark, odd_tables, as_if_large, query, sql):
-    assert_matches_sql(query(spark, odd_tables), sql, odd_tables)
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(request, results, query, sql, tables):
+    assert_matches_sql(results[query, tables].result(), sql, request.getfixturevalue(tables))
