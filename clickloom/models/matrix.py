@@ -18,6 +18,10 @@ MISSING = -1.0
 _FORBIDDEN = {LABEL, "attributed_time", "row_id", "click_id", "id", "split"}
 
 
+def _filled(number: Column) -> Column:
+    return F.coalesce(F.nanvl(number.cast("double"), F.lit(None)), F.lit(MISSING))
+
+
 @dataclass(frozen=True)
 class Predictors:
     """The ordered predictor `names`, and which of them are categories rather than quantities."""
@@ -80,6 +84,9 @@ class MatrixCoding:
             categorical=self.predictors.categorical,
         )
 
+    def _code(self, name: str) -> Column:
+        return F.coalesce(f"{name}_code", F.lit(self.dictionaries.sizes[name]))
+
     def columns(self) -> dict[str, Column]:
         """The matrix in predictor order, over rows that went through `dictionaries.encode`.
 
@@ -89,12 +96,20 @@ class MatrixCoding:
         matrix = {}
         for name in self.predictors.names:
             if name in self.predictors.categorical:
-                code = f"{name}_code"
-                matrix[code] = F.coalesce(code, F.lit(self.dictionaries.sizes[name]))
+                matrix[f"{name}_code"] = self._code(name)
             else:
-                matrix[name] = F.expr(f"coalesce(nanvl(double(`{name}`), NULL), {MISSING}D)")
+                matrix[name] = _filled(F.col(name))
         return matrix
 
+    def array(self) -> Column:
+        """The values of `columns` as one array of doubles.
+
+        Filling gaps in a loop keeps the generated code short, which scores markedly faster.
+        """
+        names, categorical = self.predictors.names, self.predictors.categorical
+        values = [self._code(name) if name in categorical else F.col(name) for name in names]
+        return F.transform(F.array(*[value.cast("double") for value in values]), _filled)
+
     def apply(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """The `ids`, the matrix and the label of every row."""
         matrix = [column.alias(name) for name, column in self.columns().items()]

@@ -22,6 +22,9 @@ from clickloom.schema import SEED
 from clickloom.session import concurrently, small_table
 from clickloom.sources.storage import materialize, read_table, require_receipt, write_table
 
+# Just enough to tell the topics apart, so that the data and not the start shapes them.
+_START_NOISE = 0.1
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -161,9 +164,9 @@ def _shares(schedule: Schedule) -> Column:
 
 
 def _random_split(clicks: Column, value: Column, settings: TopicSettings) -> Column:
-    """`clicks` spread almost evenly over the topics. A wilder start ends in poorer optima."""
+    """`clicks` spread almost evenly over the topics."""
     draws = [
-        0.5 + hashed_uniform(F.lit(settings.seed), F.lit(topic), value)
+        1 + _START_NOISE * hashed_uniform(F.lit(settings.seed), F.lit(topic), value)
         for topic in range(settings.topics)
     ]
     scale = clicks / sum(draws)
