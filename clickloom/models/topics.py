@@ -20,7 +20,13 @@ from clickloom.operators.joins import Lookup, attach, join_on_keys, measured
 from clickloom.operators.ordering import number_rows
 from clickloom.schema import SEED
 from clickloom.session import concurrently, small_table
-from clickloom.sources.storage import materialize, read_table, require_receipt, write_table
+from clickloom.sources.storage import (
+    materialize,
+    read_table,
+    require_receipt,
+    scratch_folder,
+    write_table,
+)
 
 # Just enough to tell the topics apart, so that the data and not the start shapes them.
 _START_NOISE = 0.1
@@ -184,14 +190,8 @@ def _split_one(
     return split_among_topics(cells, listed, [tokens.size], schedule)
 
 
-def fit_topics(
-    documents: DataFrame, pairs: Sequence[Pair], settings: TopicSettings = TopicSettings()
-) -> dict[Pair, TopicFit]:
-    """Fit one model per pair. The models are independent, but share every scan and shuffle."""
-    numbers = [(*pair, index) for index, pair in enumerate(pairs)]
-    schema = "key_column string, token_column string, matrix int"
-    numbered = small_table(documents.sparkSession, numbers, schema)
-    documents = materialize(documents.join(F.broadcast(numbered), list(PAIR)).drop(*PAIR))
+def _fit_matrices(documents: DataFrame, matrices: int, settings: TopicSettings) -> DataFrame:
+    """Per `matrix`, the fitted `counts` of each `value`, and whether it `is_token` or a key."""
     values = materialize(
         documents.unpivot(["matrix", "occurrences"], ["key_value", "token"], "side", "value")
         .groupBy("matrix", "side", "value")
@@ -200,7 +200,7 @@ def fit_topics(
     sizes = Counter()
     for matrix, side, size in values.groupBy("matrix", "side").count().collect():
         sizes[matrix, side] = size
-    shapes = [(sizes[matrix, "key_value"], sizes[matrix, "token"]) for matrix in range(len(pairs))]
+    shapes = [(sizes[matrix, "key_value"], sizes[matrix, "token"]) for matrix in range(matrices)]
 
     # Where keys are fewer than tokens, as for apps described by addresses, they become the columns.
     flipped = F.lit([keys < tokens for keys, tokens in shapes])[F.col("matrix")]
@@ -220,13 +220,26 @@ def fit_topics(
     listed = Lookup(columns, ["matrix", "column"], sum(map(min, shapes)))
     vocabularies = [tokens for _, tokens in shapes]
     by_row, by_column = split_among_topics(cells, listed, vocabularies, settings.schedule)
-    counts = materialize(
-        by_row.select("matrix", "row", "counts", flipped)
-        .union(by_column.select("matrix", "column", "counts", ~flipped))
-        .toDF("matrix", "value", "counts", "is_token")
+    return (
+        by_row.select("matrix", flipped, "row", "counts")
+        .union(by_column.select("matrix", ~flipped, "column", "counts"))
+        .toDF("matrix", "is_token", "value", "counts")
     )
 
-    shares = _shares(settings.schedule).alias("shares")
+
+def fit_topics(
+    documents: DataFrame, pairs: Sequence[Pair], settings: TopicSettings = TopicSettings()
+) -> dict[Pair, TopicFit]:
+    """Fit one model per pair. The models are independent, but share every scan and shuffle."""
+    spark = documents.sparkSession
+    numbers = [(*pair, index) for index, pair in enumerate(pairs)]
+    numbered = small_table(spark, numbers, "key_column string, token_column string, matrix int")
+    documents = materialize(documents.join(F.broadcast(numbered), list(PAIR)).drop(*PAIR))
+    counts = _fit_matrices(documents, len(pairs), settings)
+    # Sorted Parquet lets the reader of one model skip the rows of the others.
+    counts = write_table(counts.sortWithinPartitions("matrix"), scratch_folder(spark, "topics"))
+
+    value, shares = F.col("value"), _shares(settings.schedule).alias("shares")
     fits = {}
     for matrix, pair in enumerate(pairs):
         own = counts.where(F.col("matrix") == matrix)

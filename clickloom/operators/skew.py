@@ -45,7 +45,7 @@ class HotKeys:
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash that tells null from absent and is the same for integers of any width."""
+    """A hash of the key that notices which parts are null, but not the width of integers."""
     parts = []
     for key in keys:
         integral = isinstance(rows.schema[key].dataType, IntegralType)
@@ -84,6 +84,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
 
 
 def common_keys(key_sets: Iterable[Sequence[str]]) -> list[str]:
+    """The columns that occur in every key set."""
     first, *others = key_sets
     return [key for key in first if all(key in keys for keys in others)]
 

@@ -26,15 +26,24 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; `settings` override them."""
+    """Start a session with the recommended settings; `settings` override them.
+
+    A local session that names no number of shuffle partitions gets one per core.
+    """
     builder = SparkSession.builder.appName("clickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(context.defaultParallelism))
+    return spark
 
 
 @contextmanager
@@ -52,7 +61,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -59,6 +60,11 @@ def test_types_are_inferred_and_columns_picked_by_name(spark, tmp_path):
     assert rows_of(picked) == [(0.5, 1), (2.0, None)]
 
 
+def test_inferred_times_stay_wall_clock_times(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("click_time\n2025-03-09 02:30:00\n")
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(datetime(2025, 3, 9, 2, 30),)]
+
+
 def test_a_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text("app,ip\n1,2\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
