@@ -104,7 +104,7 @@ class MatrixCoding:
     def array(self) -> Column:
         """The values of `columns` as one array of doubles.
 
-        Filling gaps in a loop keeps the generated code short, which scores markedly faster.
+        Filling gaps in a loop keeps the generated code short, which runs markedly faster.
         """
         names, categorical = self.predictors.names, self.predictors.categorical
         values = [self._code(name) if name in categorical else F.col(name) for name in names]

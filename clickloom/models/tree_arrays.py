@@ -1,0 +1,77 @@
+"""A fitted ensemble as flat arrays, to evaluate whole Arrow batches at a time.
+
+MLlib's `transform` builds a vector per row and gives only the final score. This is over twice
+as fast, reads only the predictors in use, and yields the score after every round.
+"""
+
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel
+
+_NODE = re.compile(
+    r"If \(feature (?P<feature>\d+) (?:<= (?P<threshold>\S+)|in \{(?P<codes>[^}]*)\})\)"
+    r"|Predict: (?P<value>\S+)"
+)
+
+
+@dataclass(frozen=True)
+class TreeArrays:
+    """The nodes of all trees, each tree starting at one of `roots`.
+
+    A split tests its entry of `inputs`, and goes left if that is at most its threshold or among its
+    `left_codes`. A leaf is its own child and adds its `step` to the margin.
+    """
+
+    inputs: list[int]
+    roots: list[int]
+    tested: np.ndarray
+    thresholds: np.ndarray
+    left_codes: np.ndarray
+    children: np.ndarray
+    steps: np.ndarray
+
+    def margins(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Half the log-odds after each round (a line) for each row, given the `inputs` columns."""
+        values = np.array(columns, dtype=float)
+        rows = np.arange(values.shape[1])
+        nodes = np.repeat(np.array(self.roots)[:, None], len(rows), axis=1)
+        while (self.children[nodes, 0] != nodes).any():
+            value = values[self.tested[nodes], rows]
+            code = value.clip(0, self.left_codes.shape[1] - 1).astype(int)
+            left = (value <= self.thresholds[nodes]) | self.left_codes[nodes, code]
+            nodes = self.children[nodes, np.where(left, 0, 1)]
+        return self.steps[nodes].cumsum(axis=0)
+
+
+def flatten(ensemble: GBTClassificationModel, rounds: int) -> TreeArrays:
+    """The first `rounds` trees, from the description in which MLlib lists all nodes in preorder."""
+    text = "".join(re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1 : rounds + 1])
+    nodes, weights = list(_NODE.finditer(text)), ensemble.treeWeights
+    flat = TreeArrays(
+        inputs=sorted({int(node["feature"]) for node in nodes if node["feature"]}) or [0],
+        roots=[],
+        tested=np.zeros(len(nodes), int),
+        thresholds=np.full(len(nodes), np.nan),
+        left_codes=np.zeros((len(nodes), ensemble.getMaxBins()), bool),
+        children=np.arange(len(nodes)).repeat(2).reshape(-1, 2),
+        steps=np.zeros(len(nodes)),
+    )
+    vacancies = []
+    for index, node in enumerate(nodes):
+        if vacancies:
+            flat.children[vacancies.pop()] = index
+        else:
+            flat.roots.append(index)
+        if node["value"]:
+            flat.steps[index] = float(node["value"]) * weights[len(flat.roots) - 1]
+            continue
+        vacancies += [(index, 1), (index, 0)]
+        flat.tested[index] = flat.inputs.index(int(node["feature"]))
+        if node["threshold"]:
+            flat.thresholds[index] = float(node["threshold"])
+        else:
+            flat.left_codes[index, np.array(node["codes"].split(","), float).astype(int)] = True
+    return flat
