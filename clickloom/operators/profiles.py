@@ -152,4 +152,5 @@ def nonconverting_addresses(clicks: DataFrame, top: int = 100) -> DataFrame:
         .groupBy("ip")
         .agg(F.max("clicks").alias("peak_hour_clicks"))
     )
-    return variety.join(F.broadcast(peaks), "ip").select(*variety.columns, "peak_hour_clicks")
+    report = variety.join(F.broadcast(peaks), "ip").select(*variety.columns, "peak_hour_clicks")
+    return report.orderBy("suspect_rank")
