@@ -151,4 +151,5 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.schema(schema).parquet(folder).select(*quoted)
