@@ -14,6 +14,7 @@ UNKNOWN = -1
 
 _SMOOTHING = 0.1
 _ITERATIONS = 200
+_FORESTS = 5
 
 
 @dataclass(frozen=True)
@@ -42,16 +43,19 @@ class LabelModel:
         """Fit patterns of boolean `votes`, each seen `counts` times.
 
         No label is needed, but patterns whose label is `known` (0 or 1, else `UNKNOWN`) anchor the
-        fit. Voters first count as independent. Pairs that then correlate by `min_correlation` or
-        more may become dependent, and the fit goes on from there.
+        fit. Pairs of voters that correlate by `min_correlation` or more, given the label, may
+        become dependent. The forest and the rates are fitted in turn until the forest settles.
         """
         known = np.full(len(votes), UNKNOWN) if known is None else known
-        alone = np.arange(votes.shape[1])
-        guess = 1 - 0.5 ** votes.sum(axis=1)
-        model, beliefs = _maximise(votes, counts, known, alone, guess)
-        information = _mutual_information(votes, counts, beliefs)
-        parents = _spanning_forest(information * (np.abs(model.correlations) >= min_correlation))
-        return _maximise(votes, counts, known, parents, beliefs)[0]
+        beliefs = np.where(known == UNKNOWN, 1 - 0.5 ** votes.sum(axis=1), known)
+        model, parents = _estimate(votes, counts, beliefs, np.arange(votes.shape[1])), None
+        for _ in range(_FORESTS):
+            correlated = np.abs(model.correlations) >= min_correlation
+            forest = _spanning_forest(_mutual_information(votes, counts, beliefs) * correlated)
+            if np.array_equal(forest, parents):
+                break
+            model, beliefs = _maximise(votes, counts, known, parents := forest, beliefs)
+        return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of a positive label for each row of votes."""
@@ -72,7 +76,7 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
 def _maximise(
     votes: np.ndarray, counts: np.ndarray, known: np.ndarray, parents: np.ndarray, start: np.ndarray
 ) -> tuple[LabelModel, np.ndarray]:
-    beliefs = np.where(known == UNKNOWN, start, known)
+    beliefs = start
     for _ in range(_ITERATIONS):
         model, previous = _estimate(votes, counts, beliefs, parents), beliefs
         beliefs = np.where(known == UNKNOWN, model.posterior(votes), known)
