@@ -50,13 +50,6 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def covered(size: int, starts: np.ndarray, width: int) -> np.ndarray:
-    """Which of `size` positions lie in a window of `width` that begins at one of `starts`."""
-    reach = np.zeros(size, np.int64)
-    reach[starts] = starts + width
-    return np.maximum.accumulate(reach) > np.arange(size)
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of 64-bit integers, one to one (the SplitMix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

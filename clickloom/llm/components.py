@@ -47,7 +47,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def local_components(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `size` - 1 and links between `first` and `second`, each one's smallest peer."""
+    """For `size` nodes and links between `first` and `second`, each node's smallest peer."""
     roots = np.arange(size)
     while len(first):
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import covered, offsets_of, owners_of
+from clickloom.llm.arrays import offsets_of, owners_of
 from clickloom.llm.documents import valid_text
 from clickloom.llm.markup import Block, Element, Page
 from clickloom.llm.suffix_arrays import equal_windows
@@ -24,18 +24,19 @@ from clickloom.operators.joins import attach, measured
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Elements that hold running text.
-_PROSE = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+# Elements that are never a whole article, and those that hold running text.
+_TEXT_PARTS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_PROSE = _TEXT_PARTS | {"td", "th"}
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """When repetition makes a block boilerplate: runs of `min_tokens` cover `min_coverage` of it.
 
-    Two pages are enough for most blocks. Articles quote each other and get republished, though, so
-    running text goes only as part of the host's template: on `template_share` of its pages, and on
-    `template_pages` at least. A large host is dealt by hash into shards of about `shard_pages`
-    pages and `shard_bytes` at most; each is a fair sample, and shows the same template.
+    Most blocks go if they stand on more pages than their page's article does. Articles quote each
+    other, though, so running text goes only as part of the host's template: on `template_share` of
+    its pages, and on `template_pages` at least. A large host is dealt by hash into shards of about
+    `shard_pages` pages and `shard_bytes` at most; each shows the same template.
     """
 
     min_tokens: int = 8
@@ -80,10 +81,11 @@ def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
         tokens = tuple(_token_line(block, rules.min_tokens) for block in page.blocks)
         version_of.append(versions.setdefault(tokens, (len(versions), page))[0])
 
-    repeated, template = _repeated_blocks(list(versions), rules)
+    spread = _pages_per_block(list(versions), rules)
+    template_pages = max(rules.template_pages, math.ceil(rules.template_share * len(versions)))
     edges = offsets_of([len(tokens) for tokens in versions])
     results = [
-        _main_text(page, repeated[start:end], template[start:end])
+        _main_text(page, spread[start:end], template_pages)
         for (_, page), start, end in zip(versions.values(), edges, edges[1:])
     ]
     texts, n_repeated = zip(*(results[version] for version in version_of))
@@ -108,8 +110,8 @@ def _token_line(block: Block, min_tokens: int) -> str:
     return f"<{block.element.path}> " * padding + block.text
 
 
-def _repeated_blocks(pages: list[tuple[str, ...]], rules: RepeatRules) -> tuple[np.ndarray, ...]:
-    """For all blocks of different pages: which are on a second page, and which are template."""
+def _pages_per_block(pages: list[tuple[str, ...]], rules: RepeatRules) -> np.ndarray:
+    """For all blocks of different pages, on how many of those the runs that cover them stand."""
     stream = spaced_words(pa.array([line for page in pages for line in page], pa.large_string()))
     page_ends = stream.offsets[offsets_of([len(page) for page in pages])]
     order, groups = equal_windows(stream.codes, rules.min_tokens)
@@ -120,15 +122,15 @@ def _repeated_blocks(pages: list[tuple[str, ...]], rules: RepeatRules) -> tuple[
     starts, group, page = order[usable], group[usable], page[usable]
     n_pages = np.bincount(np.unique(group * len(pages) + page) // len(pages))[group]
 
-    def blocks_on(least_pages: int) -> np.ndarray:
-        tokens = covered(len(order), starts[n_pages >= least_pages], rules.min_tokens)
-        return np.diff(offsets_of(tokens)[stream.offsets]) >= rules.min_coverage * stream.counts
+    by_token = np.ones(len(order), np.int64)
+    for step in range(rules.min_tokens):
+        by_token[starts + step] = np.maximum(by_token[starts + step], n_pages)
+    ascending = np.sort(owners_of(stream.counts) << 32 | by_token) & 0xFFFFFFFF
+    needed = np.maximum(np.ceil(rules.min_coverage * stream.counts), 1).astype(np.int64)
+    return ascending[stream.offsets[1:] - needed]
 
-    most = max(rules.template_pages, math.ceil(rules.template_share * len(pages)))
-    return blocks_on(2), blocks_on(most)
 
-
-def _main_text(page: Page, repeated: np.ndarray, template: np.ndarray) -> tuple[str, int]:
+def _main_text(page: Page, spread: np.ndarray, template_pages: int) -> tuple[str, int]:
     """A page's article, and the number of its blocks that went as repeated matter."""
     blocks = page.blocks
     lengths = np.array([len(block.text) for block in blocks], np.int64)
@@ -138,15 +140,16 @@ def _main_text(page: Page, repeated: np.ndarray, template: np.ndarray) -> tuple[
     unmarked = ~_furniture(page, lengths)
 
     # Repeated text keeps a little weight, so that a republished article is still found.
-    novelty = np.where(template, 0, np.where(repeated, 0.1, 1))
+    template = spread >= template_pages
+    novelty = np.where(template, 0, np.where(spread > 1, 0.1, 1))
     inside, body_path = _article(page, unmarked, (lengths - linked) * novelty * unmarked)
-    prose |= paths == body_path
-    body = lengths * (inside & unmarked & prose)
-    boilerplate = template | (repeated & ~(prose & inside))
-    if body[template].sum() > 0.8 * body.sum():
-        boilerplate &= ~(prose & inside)
-    elif body[repeated].sum() > 0.8 * body.sum():
-        boilerplate &= template | ~inside | np.array([block.element.styled for block in blocks])
+    body = inside & unmarked & (prose | (paths == body_path))
+    own = body & ~template
+    editions = spread[own][lengths[own].argmax()] if own.any() else 1
+    boilerplate = np.where(body, template, spread > editions)
+    if 5 * lengths[own].sum() < lengths[body].sum():
+        # The article itself is on nearly all of the host's pages.
+        boilerplate &= ~body
 
     paragraphs = np.array([block.element.tag in ("p", "h1", "h2", "h3") for block in blocks], bool)
     menus = (linked > 0.7 * lengths) & ~paragraphs
@@ -217,7 +220,7 @@ def _article(
 
     body = [at for at in text if blocks[at].element.path == path]
     holder = blocks[body[0]].element
-    while holder.parent and (holder.end <= body[-1] or holder.tag in _PROSE | {"ul", "ol", "tr"}):
+    while holder.parent and (holder.end <= body[-1] or holder.tag in _TEXT_PARTS):
         holder = holder.parent
     outer = holder
     while outer and outer.tag != "article":
