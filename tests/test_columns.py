@@ -56,18 +56,18 @@ def test_saved_dictionaries_encode_in_sorted_order_and_decode(spark, tmp_path, e
     assert rows_of(dictionaries.decode(coded), "id", "x") == rows_of(table)
 
 
-def test_unseen_rare_and_missing_categories_share_the_last_code(spark):
+def test_only_unseen_and_missing_categories_share_the_last_code(spark):
     schema = "id int, app int, rate double, is_attributed int"
     train = small_table(spark, [(0, app, 0.0, 0) for app in (30, 30, 30, 10, 10, 20, None)], schema)
-    coding = MatrixCoding.of_common_values(train, Predictors.of(["app", "rate"]), max_codes=2)
+    coding = MatrixCoding.of_all_values(train, Predictors.of(["app", "rate"]))
     rows = [(1, 10, 0.5), (2, 30, None), (3, 20, math.nan), (4, None, 0.0), (5, 7, 1.0)]
     matrix = coding.apply(small_table(spark, [(*row, 0) for row in rows], schema), ["id"])
     assert rows_of(matrix, "id", "app_code", "rate") == [
         (1, 0, 0.5),
-        (2, 1, -1.0),
-        (3, 2, -1.0),
-        (4, 2, 0.0),
-        (5, 2, 1.0),
+        (2, 2, -1.0),
+        (3, 1, -1.0),
+        (4, 3, 0.0),
+        (5, 3, 1.0),
     ]
 
 
