@@ -1,7 +1,7 @@
 """Nearest neighbours by co-occurrence.
 
-Neither search pairs up the rows of a group. Both hand tiles of a fixed size to a matrix product, so
-an address that clicks every app, or a million identical addresses, cost no more than others.
+Both searches hand tiles of a fixed size to a matrix product, so neither an address that clicks
+every app nor a million identical addresses overload a task.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import hashed_uniform
 from clickloom.operators.encoding import Dictionaries
-from clickloom.operators.joins import Lookup, attach
+from clickloom.operators.joins import Lookup
 from clickloom.operators.ordering import number_rows
 from clickloom.schema import SEED
 from clickloom.session import shuffle_partitions
@@ -23,8 +23,14 @@ from clickloom.sources.storage import materialize
 _SIGNATURE_LENGTH = 4
 _SIGNATURE_POWER = 3
 
-# Folding blurs the cosines, so a folded search passes on this many times as many candidates.
-_FOLDED_SURPLUS = 4
+# A block of profiles is multiplied in slices of this many items.
+_SLICE_ITEMS = 2048
+
+# Up to this many pairs, a member's items in two tiles are counted one by one, not by a product.
+_SPARSE_PAIRS = 256
+
+# One task pairs about this many of a member's tiles with as many others.
+_TILES_PER_TASK = 8
 
 
 def _best(pairs: DataFrame, key: str, similarity: str, other: str, top: int) -> DataFrame:
@@ -39,41 +45,63 @@ def _indicator_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _shared_members(memberships: DataFrame, items: int, tile: int) -> DataFrame:
-    """From rows of `member` and `item_code`, the members `shared` by each two item codes."""
+def _pair_counts(left: pa.ListArray, right: pa.ListArray, tile: int) -> np.ndarray:
+    """For lists of offsets side by side, in how many rows each two offsets occur together."""
+    few = left.value_lengths().to_numpy() * right.value_lengths().to_numpy() <= _SPARSE_PAIRS
+    short = left.filter(few)
+    partners = right.filter(few).take(short.value_parent_indices())
+    own = short.flatten().take(partners.value_parent_indices()).to_numpy()
+    counts = np.bincount(own * tile + partners.flatten().to_numpy(), minlength=tile * tile)
+    counts = counts.reshape(tile, tile)
+    if not few.all():
+        first, second = (_indicator_matrix(side.filter(~few), tile) for side in (left, right))
+        counts += (first.T @ second).astype(np.int64)
+    return counts
+
+
+def paired_tiles(memberships: DataFrame, items: int, tile: int) -> DataFrame:
+    """From rows of `member` and `item_code`, each member's tiles in pairs, `base` <= `other_base`.
+
+    The pairs of a member with many tiles are made in a grid of tasks that grows with their number.
+    """
     offset = F.col("item_code") % tile
     tiles = memberships.groupBy("member", (F.col("item_code") - offset).alias("base")).agg(
         F.collect_list(offset).alias("offsets")
     )
     others = {"base": "other_base", "offsets": "other_offsets"}
     if items <= tile:
-        paired = tiles.withColumns({new: F.col(old) for old, new in others.items()})
-    else:
-        paired = tiles.join(tiles.withColumnsRenamed(others), "member")
+        return tiles.withColumns({new: F.col(old) for old, new in others.items()})
+
+    side = F.ceil(F.count("*").over(Window.partitionBy("member")) / _TILES_PER_TASK)
+    tiles = tiles.withColumn("side", F.least(side, F.lit(shuffle_partitions(tiles.sparkSession))))
+    own, every = F.pmod(F.xxhash64("base"), "side"), F.sequence(F.lit(0), F.col("side") - 1)
+    left = tiles.withColumn("row", own).withColumn("column", F.explode(every)).drop("side")
+    right = tiles.withColumn("row", F.explode(every)).withColumn("column", own).drop("side")
+    # Both sides are partitioned by member already, and Spark would be content with that.
+    cell = ["member", "row", "column"]
+    paired = left.repartition(*cell).join(right.withColumnsRenamed(others).repartition(*cell), cell)
+    return paired.where(F.col("base") <= F.col("other_base")).drop("row", "column")
+
 
-    def multiply(
+def _shared_members(memberships: DataFrame, items: int, tile: int) -> DataFrame:
+    """The members `shared` by each `code` and greater `other_code` that share any."""
+
+    def count(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((tile, tile), np.int64)
-        for batch in batches:
-            left, right = (_indicator_matrix(batch[c], tile) for c in ("offsets", "other_offsets"))
-            shared += (left.T @ right).astype(np.int64)
-        rows, columns = np.nonzero(shared)
-        yield pa.record_batch(
-            {
-                "code": key[0].as_py() + rows,
-                "other_code": key[1].as_py() + columns,
-                "shared": shared[rows, columns],
-            }
-        )
+        shared = sum(_pair_counts(rows["offsets"], rows["other_offsets"], tile) for rows in batches)
+        base, other_base = key[0].as_py(), key[1].as_py()
+        rows, columns = np.nonzero(np.triu(shared, 1) if base == other_base else shared)
+        codes = {"code": base + rows, "other_code": other_base + columns}
+        yield pa.record_batch({**codes, "shared": shared[rows, columns]})
 
     part = F.pmod(F.xxhash64("member"), 2 * shuffle_partitions(memberships.sparkSession))
     return (
-        paired.withColumn("part", part)
+        paired_tiles(memberships, items, tile)
+        .withColumn("part", part)
         .drop("member")
         .groupBy("base", "other_base", "part")
-        .applyInArrow(multiply, "code bigint, other_code bigint, shared bigint")
-        .where(F.col("code") != F.col("other_code"))
+        .applyInArrow(count, "code bigint, other_code bigint, shared bigint")
         .groupBy("code", "other_code")
         .agg(F.sum("shared").alias("shared"))
     )
@@ -90,18 +118,22 @@ def similar_by_audience(
     memberships = materialize(pairs.dropna().distinct())
     items = Dictionaries.of(memberships, ["item"])
     size = items.sizes["item"]
-    overlaps = materialize(_shared_members(items.encode(memberships), size, tile))
-
     audiences = items.table.select("code", "value", "occurrences")
-    other = f"other_{item}"
-    described = attach(
-        overlaps,
-        Lookup(audiences.toDF("code", item, "size"), ["code"], size),
-        Lookup(audiences.toDF("other_code", other, "other_size"), ["other_code"], size),
+    if Lookup(audiences, ["code"], size).is_small:
+        audiences = F.broadcast(audiences)
+
+    shared, other = F.col("shared"), f"other_{item}"
+    both_ways = [
+        F.struct(F.col(one).alias(item), F.col(two).alias(other))
+        for one, two in (("value", "other_value"), ("other_value", "value"))
+    ]
+    scored = (
+        _shared_members(items.encode(memberships), size, tile)
+        .join(audiences.toDF("code", "value", "size"), "code")
+        .join(audiences.toDF("other_code", "other_value", "other_size"), "other_code")
+        .withColumn("jaccard", shared / (F.col("size") + F.col("other_size") - shared))
+        .select(F.inline(F.array(*both_ways)), shared, "jaccard")
     )
-    shared = F.col("shared")
-    in_either = F.col("size") + F.col("other_size") - shared
-    scored = described.withColumn("jaccard", shared / in_either)
     return _best(scored, item, "jaccard", other, top).select(
         item, "neighbor_rank", other, shared.alias(f"shared_{member}s"), "jaccard"
     )
@@ -112,26 +144,38 @@ def _signature(profile: Column, ordering: Column, seed: int) -> Column:
 
     def draw(entry: Column) -> Column:
         odds = F.pow(entry["clicks"], _SIGNATURE_POWER)
-        wait = -F.log(hashed_uniform(F.lit(seed), ordering, entry["slot"])) / odds
-        return F.struct(wait, entry["slot"].alias("slot"))
+        wait = -F.log(hashed_uniform(F.lit(seed), ordering, entry["item"])) / odds
+        return F.struct(wait, entry["item"].alias("item"))
 
-    return F.slice(F.sort_array(F.transform(profile, draw)), 1, _SIGNATURE_LENGTH)["slot"]
+    return F.slice(F.sort_array(F.transform(profile, draw)), 1, _SIGNATURE_LENGTH)["item"]
 
 
-def _nearest_in_block(block: pa.Table, top: int) -> pa.Table:
-    """Each profile's `top` most similar ones among those of one block."""
-    keys = block["key"].to_numpy()
-    profiles = block["profile"].combine_chunks()
+def _cosines(profiles: pa.ListArray) -> np.ndarray:
+    """The cosines between different profiles, in memory that doesn't grow with their items."""
     entries = profiles.flatten()
-    slots, columns = np.unique(entries.field("slot").to_numpy(), return_inverse=True)
-    matrix = np.zeros((len(keys), len(slots)))
-    matrix[profiles.value_parent_indices().to_numpy(), columns] = entries.field("clicks").to_numpy()
+    rows = profiles.value_parent_indices().to_numpy()
+    clicks = entries.field("clicks").to_numpy().astype(float)
+    squares = np.bincount(rows, clicks**2)
+
+    # An item that only one profile has counts for its length alone.
+    items = entries.field("item").dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(items) > 1
+    shared = np.flatnonzero(is_shared[items])
+    slices, columns = np.divmod(np.cumsum(is_shared)[items[shared]] - 1, _SLICE_ITEMS)
+    products = np.zeros((len(profiles), len(profiles)))
+    for number in np.unique(slices):
+        inside = slices == number
+        matrix = np.zeros((len(profiles), columns[inside].max() + 1))
+        matrix[rows[shared[inside]], columns[inside]] = clicks[shared[inside]]
+        products += matrix @ matrix.T
+    return products / np.sqrt(np.outer(squares, squares))
 
+
+def _nearest_in_block(block: pa.Table, top: int) -> pa.Table:
+    """Each profile's `top` most similar ones among those of one block."""
     # Rows arrive in any order; sorting them makes ties fall the same way in every run.
-    by_key = np.argsort(keys)
-    keys, matrix = keys[by_key], matrix[by_key]
-    products = matrix @ matrix.T
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    block = block.sort_by("key")
+    keys, cosines = block["key"].to_numpy(), _cosines(block["profile"].combine_chunks())
     np.fill_diagonal(cosines, 0)
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :top]
     rows, places = np.nonzero(np.take_along_axis(cosines, nearest, axis=1))
@@ -139,22 +183,6 @@ def _nearest_in_block(block: pa.Table, top: int) -> pa.Table:
     return pa.table({"key": keys[rows], "other": keys[others], "cosine": cosines[rows, others]})
 
 
-def _exact_cosines(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Recompute the cosine of candidate pairs from unfolded counts; disjoint pairs drop out."""
-    squares = counts.groupBy("key").agg(F.sum(F.pow("clicks", 2)).alias("square"))
-    other_counts = counts.withColumnsRenamed({"key": "other", "clicks": "other_clicks"})
-    cosine = F.col("product") / F.sqrt(F.col("square") * F.col("other_square"))
-    return (
-        candidates.join(counts, "key")
-        .join(other_counts, ["other", "item"])
-        .groupBy("key", "other")
-        .agg(F.sum(F.col("clicks").cast("double") * F.col("other_clicks")).alias("product"))
-        .join(squares, "key")
-        .join(squares.toDF("other", "other_square"), "other")
-        .select("key", "other", cosine.alias("cosine"))
-    )
-
-
 def similar_by_profile(
     clicks: DataFrame,
     key: str,
@@ -163,29 +191,24 @@ def similar_by_profile(
     *,
     orderings: int = 8,
     block_size: int = 512,
-    slots: int = 8192,
     seed: int = SEED,
 ) -> DataFrame:
     """For each key, about the `top` others whose clicks per item have the highest cosine.
 
     Keys are sorted `orderings` times by a signature that tends to put similar profiles side by
     side, and compared within blocks of `block_size`. Work is linear in the number of keys; more
-    orderings or larger blocks find more of the true neighbours. Reported cosines are exact. A
-    profile has at most `slots` entries: more items are folded for the search and unfolded after.
+    orderings or larger blocks find more of the true neighbours. Profiles are sparse and keep every
+    item, however many there are, and the reported cosines are exact.
     """
     pairs = clicks.select(F.col(key).cast("bigint").alias("key"), F.col(item).alias("item"))
-    counts = materialize(pairs.dropna().groupBy("key", "item").agg(F.count("*").alias("clicks")))
-    items = Dictionaries.of(counts, ["item"])
-    folded = items.sizes["item"] > slots
-    shortlist = top * _FOLDED_SURPLUS if folded else top
     ordering = F.col("ordering")
     signed = (
-        items.encode(counts)
-        .groupBy("key", (F.col("item_code") % slots).alias("slot"))
-        .agg(F.sum("clicks").alias("clicks"))
+        pairs.dropna()
+        .groupBy("key", "item")
+        .agg(F.count("*").alias("clicks"))
         .repartition(shuffle_partitions(clicks.sparkSession), "key")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("slot", "clicks")).alias("profile"))
+        .agg(F.collect_list(F.struct("item", "clicks")).alias("profile"))
         .withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
         .withColumn("signature", _signature(F.col("profile"), ordering, seed))
     )
@@ -195,14 +218,12 @@ def similar_by_profile(
         .select("key", "profile", ordering, F.floor(F.col("place") / block_size).alias("block"))
         .groupBy("ordering", "block")
         .applyInArrow(
-            lambda block: _nearest_in_block(block, shortlist),
+            lambda block: _nearest_in_block(block, top),
             "key bigint, other bigint, cosine double",
         )
         .groupBy("key", "other")
         .agg(F.max("cosine").alias("cosine"))
     )
-    if folded:
-        candidates = _exact_cosines(candidates, counts)
     return _best(candidates, "key", "cosine", "other", top).select(
         F.col("key").alias(key), F.col("other").alias(f"other_{key}"), "neighbor_rank", "cosine"
     )

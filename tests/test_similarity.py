@@ -1,18 +1,19 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.similarity import similar_by_audience, similar_by_profile
+from clickloom.operators.similarity import paired_tiles, similar_by_audience, similar_by_profile
 from clickloom.queries import corpus
 from clickloom.queries.logs import BOUND_LOG_SQL, timed_log
 from tests.support import assert_matches_sql, rows_of, sql_frame
 
 
-def recall(found: pd.DataFrame, folder: str) -> float:
+def recall(found: pd.DataFrame, clicks: pd.DataFrame | str) -> float:
     """Check cosines and ranks against all pairs, and give the share of true neighbours found."""
-    clicks = sql_frame(folder, f"FROM ({BOUND_LOG_SQL}) WHERE ip IS NOT NULL AND app IS NOT NULL")
-    profiles = pd.crosstab(clicks.ip, clicks.app)
+    clicks = sql_frame(clicks, BOUND_LOG_SQL) if isinstance(clicks, str) else clicks
+    profiles = clicks.groupby(["ip", "app"]).size().unstack(fill_value=0)
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, 0)
@@ -42,11 +43,29 @@ def test_small_blocks_still_find_most_neighbours(spark, medium_tables):
     assert recall(found.toPandas(), medium_tables) > 0.8
 
 
-def test_cosines_stay_exact_when_apps_outnumber_the_slots(spark, odd_tables, as_if_large):
-    found = similar_by_profile(timed_log(spark, odd_tables), "ip", "app", slots=7)
+def test_cosines_stay_exact_on_awkward_tables(spark, odd_tables, as_if_large):
+    found = similar_by_profile(timed_log(spark, odd_tables), "ip", "app")
     assert recall(found.toPandas(), odd_tables) > 0.8
 
 
+def test_neighbours_are_found_among_very_many_apps(spark):
+    draw = np.random.default_rng(2)
+    ips = np.arange(2000).repeat(50)
+    apps = ips % 200 * 100 + (100 * draw.random(len(ips)) ** 4).astype(int)
+    clicks = pd.DataFrame({"ip": ips, "app": apps})
+    assert clicks.app.nunique() > 2 * 8192
+    found = similar_by_profile(spark.createDataFrame(pa.table(clicks)), "ip", "app")
+    assert recall(found.toPandas(), clicks) > 0.95
+
+
+def test_the_pairs_of_an_address_with_every_app_are_spread_over_tasks(spark, as_if_large):
+    memberships = spark.range(800).selectExpr("1 AS member", "id AS item_code")
+    tasks = paired_tiles(memberships, 800, tile=4).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 200 * 201 // 2
+    assert max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize("crowd", [3, 3000])
 def test_a_crowd_of_identical_addresses_gets_full_lists(spark, crowd):
     clicks = spark.range(crowd).select(F.col("id").alias("ip"), F.lit(1).alias("app"))
