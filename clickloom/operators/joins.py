@@ -127,19 +127,22 @@ def attach_to_hot(crowded: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 
 def _join_in_turn(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    # Salting by content sends a row to the same task when a lost stage is computed again.
-    content = F.xxhash64(*rows.columns)
-    hot_sets = find_hot_keys(rows, *[lookup.keys for lookup in lookups])
-    for (table, keys, _), hot in zip(lookups, hot_sets):
-        rows = _salted_join(rows, table, hot, content) if hot else join_on_keys(rows, table, keys)
+    columns, hot_sets = rows.columns, find_hot_keys(rows, *[lookup.keys for lookup in lookups])
+    for lookup, hot in zip(lookups, hot_sets):
+        rows = salted_join(rows, lookup.table, hot, columns)
     return rows
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, content: Column) -> DataFrame:
-    """Spread the rows of hot keys over salts, and repeat their one lookup row for each salt."""
+def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, by: Sequence[str]) -> DataFrame:
+    """`attach` for known hot keys: spread their rows over salts, and repeat their lookup rows.
+
+    A salt comes from the columns `by`, so a row goes to the same task when a stage is run again.
+    """
+    if not hot:
+        return join_on_keys(rows, table, hot.keys)
     # More salts than tasks, because several salts may hash to the same partition.
     salts = 4 * hot.tasks
-    salt = F.when(hot.matches(rows), F.pmod(content, salts).cast("int")).otherwise(0)
+    salt = F.when(hot.matches(rows), F.pmod(F.xxhash64(*by), salts).cast("int")).otherwise(0)
     last = F.when(hot.matches(table), salts - 1).otherwise(0)
     return join_on_keys(
         rows.withColumn("_salt", salt),

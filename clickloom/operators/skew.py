@@ -6,10 +6,10 @@ hot changes the plan, never the result.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -53,24 +53,43 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
+def _hot_limit(spark: SparkSession, total: int) -> int:
+    smallest = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+    return max(smallest, total // (2 * shuffle_partitions(spark)), 1)
+
+
+def hot_keys_of_sizes(groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+    """The hot keys of rows that are already counted, in `groups` with one `size` per key."""
+    total, largest = groups.agg(F.sum(size), F.max(size)).collect()[0]
+    limit = _hot_limit(groups.sparkSession, total or 0)
+    if (largest or 0) <= limit:
+        return HotKeys(tuple(keys))
+    found = groups.where(F.col(size) > limit).select(key_hash(groups, keys)).collect()
+    return HotKeys(tuple(keys), tuple(sorted(row[0] for row in found)), math.ceil(largest / limit))
+
+
+def find_hot_keys(
+    rows: DataFrame,
+    *key_sets: Sequence[str],
+    copies: int = 1,
+    repeat: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> list[HotKeys]:
     """For each key set, find the keys with more than half of one shuffle task's fair share.
 
     One probe of the table serves all sets. A set has at most about twice as many hot keys as there
-    are shuffle partitions, whatever the table's size.
+    are shuffle partitions, whatever the table's size. If the keys are those of a table in which
+    `repeat` makes several `copies` of each row, only the probed rows are repeated.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    smallest = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    limit = max(smallest, total // (2 * shuffle_partitions(spark)), 1)
+    total = rows.count() * copies
+    limit = _hot_limit(rows.sparkSession, total)
     if total <= limit:
         return [HotKeys(tuple(keys)) for keys in key_sets]
 
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
-    hashes = F.array(*[key_hash(rows, keys) for keys in key_sets])
+    probe = repeat(rows.sample(fraction, SEED))
+    hashes = F.array(*[key_hash(probe, keys) for keys in key_sets])
     found = (
-        rows.sample(fraction, SEED)
-        .select(F.posexplode(hashes).alias("key_set", "hash"))
+        probe.select(F.posexplode(hashes).alias("key_set", "hash"))
         .groupBy("key_set", "hash")
         .agg((F.count("*") / (limit * fraction)).alias("tasks"))
         .where(F.col("tasks") > 1)
@@ -90,15 +109,17 @@ def common_keys(key_sets: Iterable[Sequence[str]]) -> list[str]:
 
 
 def partition_ordinary_keys(
-    rows: DataFrame, key_sets: Iterable[Sequence[str]]
+    rows: DataFrame, key_sets: Iterable[Sequence[str]], hot: HotKeys | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Shuffle the rows of ordinary keys once, in a way that serves all of `key_sets`.
 
-    Returns those rows, and the untouched rows of hot keys if there are any.
+    Returns those rows, and the untouched rows of hot keys if there are any. Give `hot` if the hot
+    values of the columns common to all sets are known already.
     """
     shared = common_keys(key_sets)
     if not shared:
         raise ValueError("the key sets must have a column in common")
-    (hot,) = find_hot_keys(rows, shared)
+    if hot is None:
+        (hot,) = find_hot_keys(rows, shared)
     ordinary, crowded = hot.separate(rows)
     return ordinary.repartition(*shared), crowded if hot else None

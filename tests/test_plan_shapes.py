@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators.logs import head
+from clickloom.operators.joins import MAX_BROADCAST_CELLS
+from clickloom.operators.logs import head, stack_key_sets
 from clickloom.operators.ordering import RANGE, by_range, in_ranges
 from clickloom.operators.skew import MIN_HOT_ROWS
 from clickloom.queries import counts, history, reports
 from clickloom.session import default_settings
 from clickloom.sources.tables import load_table
-from tests.support import plan_of, rows_of
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 PER_CLICK_FEATURES = [
     counts.click_counts,
@@ -34,6 +35,34 @@ def test_the_clicks_of_a_hot_key_are_not_shuffled_if_its_groups_are_few(spark, o
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_log_is_repeated_for_its_key_subsets_three_times_at_most(
+    spark, tiny_tables, monkeypatch
+):
+    # With this many tasks, the commonest handset model is too large for one of them.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "48")
+    spark.conf.set(MIN_HOT_ROWS, "1")
+    spark.conf.set(MAX_BROADCAST_CELLS, "0")
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(len(batch))
+            yield batch
+
+    def counted(rows, key_sets):
+        copies, keys = stack_key_sets(rows, key_sets)
+        return copies.mapInArrow(count, copies.schema), keys
+
+    monkeypatch.setattr("clickloom.operators.history.stack_key_sets", counted)
+    features = history.key_subset_features(spark, tiny_tables)
+    assert "Join" in plan_of(features)
+    rows = features.toArrow()
+    assert_matches_sql(rows, history.KEY_SUBSET_FEATURES_SQL, tiny_tables)
+    # The fraction beyond three is the sample in which the hot keys were found.
+    assert 2 < made.value / len(rows) < 3.5
+
+
 def test_each_range_of_a_sorted_table_keeps_a_task_of_its_own(spark, as_if_large):
     sizes = by_range(in_ranges(spark.range(8000), "id")).groupBy(RANGE).count()
     placed = rows_of(sizes.withColumn("task", F.spark_partition_id()))
