@@ -10,7 +10,7 @@ every machine. An app described by its addresses breaks both limits.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import as_lists, as_matrix
-from clickloom.operators.joins import Lookup, attach, can_broadcast, join_on_keys
+from clickloom.operators.joins import Lookup, attach, can_broadcast, join_on_keys, salted_join
+from clickloom.operators.skew import find_hot_keys
 from clickloom.session import shuffle_partitions
 from clickloom.sources.storage import materialize, scratch_folder, write_table
 
@@ -28,6 +29,12 @@ Numbers = TypeVar("Numbers", Column, np.ndarray)
 # A pass computes far more than it reads, so tasks sized by their bytes would be too few.
 _MIN_CELLS_PER_TASK = 40_000
 
+# Session setting: where columns are joined, a row with more cells than this is cut into pieces.
+MAX_ROW_CELLS = "spark.clickloom.maxTopicRowCells"
+_DEFAULT_MAX_ROW_CELLS = 200_000
+
+_ROW, _COLUMN = ["matrix", "row"], ["matrix", "column"]
+
 
 def exp_digamma(x: Numbers, exp: Callable[[Numbers], Numbers]) -> Numbers:
     """exp(digamma(x)) for x > 0: two steps of the recurrence, then the asymptotic series."""
@@ -78,7 +85,8 @@ def split_among_topics(
     `vocabularies` gives each matrix's number of tokens, whichever side they are on.
 
     If the columns are few enough to broadcast, a pass is one scan with no shuffle of the cells.
-    Otherwise every step is a join and an aggregation. Both give the same result.
+    Otherwise it is a join with the columns, a grouping by row and a sum by column. Either way the
+    rows are refined inside their tasks, and the result is the same.
     """
     copies = 1 if schedule.restart else schedule.passes
     if can_broadcast(cells.sparkSession, columns.size * schedule.topics * copies):
@@ -103,21 +111,33 @@ def _split_batch(
 ) -> _BatchSplit:
     """Refine a batch of packed rows against each matrix of column `weights` in turn."""
     lengths = batch["cells"].value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
     cells = batch["cells"].flatten()
     slots, occurrences = cells.field("slot").to_numpy(), cells.field("occurrences").to_numpy()
 
     row_counts = np.zeros((schedule.topics, len(batch)))
     for column_weights in weights:
         cell_weights = column_weights.take(slots, axis=1)
-        for _ in range(schedule.refinements):
-            parts = schedule.pull(row_counts + schedule.prior, np.exp).repeat(lengths, axis=1)
-            parts *= cell_weights
-            parts *= occurrences / parts.sum(axis=0)
-            row_counts = np.add.reduceat(parts, starts, axis=1)
+        parts, row_counts = _refine(row_counts, lengths, occurrences, cell_weights, schedule)
     return _BatchSplit(slots, parts, row_counts)
 
 
+def _refine(
+    row_counts: np.ndarray,
+    lengths: np.ndarray,
+    occurrences: np.ndarray,
+    cell_weights: np.ndarray,
+    schedule: Schedule,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Refine rows of `lengths` cells against fixed weights: each cell's parts, and their sums."""
+    starts = np.cumsum(lengths) - lengths
+    for _ in range(schedule.refinements):
+        parts = schedule.pull(row_counts + schedule.prior, np.exp).repeat(lengths, axis=1)
+        parts *= cell_weights
+        parts *= occurrences / parts.sum(axis=0)
+        row_counts = np.add.reduceat(parts, starts, axis=1)
+    return parts, row_counts
+
+
 def _counts_by_row(
     packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
 ) -> DataFrame:
@@ -184,38 +204,116 @@ def _by_broadcast(
 def _by_join(
     cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
 ) -> TopicCounts:
-    """Keep both sides as tables. Nothing is gathered, so either may be of any size."""
-    topics, prior = range(schedule.topics), schedule.prior
-    row_key, column_key = ["matrix", "row"], ["matrix", "column"]
+    """Keep both sides as tables. Only totals per matrix are gathered, so either may be any size."""
     summed = sum_per_topic("counts", schedule.topics)
-    smoothing = F.lit([size * prior for size in vocabularies])[F.col("matrix")]
-
-    pulls = [schedule.pull(F.col("counts")[topic] + prior, F.exp) for topic in topics]
-    norms = [schedule.pull(F.col("totals")[topic] + smoothing, F.exp) for topic in topics]
-    weights = F.array(*[pull / norm for pull, norm in zip(pulls, norms)])
-    affinity = F.array(*[pulls[topic] * F.col("weights")[topic] for topic in topics])
-    scale = F.col("occurrences") / sum(F.col("affinity")[topic] for topic in topics)
-    parts = F.array(*[F.col("affinity")[topic] * scale for topic in topics])
-
-    cells, columns = materialize(cells), materialize(columns)
-    base = columns.select(*column_key, F.col("base").alias("counts"))
-    current = columns.select(*column_key, F.col("start").alias("counts"))
+    cells, twins = _distinct_rows(cells)
+    (hot,) = find_hot_keys(cells, _COLUMN)
+    any_cut = not cells.dropna(subset="piece").isEmpty()
+    pack = F.sort_array(F.collect_list(F.struct("column", "occurrences", "counts"))).alias("cells")
+
+    columns = materialize(columns)
+    base = columns.select(*_COLUMN, F.col("base").alias("counts"))
+    current = columns.select(*_COLUMN, F.col("start").alias("counts"))
     folder = scratch_folder(cells.sparkSession, "topics")
     by_row = None
     for index in range(schedule.passes):
-        totals = F.broadcast(current.groupBy("matrix").agg(summed.alias("totals")))
-        table = current.join(totals, "matrix").select(*column_key, weights.alias("weights"))
-        weighted = materialize(attach(cells, Lookup(table, column_key)).dropna(subset="weights"))
-        by_row = None if schedule.restart else by_row
-        for _ in range(schedule.refinements):
-            if by_row is None:
-                split = weighted.withColumn("counts", F.lit([0.0] * schedule.topics))
-            else:
-                split = attach(weighted, Lookup(by_row, row_key))
-            split = split.withColumn("affinity", affinity).withColumn("counts", parts)
-            by_row = materialize(split.groupBy(*row_key).agg(summed))
+        totals = np.tile(np.array(vocabularies) * schedule.prior, (schedule.topics, 1))
+        for matrix, counts in current.groupBy("matrix").agg(summed).collect():
+            totals[:, matrix] += counts
+        weighted = salted_join(cells, current.groupBy(*_COLUMN).agg(summed), hot, _ROW)
+        packed = weighted.dropna(subset="counts").groupBy(*_ROW, "piece", "copies").agg(pack)
+        sums = _pass(packed, None if schedule.restart else by_row, totals, schedule, any_cut)
+        if schedule.restart and index < schedule.passes - 1:
+            sums = sums.where("NOT is_row")
         # A checkpoint would keep Spark's size estimates, which multiply from pass to pass.
-        by_column = split.groupBy(*column_key).agg(summed)
-        by_column = write_table(by_column, f"{folder}/{index}")
-        current = base.unionByName(by_column).groupBy(*column_key).agg(summed)
-    return TopicCounts(by_row, by_column)
+        sums = write_table(sums, f"{folder}/{index}")
+        by_row, by_column = _row_sums(sums), sums.where("NOT is_row").drop("is_row")
+        by_column = by_column.withColumnRenamed("value", "column")
+        current = base.unionByName(by_column)
+    of_twins = attach(twins, Lookup(by_row.withColumnRenamed("row", "twin"), ["matrix", "twin"]))
+    return TopicCounts(by_row.unionByName(of_twins.drop("twin").dropna(subset="counts")), by_column)
+
+
+def _distinct_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells to solve for, and the rows that just take the result of a `twin`.
+
+    Equal rows of a single cell are solved once, with their number in `copies`. The cells of a row
+    that is too long for one task get the number of a `piece`.
+    """
+    limit = int(cells.sparkSession.conf.get(MAX_ROW_CELLS, str(_DEFAULT_MAX_ROW_CELLS)))
+    lengths = cells.groupBy(*_ROW).agg(F.count("*").alias("length"))
+    cells = materialize(attach(cells, Lookup(lengths, _ROW)))
+    length, content = F.col("length"), [*_COLUMN, "occurrences"]
+    singles = cells.where(length == 1)
+    firsts = singles.groupBy(*content).agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    twins = attach(singles, Lookup(firsts.withColumnRenamed("row", "twin"), content))
+    twins = twins.where(~F.col("row").eqNullSafe(F.col("twin"))).select(*_ROW, "twin")
+
+    piece = F.when(length > limit, F.pmod(F.xxhash64("column"), F.ceil(length / limit)))
+    others = cells.where(length > 1).withColumns({"piece": piece, "copies": F.lit(1)})
+    return materialize(others.drop("length").unionByName(firsts, allowMissingColumns=True)), twins
+
+
+def _pass(
+    packed: DataFrame,
+    start: DataFrame | None,
+    totals: np.ndarray,
+    schedule: Schedule,
+    any_cut: bool,
+) -> DataFrame:
+    """The new `counts` by `matrix` and `value`, which `is_row` or else is a column.
+
+    Pieces of a row must agree on its counts after every refinement. They stay where they are, and
+    exchange one sum per piece.
+    """
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        groups = parts.groupBy("matrix", "is_row", "value")
+        return groups.agg(sum_per_topic("counts", schedule.topics))
+
+    if not any_cut:
+        return added_up(_parts(packed, start, totals, schedule))
+    whole = _parts(packed.where(F.isnull("piece")), start, totals, schedule)
+    pieces, step = materialize(packed.dropna(subset="piece")), replace(schedule, refinements=1)
+    folder = scratch_folder(packed.sparkSession, "topic-rows")
+    for index in range(schedule.refinements - 1):
+        agreed = _row_sums(added_up(_parts(pieces, start, totals, step)))
+        start = write_table(agreed, f"{folder}/{index}")
+    return added_up(whole.union(_parts(pieces, start, totals, step)))
+
+
+def _row_sums(sums: DataFrame) -> DataFrame:
+    return sums.where("is_row").select("matrix", F.col("value").alias("row"), "counts")
+
+
+def _parts(
+    packed: DataFrame, start: DataFrame | None, totals: np.ndarray, schedule: Schedule
+) -> DataFrame:
+    """Refine packed rows from their `start`: the counts of each row and of each of its cells."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, cells = batch["cells"].value_lengths().to_numpy(), batch["cells"].flatten()
+            matrices = batch["matrix"].to_numpy()
+            smoothed = as_matrix(cells.field("counts"), schedule.topics) + schedule.prior
+            norms = schedule.pull(totals[:, matrices], np.exp).repeat(lengths, axis=1)
+            parts, row_counts = _refine(
+                as_matrix(batch["counts"], schedule.topics),
+                lengths,
+                cells.field("occurrences").to_numpy(),
+                schedule.pull(smoothed, np.exp) / norms,
+                schedule,
+            )
+            parts *= batch["copies"].to_numpy().repeat(lengths)
+            for is_row, matrix, value, counts in (
+                (True, matrices, batch["row"], row_counts),
+                (False, matrices.repeat(lengths), cells.field("column"), parts),
+            ):
+                place = {"matrix": matrix, "is_row": np.full(len(matrix), is_row), "value": value}
+                yield pa.record_batch({**place, "counts": as_lists(counts)})
+
+    if start is None:
+        packed = packed.withColumn("counts", F.array_repeat(F.lit(0.0), schedule.topics))
+    else:
+        packed = join_on_keys(packed, start, _ROW)
+    return packed.mapInArrow(scan, "matrix int, is_row boolean, value bigint, counts array<double>")
