@@ -1,6 +1,6 @@
 """Matching the click feed with the stream of download reports. Either side may arrive first."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,34 +8,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.times import HOUR, epoch_micros, whole_seconds
 from clickloom.operators.feed import distinct_clicks, verdict, without_copies
-from clickloom.operators.joins import Lookup
+from clickloom.operators.joins import Lookup, attach, measured
 from clickloom.schema import LABEL
-from clickloom.sources.batch_tables import AppendTable, KeyedTable
+from clickloom.sources.batch_tables import AppendTable, KeyedTable, SummedTable, by_id_range
 from clickloom.streaming.base import StreamJob
 
+_CLICK = ("click_id", "app", "channel", "click_time")
+_DOWNLOAD = ("report_id", "click_id", "attributed_time")
+
 
 class AttributionJoin(StreamJob):
-    """Records each credited download that followed its click closely enough."""
+    """Records each credited download that followed its click closely enough.
+
+    A join of the two streams would keep all reports on one click under one state key, in one task.
+    Here the stream only removes copies, by each row's own id. Each batch then looks its downloads
+    up among the stored clicks, and its clicks among the downloads that came too early.
+    """
 
     @cached_property
     def table(self) -> AppendTable:
         """The matches."""
         return AppendTable(self.spark, f"{self.folder}/matches")
 
+    @cached_property
+    def clicks(self) -> KeyedTable:
+        """The clicks that have a time, with their placement."""
+        return self._by_click("clicks", ["click_id"])
+
+    @cached_property
+    def early(self) -> KeyedTable:
+        """The downloads that came before their click, which may never come."""
+        return self._by_click("early", ["click_id", "report_id"])
+
+    def _by_click(self, name: str, keys: list[str]) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, by_id_range("click_id"))
+
     def start(self, feed: DataFrame, reports: DataFrame, within_hours: int = 6) -> StreamingQuery:
         """Consume both streams. Rows that can never match are dropped before they enter state."""
-        clicks = feed.dropna(subset="click_time").select("click_id", "app", "channel", "click_time")
+        clicks = feed.dropna(subset="click_time").select(*_CLICK)
         downloads = reports.where((F.col(LABEL) == 1) & F.col("attributed_time").isNotNull())
-        downloads = downloads.select("report_id", "click_id", "attributed_time")
+        downloads = without_copies(downloads.select(*_DOWNLOAD), "report_id")
+        arrivals = distinct_clicks(clicks).unionByName(downloads, allowMissingColumns=True)
+        return self._start(arrivals, partial(self._match, within_hours=within_hours))
+
+    def _match(self, batch: int, arrivals: DataFrame, within_hours: int) -> None:
+        if self.table.has(batch):
+            return
+        clicks = arrivals.where(F.isnull("report_id")).select(*_CLICK)
+        downloads = arrivals.dropna(subset="report_id").select(*_DOWNLOAD)
+        self.clicks.upsert(batch, clicks)
+
+        reported = measured(downloads.select("click_id").distinct(), ["click_id"])
+        pairs = attach(downloads, measured(self.clicks.read(matching=reported), ["click_id"]))
+        self.early.upsert(batch, pairs.where(F.isnull("click_time")).select(*_DOWNLOAD))
+        if self.early.exists(before=batch):
+            # A click is new only once, so a download that it meets here needs no further mark.
+            waiting = self.early.read(before=batch, near=clicks)
+            pairs = pairs.unionByName(attach(waiting, Lookup(clicks, ["click_id"], clicks.count())))
+
         delay = epoch_micros(F.col("attributed_time")) - epoch_micros(F.col("click_time"))
-        matches = (
-            without_copies(downloads, "report_id")
-            .join(distinct_clicks(clicks), "click_id")
-            .where(delay.between(0, within_hours * HOUR))
-            .withColumn("delay_secs", whole_seconds(delay))
-            .select("report_id", "click_id", "app", "channel", "delay_secs")
+        matches = pairs.where(delay.between(0, within_hours * HOUR)).select(
+            "report_id", "click_id", "app", "channel", whole_seconds(delay).alias("delay_secs")
         )
-        return self._start(matches, self.table.append)
+        self.table.append(batch, matches)
 
     def read(self) -> DataFrame:
         """One row per matched report, with the click's placement and the delay."""
@@ -52,12 +87,13 @@ class ChannelConversion(StreamJob):
     @cached_property
     def outcomes(self) -> KeyedTable:
         """Each click's `channel` and the label of its deciding report, if any."""
-        return KeyedTable(self.spark, f"{self.folder}/outcomes", ["click_id"])
+        ranges = by_id_range("click_id")
+        return KeyedTable(self.spark, f"{self.folder}/outcomes", ["click_id"], ranges)
 
     @cached_property
-    def channels(self) -> KeyedTable:
+    def channels(self) -> SummedTable:
         """The totals by `channel`."""
-        return KeyedTable(self.spark, f"{self.folder}/channels", ["channel"])
+        return SummedTable(self.spark, f"{self.folder}/channels", ["channel"])
 
     def start(self, feed: DataFrame, reports: DataFrame) -> StreamingQuery:
         """Consume both streams."""
@@ -84,7 +120,7 @@ class ChannelConversion(StreamJob):
             F.sum(F.when(F.col(LABEL) == 1, sign).otherwise(0)).alias("downloads"),
             F.sum(F.when(F.col(LABEL) == 0, sign).otherwise(0)).alias("withdrawn"),
         )
-        self.channels.add(batch, increments)
+        self.channels.upsert(batch, increments)
         self.outcomes.upsert(batch, outcomes)
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ from clickloom.operators.counts import COUNT_KEYS
 from clickloom.operators.feed import distinct_clicks, is_late
 from clickloom.operators.joins import Lookup, attach, measured
 from clickloom.session import concurrently
-from clickloom.sources.batch_tables import INITIAL_BATCH, KeyedTable
+from clickloom.sources.batch_tables import INITIAL_BATCH, KeyedTable, SummedTable, by_day
 from clickloom.sources.storage import materialize
 from clickloom.streaming.base import StreamJob
 
@@ -29,7 +29,8 @@ class HourlyCounts(StreamJob):
     @cached_property
     def table(self) -> KeyedTable:
         """The counts by `ip` and `hour_start`."""
-        return KeyedTable(self.spark, f"{self.folder}/hours", ["ip", "hour_start"])
+        days = by_day(epoch_micros(F.col("hour_start")))
+        return KeyedTable(self.spark, f"{self.folder}/hours", ["ip", "hour_start"], days)
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Consume the click feed."""
@@ -53,10 +54,10 @@ class AppCounts(StreamJob):
     """Keeps `ip_app_count` and `ip_app_os_count` current, starting from historical clicks."""
 
     @cached_property
-    def tables(self) -> dict[str, KeyedTable]:
+    def tables(self) -> dict[str, SummedTable]:
         """Each count feature by its keys, with the `feed_clicks` that the group got since."""
         return {
-            name: KeyedTable(self.spark, f"{self.folder}/{name}", COUNT_KEYS[name])
+            name: SummedTable(self.spark, f"{self.folder}/{name}", COUNT_KEYS[name])
             for name in ("ip_app_count", "ip_app_os_count")
         }
 
@@ -70,7 +71,7 @@ class AppCounts(StreamJob):
 
         def add(name: str) -> None:
             groups = clicks.groupBy(*COUNT_KEYS[name])
-            self.tables[name].add(batch, groups.agg(from_feed, F.count("channel").alias(name)))
+            self.tables[name].upsert(batch, groups.agg(from_feed, F.count("channel").alias(name)))
 
         concurrently(self.spark, add, self.tables)
 
@@ -96,12 +97,14 @@ class BurstAlerts(StreamJob):
     @cached_property
     def slots(self) -> KeyedTable:
         """The `clicks` by `ip`, `slot` and `app`."""
-        return KeyedTable(self.spark, f"{self.folder}/slots", ["ip", "slot", "app"])
+        days = by_day(F.col("slot"))
+        return KeyedTable(self.spark, f"{self.folder}/slots", ["ip", "slot", "app"], days)
 
     @cached_property
     def alerts(self) -> KeyedTable:
         """The alerts by `ip` and `window_start`."""
-        return KeyedTable(self.spark, f"{self.folder}/alerts", ["ip", "window_start"])
+        days = by_day(epoch_micros(F.col("window_start")))
+        return KeyedTable(self.spark, f"{self.folder}/alerts", ["ip", "window_start"], days)
 
     def start(self, feed: DataFrame, min_clicks: int = 10) -> StreamingQuery:
         """Consume the click feed, alerting from `min_clicks` clicks in a window."""
@@ -120,7 +123,8 @@ class BurstAlerts(StreamJob):
         reach = self.WINDOW - self.SLIDE
         span = [(F.min("slot") - reach).alias("first"), (F.max("slot") + reach).alias("last")]
         spans = measured(changed.groupBy("ip").agg(*span), ["ip"])
-        nearby = attach(self.slots.read(matching=spans), spans)
+        edges = F.explode(F.array(F.col("slot") - reach, F.col("slot") + reach)).alias("slot")
+        nearby = attach(self.slots.read(matching=spans, near=changed.select(edges)), spans)
         nearby = nearby.where(F.col("slot").between(F.col("first"), F.col("last")))
 
         marks = changed.select("ip", "slot", F.lit(True).alias("touched"))

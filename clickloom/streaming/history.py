@@ -10,7 +10,7 @@ from clickloom.operators.feed import distinct_clicks
 from clickloom.operators.history import LOOKAHEAD_HOURS, with_history
 from clickloom.operators.joins import attach, measured
 from clickloom.schema import HANDSET
-from clickloom.sources.batch_tables import KeyedTable
+from clickloom.sources.batch_tables import KeyedTable, by_bucket
 from clickloom.sources.storage import materialize
 from clickloom.streaming.base import StreamJob
 
@@ -29,7 +29,8 @@ class ClickHistory(StreamJob):
     @cached_property
     def table(self) -> KeyedTable:
         """The clicks by `click_id`, with their handset, time and features."""
-        return KeyedTable(self.spark, f"{self.folder}/clicks", ["click_id", *HANDSET])
+        keys = ["click_id", *HANDSET]
+        return KeyedTable(self.spark, f"{self.folder}/clicks", keys, by_bucket(HANDSET))
 
     def start(self, feed: DataFrame) -> StreamingQuery:
         """Consume the click feed."""

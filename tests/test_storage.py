@@ -15,7 +15,7 @@ from clickloom.queries.logs import timed_log
 from clickloom.schema import TABLE_SCHEMAS
 from clickloom.session import small_table
 from clickloom.sources import storage
-from clickloom.sources.batch_tables import KeyedTable
+from clickloom.sources.batch_tables import KeyedTable, SummedTable, by_id_range
 from clickloom.sources.csv_files import write_csv
 from clickloom.sources.feature_store import FeatureStore
 from clickloom.sources.tables import load_table
@@ -53,7 +53,7 @@ def test_a_batch_shows_only_once_all_count_sets_have_it(spark, odd_tables, tmp_p
     clicks, counts = timed_log(spark, odd_tables), RunningCounts(spark, str(tmp_path))
     counts.add(0, clicks)
     before = rows_of(counts.lookup("ip_app_count").table)
-    counts.tables["ip_app_count"].add(1, count_set(clicks, "ip_app_count").table)
+    counts.tables["ip_app_count"].upsert(1, count_set(clicks, "ip_app_count").table)
     assert rows_of(counts.lookup("ip_app_count").table) == before
 
     counts.add(1, clicks)
@@ -88,21 +88,51 @@ def test_a_resumed_build_redoes_only_what_is_incomplete(spark, odd_tables, tmp_p
         assert rows_of(store.load(name).table) == rows_of(count_set(clicks, name).table)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_keyed_table_applies_each_batch_once(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every)
+def folders_read(table) -> set[str]:
+    return {"/".join(path.split("/")[-3:-1]) for path in table.inputFiles()}
+
+
+@pytest.mark.parametrize(("merge_every", "versions"), [(2, [4]), (8, [0, 1, 3, 4])])
+def test_keyed_table_applies_each_batch_once(spark, tmp_path, merge_every, versions):
+    table = SummedTable(spark, str(tmp_path), ["key"], merge_every=merge_every)
     batches = [[(None, 1), (1, 1)], [(None, 10), (2, 10)], [], [(1, 100)], [(3, 5), (None, 5)]]
     for batch in (0, 1, 1, 2, 3, 0, 4):
-        table.add(batch, small_table(spark, batches[batch], "key int, total bigint"))
+        table.upsert(batch, small_table(spark, batches[batch], "key int, total bigint"))
     assert rows_of(table.read()) == [(None, 16), (1, 101), (2, 10), (3, 5)]
     assert rows_of(table.read(before=3)) == [(None, 11), (1, 1), (2, 10)]
-    assert table.snapshots.batches() == ([1, 3] if snapshot_every == 2 else [])
+    assert folders_read(table.read()) == {f"batch={batch}/part=0" for batch in versions}
+
+
+def test_small_batches_neither_read_nor_rewrite_other_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], by_id_range("id", 100), merge_every=3)
+    table.upsert(0, spark.range(400).withColumn("version", F.lit(0)))
+    others = {file: file.read_bytes() for file in tmp_path.glob("batch=0/part=[013]/part-*")}
+    for file in others:
+        # Made-up damage, so that any read of these files fails.
+        file.write_bytes(b"unreadable")
+    for batch in range(1, 7):
+        table.upsert(batch, spark.range(250, 257 - batch).withColumn("version", F.lit(batch)))
+    found = table.read(matching=Lookup(spark.range(249, 253), ["id"], 4))
+    assert rows_of(found) == [(249, 0), (250, 6), (251, 5), (252, 4)]
+    assert folders_read(found) == {f"batch={batch}/part=2" for batch in (2, 5, 6)}
+    assert {folder.name for folder in tmp_path.glob("batch=[1-6]/part=*")} == {"part=2"}
+    assert spark.read.parquet(table.changes.path(5)).count() == 4
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 3 and table.read().count() == 400
+
+
+def test_a_keyed_table_may_have_no_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], by_id_range("id"))
+    table.upsert(0, spark.range(0))
+    assert (table.read().columns, table.read().count()) == (["id"], 0)
 
 
 def test_a_batch_that_was_cut_off_is_invisible_and_can_be_redone(spark, tmp_path):
     table, schema = KeyedTable(spark, str(tmp_path), ["key"]), "key int, value string"
     table.upsert(0, small_table(spark, [(1, "old")], schema))
-    small_table(spark, [(1, "torn")], schema).write.parquet(table.changes.path(5))
+    small_table(spark, [(1, "torn")], schema).write.parquet(f"{table.changes.path(5)}/part=0")
     assert rows_of(table.read()) == [(1, "old")]
 
     table.upsert(5, small_table(spark, [(1, "new")], schema))

@@ -4,6 +4,7 @@ The rows are in random order with copies. The job takes two batches, loses the r
 finished the second, and is restarted with a third, so it sees one batch twice.
 """
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,8 +18,8 @@ from clickloom.operators.counts import with_counts
 from clickloom.operators.history import with_history
 from clickloom.queries.incremental import DECIDING_REPORTS_SQL
 from clickloom.queries.logs import timed_log
-from clickloom.schema import HANDSET
-from clickloom.session import default_settings
+from clickloom.schema import HANDSET, TABLE_SCHEMAS
+from clickloom.session import default_settings, small_table
 from clickloom.sources import csv_lines
 from clickloom.sources.tables import load_table
 from clickloom.streaming.attribution import AttributionJoin, ChannelConversion
@@ -132,6 +133,26 @@ def test_reports_meet_their_clicks_whichever_comes_first(replay, odd_tables):
     assert_matches_sql(replay(AttributionJoin, tables=BOTH), sql, odd_tables)
 
 
+@pytest.mark.parametrize("first", BOTH)
+def test_many_reports_on_one_click_are_matched_by_many_tasks(spark, tmp_path, as_if_large, first):
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    noon = datetime(2025, 1, 1, 12)
+    rows = {
+        "click_feed": [(7, 1, 2, 3, 4, 5, noon, noon)],
+        "install_reports": [(number, 7, 1, noon, noon) for number in range(4000)],
+    }
+    job = AttributionJoin(spark, f"{tmp_path}/job")
+    for name in BOTH:
+        (tmp_path / name).mkdir()
+    for name in sorted(BOTH, key=lambda name: name != first):
+        table = small_table(spark, rows[name], TABLE_SCHEMAS[name])
+        table.write.mode("append").parquet(f"{tmp_path}/{name}")
+        job.start(*[table_stream(spark, f"{tmp_path}/{t}", t) for t in BOTH]).awaitTermination()
+    sizes = [size for _, size in job.read().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2000
+
+
 def test_withdrawals_lower_a_channel_s_rate(replay, odd_tables):
     sql = f"""
         SELECT channel, count(*) AS click_count, count(*) FILTER (is_attributed = 1) AS downloads,
