@@ -1,5 +1,6 @@
 """Landing arriving CSV files and the click feed in tables, exactly once."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from clickloom.operators.logs import with_time_features
 from clickloom.schema import LABEL
 from clickloom.sources import csv_lines
 from clickloom.sources.batch_tables import AppendTable
+from clickloom.sources.storage import materialize
 from clickloom.streaming.base import StreamJob, file_stream
 
 
@@ -33,13 +35,26 @@ class FileStaging(StreamJob):
         schema = "file_name string, split string, accepted long, rejected long, downloads long"
         return AppendTable(self.spark, f"{self.folder}/ledger", schema=schema)
 
-    def start(self, inbox: str, files_per_batch: int | None = None) -> StreamingQuery:
-        """Watch `inbox`."""
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        reassemble: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Watch `inbox`.
+
+        Where a transfer cuts files into pieces, `reassemble` gives the pieces' numbered lines the
+        `file_name` and `line_no` that they had. The pieces of a file must arrive in one batch.
+        """
+
+        def stage(batch: int, scanned: DataFrame) -> None:
+            lines = csv_lines.number_lines(scanned)
+            self._stage(batch, materialize(reassemble(lines)) if reassemble else lines)
+
         reader = file_stream(self.spark, files_per_batch)
-        return self._start(csv_lines.scan_lines(self.spark, reader, inbox), self._stage)
+        return self._start(csv_lines.scan_lines(self.spark, reader, inbox), stage)
 
-    def _stage(self, batch: int, scanned: DataFrame) -> None:
-        lines = csv_lines.number_lines(scanned)
+    def _stage(self, batch: int, lines: DataFrame) -> None:
         parsed = csv_lines.parse_lines(lines)
         self.staged.append(batch, csv_lines.accepted_lines(parsed))
         self.quarantine.append(batch, csv_lines.rejected_lines(parsed))
