@@ -1,11 +1,14 @@
 """Count features: how active a click's address was in its hour, on its app, and on its system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import epoch_micros
 from clickloom.operators.joins import Lookup, with_group_totals
 from clickloom.operators.timeline import TIES_INCLUDED, Timeline, Total, scan_timelines
+from clickloom.sources.storage import materialize
 
 # Each count feature and its grouping. All count clicks that have a channel, so in spite of its
 # customary name `n_channels` is not a distinct count.
@@ -28,6 +31,17 @@ def count_set(clicks: DataFrame, name: str) -> Lookup:
     return Lookup(clicks.groupBy(*keys).agg(F.count("channel").alias(name)), keys)
 
 
+def count_sets(clicks: DataFrame, names: Sequence[str]) -> dict[str, Lookup]:
+    """Several count features. If both are wanted, counts by app are sums of those by system."""
+    sets = {name: count_set(clicks, name) for name in names}
+    coarse, fine = "ip_app_count", "ip_app_os_count"
+    if coarse in sets and fine in sets:
+        groups = materialize(sets[fine].table)
+        sums = groups.groupBy(*COUNT_KEYS[coarse]).agg(F.sum(fine).alias(coarse))
+        sets |= {coarse: Lookup(sums, COUNT_KEYS[coarse]), fine: Lookup(groups, COUNT_KEYS[fine])}
+    return sets
+
+
 def with_counts(clicks: DataFrame) -> DataFrame:
     """Add the three counts, taken over all of `clicks`, later ones included."""
     return with_group_totals(clicks, F.count("channel"), COUNT_KEYS)

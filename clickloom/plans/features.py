@@ -15,7 +15,7 @@ from clickloom.functions.vectors import vector_to_columns
 from clickloom.models.matrix import Predictors
 from clickloom.models.topics import TopicSettings, fit_topics
 from clickloom.operators import corpus
-from clickloom.operators.counts import COUNT_KEYS, count_set
+from clickloom.operators.counts import COUNT_KEYS, count_sets
 from clickloom.operators.joins import Lookup
 from clickloom.schema import CODE_COLUMNS, TIME_FEATURES
 from clickloom.session import concurrently
@@ -52,6 +52,21 @@ class FeatureSettings:
             "topics": shares,
         }
 
+    @property
+    def aspects(self) -> dict[str, Sequence[str]]:
+        """The mart's predictors by what they describe. Topic shares go with their key column."""
+        described = {
+            "address": ["ip", *COUNT_KEYS],
+            "app": ["app"],
+            "channel": ["channel"],
+            "handset": ["device", "os"],
+            "time": list(TIME_FEATURES),
+        }
+        for name, (key, _) in self.topic_sets.items():
+            aspect = next(names for names in described.values() if key in names)
+            aspect += [f"{name}_{topic}" for topic in range(self.lda.topics)]
+        return described
+
     @property
     def predictors(self) -> Predictors:
         """All predictors of the mart, in order."""
@@ -61,8 +76,8 @@ class FeatureSettings:
 def build_count_sets(clicks: DataFrame, store: FeatureStore, *, resume: bool = False) -> list[str]:
     """Save the three count sets and name those written. `resume` keeps any that are complete."""
     missing = [name for name in COUNT_KEYS if not (resume and store.has(name))]
-    for name in missing:
-        store.save(name, count_set(clicks, name))
+    for name, counts in count_sets(clicks, missing).items():
+        store.save(name, counts)
     return missing
 
 
