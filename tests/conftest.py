@@ -46,14 +46,20 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

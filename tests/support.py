@@ -58,3 +58,10 @@ def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     margins = scores[labels == 1][:, None] - scores[labels == 0][None, :]
     return (np.sum(margins > 0) + np.sum(margins == 0) / 2) / margins.size
+
+
+def gap_by_app(scored: pd.DataFrame, train: pd.DataFrame, score: str = "score") -> float:
+    """How much higher clicks score if their app converts above the average in `train`."""
+    rates = train.groupby("app").is_attributed.mean()
+    converting = scored.app.isin(rates.index[rates > train.is_attributed.mean()])
+    return scored[score][converting].mean() - scored[score][~converting].mean()
