@@ -42,8 +42,8 @@ from clickloom.llm.spans import merge_spans, or_no_spans
 from clickloom.llm.suffix_arrays import equal_windows
 from clickloom.llm.words import hash_strings
 
-_PLACE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("size", "i4")])
-_NO_DOCUMENT = np.iinfo(np.int64).max
+# In a packet, a place that is not `fresh` has the same bytes as the place before it.
+_PLACE = np.dtype([("doc_id", "i8"), ("start", "i4"), ("size", "i4"), ("fresh", "?")])
 
 _SHARD_BYTES = 1 << 20
 _CACHED_BYTES = 1 << 15
@@ -203,7 +203,8 @@ def _send_segments(
         rows, starts, windows, anchors = _segments(batch["text"], width)
         known = pc.index_in(anchors.view(np.int64), batch["keys"].flatten())
         holders = batch["holders"].flatten().take(known).fill_null(1).to_numpy()
-        places = np.rec.fromarrays([ids[rows], starts, windows + width - 1], _PLACE)
+        places = np.zeros(len(rows), _PLACE)
+        places["doc_id"], places["start"], places["size"] = ids[rows], starts, windows + width - 1
         shared = holders > batch["copies"].to_numpy()[rows]
         crowded = holders > max_holders
 
@@ -251,9 +252,13 @@ def _contents(batch: pa.RecordBatch, places: np.ndarray) -> pa.BinaryArray:
 def _first_holders(places: np.ndarray, contents: pa.BinaryArray) -> np.ndarray:
     """For each place, the smallest id among the places with the same content."""
     codes = contents.dictionary_encode().indices.to_numpy()
-    first = np.full(len(codes), _NO_DOCUMENT)
-    np.minimum.at(first, codes, places["doc_id"])
-    return first[codes]
+    return _smallest_ids(codes, places["doc_id"])[codes]
+
+
+def _smallest_ids(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, groups, np.ascontiguousarray(ids))
+    return smallest
 
 
 def _joined(places: np.ndarray) -> np.ndarray:
@@ -271,15 +276,19 @@ def _packets(
 ) -> pa.RecordBatch:
     """One row per shard. Places without contents are known repeats, which the shard passes on."""
     shards = np.broadcast_to(shards, len(places)).astype(np.int32)
-    order = np.argsort(shards, kind="stable")
-    runs = run_offsets(shards[order])
+    distinct = None if contents is None else contents.dictionary_encode()
+    codes = np.zeros(len(places)) if distinct is None else distinct.indices.to_numpy()
+    order = np.lexsort((codes, shards))
+    places, shards, codes = places[order], shards[order], codes[order]
+    runs = run_offsets(shards)
     packed = pa.nulls(len(runs) - 1, pa.binary())
-    if contents is not None:
-        content, offsets = unpack(contents.take(order))
-        packed = pack(content, offsets[runs])
-    return pa.record_batch(
-        {"shard": shards[order[runs[:-1]]], "places": pack(places[order], runs), "content": packed}
-    )
+    if distinct is not None:
+        fresh = run_offsets(shards, codes)[:-1]
+        places["fresh"][fresh] = True
+        content, offsets = unpack(distinct.dictionary.take(codes[fresh]))
+        packed = pack(content, offsets[np.searchsorted(fresh, runs)])
+    columns = {"shard": shards[runs[:-1]], "places": pack(places, runs), "content": packed}
+    return pa.record_batch(columns)
 
 
 def _search_shard(packets: pa.Table, width: int) -> pa.Table:
@@ -287,7 +296,7 @@ def _search_shard(packets: pa.Table, width: int) -> pa.Table:
     packets = packets.drop_null()
     if len(packets):
         places, _ = unpack(packets["places"], _PLACE)
-        contents = pack(unpack(packets["content"])[0], offsets_of(places["size"]))
+        contents = pack(unpack(packets["content"])[0], offsets_of(places["size"][places["fresh"]]))
         repeats = np.concatenate([repeats, _repeated_runs(places, contents, width)])
     ends = repeats["start"] + repeats["size"]
     return pa.table({"doc_id": repeats["doc_id"], "start": repeats["start"], "end": ends})
@@ -296,25 +305,27 @@ def _search_shard(packets: pa.Table, width: int) -> pa.Table:
 def _repeated_runs(places: np.ndarray, contents: pa.BinaryArray, width: int) -> np.ndarray:
     """The runs of windows in `places` that a smaller id has too, by the shard's suffix array."""
     distinct = contents.dictionary_encode()
-    codes = distinct.indices.to_numpy()
+    codes = distinct.indices.to_numpy()[np.cumsum(places["fresh"]) - 1]
     text, offsets = unpack(distinct.dictionary)
     order, groups = equal_windows(text, width)
     group_of = np.empty(len(text), np.int32)
     group_of[order] = owners_of(np.diff(groups))
 
+    owners = _smallest_ids(codes, places["doc_id"])
     # Windows that reach from one segment into the next belong to no document and are never listed.
-    counts = places["size"] - width + 1
-    parents = owners_of(counts)
-    windows = group_of[ranges(offsets[codes], counts)]
-    holders = places["doc_id"][parents]
-    first = np.full(len(groups), _NO_DOCUMENT)
-    np.minimum.at(first, windows, holders)
-    repeated = first[windows] < holders
-
-    runs = run_offsets(parents, repeated)
+    counts = np.diff(offsets) - width + 1
+    segments, starts = owners_of(counts), ranges(offsets[:-1], counts)
+    windows, holders = group_of[starts], owners[segments]
+    repeated = _smallest_ids(windows, holders)[windows] < holders
+    runs = run_offsets(segments, repeated)
     wanted = repeated[runs[:-1]]
-    starts, sizes = runs[:-1][wanted], np.diff(runs)[wanted]
-    found = places[parents[starts]]
-    found["start"] += starts - offsets_of(counts)[parents[starts]]
-    found["size"] = sizes + width - 1
-    return found
+    firsts, sizes = runs[:-1][wanted], np.diff(runs)[wanted] + width - 1
+
+    # A segment's first owner loses its repeated runs, and all later ones lose the whole of it.
+    owned = places["doc_id"] == owners[codes]
+    per_segment = np.bincount(segments[firsts], minlength=len(owners))
+    chosen = ranges(offsets_of(per_segment)[codes[owned]], per_segment[codes[owned]])
+    found = places[owned].repeat(per_segment[codes[owned]])
+    found["start"] += (starts[firsts] - offsets[segments[firsts]])[chosen]
+    found["size"] = sizes[chosen]
+    return np.concatenate([found, places[~owned]])
