@@ -16,6 +16,8 @@ _INVISIBLE = frozenset(
     video""".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+TEXT_PARTS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_PROSE = TEXT_PARTS | {"td", "th"}
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Words in a class, id or role by which sites commonly name what surrounds an article.
@@ -54,9 +56,14 @@ class Block:
     element: Element
     link_chars: int
 
+    @property
+    def is_plain_prose(self) -> bool:
+        """Whether it is marked up as running text, and not as a box with a style of its own."""
+        return self.element.tag == "h1" or (self.element.tag in _PROSE and not self.element.styled)
+
 
 class Page(HTMLParser):
-    """Reads a page, however damaged, into its `blocks` and block-level `elements`.
+    """Reads a page, however damaged, into its `title`, `blocks` and block-level `elements`.
 
     Pages whose paths are to be compared must share the dictionary `paths`.
     """
@@ -64,6 +71,7 @@ class Page(HTMLParser):
     def __init__(self, html: str, paths: dict):
         super().__init__(convert_charrefs=True)
         root = Element("", None, -1, 0)
+        self.title = ""
         self.blocks: list[Block] = []
         self.elements = [root]
         self._paths, self._open, self._open_tags = paths, [root], Counter()
@@ -75,6 +83,7 @@ class Page(HTMLParser):
             self.close()
         while self._open:
             self._pop()
+        self.title = " ".join(self.title.split())
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the base class raises on kinds that it doesn't know."""
@@ -115,6 +124,8 @@ class Page(HTMLParser):
         if not self._open[-1].invisible:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
+        elif self._open[-1].tag == "title" and not self.blocks:
+            self.title += data
 
     def _pop(self) -> Element:
         element = self._open.pop()

@@ -7,7 +7,6 @@ page to page, so among the runs that remain the page's own markup decides.
 """
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,18 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, owners_of
+from clickloom.llm.articles import Layout
 from clickloom.llm.documents import valid_text
-from clickloom.llm.markup import Block, Element, Page
+from clickloom.llm.markup import Block, Page
 from clickloom.llm.suffix_arrays import equal_windows
 from clickloom.llm.words import spaced_words
 from clickloom.operators.joins import attach, measured
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
-# Elements that are never a whole article, and those that hold running text.
-_TEXT_PARTS = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_PROSE = _TEXT_PARTS | {"td", "th"}
-
 
 @dataclass(frozen=True)
 class RepeatRules:
@@ -85,7 +81,7 @@ def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
     template_pages = max(rules.template_pages, math.ceil(rules.template_share * len(versions)))
     edges = offsets_of([len(tokens) for tokens in versions])
     results = [
-        _main_text(page, spread[start:end], template_pages)
+        Layout(page, spread[start:end], template_pages).main_text()
         for (_, page), start, end in zip(versions.values(), edges, edges[1:])
     ]
     texts, n_repeated = zip(*(results[version] for version in version_of))
@@ -100,13 +96,9 @@ def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
     )
 
 
-def _is_plain_prose(block: Block) -> bool:
-    return block.element.tag == "h1" or (block.element.tag in _PROSE and not block.element.styled)
-
-
 def _token_line(block: Block, min_tokens: int) -> str:
     """A block's words after a token for its place. A short label is padded to a full run."""
-    padding = 1 if _is_plain_prose(block) else max(min_tokens - 1 - block.text.count(" "), 1)
+    padding = 1 if block.is_plain_prose else max(min_tokens - 1 - block.text.count(" "), 1)
     return f"<{block.element.path}> " * padding + block.text
 
 
@@ -128,104 +120,3 @@ def _pages_per_block(pages: list[tuple[str, ...]], rules: RepeatRules) -> np.nda
     ascending = np.sort(owners_of(stream.counts) << 32 | by_token) & 0xFFFFFFFF
     needed = np.maximum(np.ceil(rules.min_coverage * stream.counts), 1).astype(np.int64)
     return ascending[stream.offsets[1:] - needed]
-
-
-def _main_text(page: Page, spread: np.ndarray, template_pages: int) -> tuple[str, int]:
-    """A page's article, and the number of its blocks that went as repeated matter."""
-    blocks = page.blocks
-    lengths = np.array([len(block.text) for block in blocks], np.int64)
-    linked = np.array([block.link_chars for block in blocks], np.int64)
-    paths = np.array([block.element.path for block in blocks], np.int64)
-    prose = np.array([_is_plain_prose(block) for block in blocks], bool)
-    unmarked = ~_furniture(page, lengths)
-
-    # Repeated text keeps a little weight, so that a republished article is still found.
-    template = spread >= template_pages
-    novelty = np.where(template, 0, np.where(spread > 1, 0.1, 1))
-    inside, body_path = _article(page, unmarked, (lengths - linked) * novelty * unmarked)
-    body = inside & unmarked & (prose | (paths == body_path))
-    own = body & ~template
-    editions = spread[own][lengths[own].argmax()] if own.any() else 1
-    boilerplate = np.where(body, template, spread > editions)
-    if 5 * lengths[own].sum() < lengths[body].sum():
-        # The article itself is on nearly all of the host's pages.
-        boilerplate &= ~body
-
-    paragraphs = np.array([block.element.tag in ("p", "h1", "h2", "h3") for block in blocks], bool)
-    menus = (linked > 0.7 * lengths) & ~paragraphs
-    kept = np.flatnonzero(~boilerplate & inside & unmarked & ~menus)
-    return " ".join(blocks[at].text for at in kept), int(boilerplate.sum())
-
-
-def _within(elements: list[Element], size: int) -> np.ndarray:
-    """Which of a page's blocks lie inside any of `elements`."""
-    depth = np.zeros(size + 1, np.int64)
-    for element in elements:
-        depth[element.start] += 1
-        depth[element.end] -= 1
-    return np.cumsum(depth[:-1]) > 0
-
-
-def _furniture(page: Page, lengths: np.ndarray) -> np.ndarray:
-    """Which blocks the markup itself declares to be menus, adverts, comments and the like."""
-    so_far = offsets_of(lengths)
-    main, article, title = (
-        next((e for e in page.elements if e.tag == tag and e.end > e.start), None)
-        for tag in ("main", "article", "h1")
-    )
-
-    def holds(outer: Element, inner: Element | None) -> bool:
-        return inner is not None and outer.start <= inner.start and inner.end <= outer.end
-
-    def wraps_page(element: Element) -> bool:
-        """Layouts put everything into a form, or into an element named like "with-sidebar"."""
-        if element.tag in ("nav", "aside", "header", "footer"):
-            return False
-        most = 2 * (so_far[element.end] - so_far[element.start]) > so_far[-1]
-        return holds(element, main) or (holds(element, title) and (most or holds(element, article)))
-
-    marked = [element for element in page.elements if element.furniture and not wraps_page(element)]
-    own_headers = {e for e in marked if e.tag == "header" and e.parent.tag in ("article", "main")}
-    titles = np.array([block.element.tag == "h1" for block in page.blocks], bool)
-    others = _within([element for element in marked if element not in own_headers], len(lengths))
-    return others | (_within(list(own_headers), len(lengths)) & ~titles)
-
-
-def _article(
-    page: Page, unmarked: np.ndarray, weights: np.ndarray
-) -> tuple[np.ndarray, int | None]:
-    """Which blocks belong to the article, and the path that carries most of its unique text.
-
-    The article is the `article` element around that text, or else the closest element around it.
-    """
-    blocks, size = page.blocks, len(page.blocks)
-    region = np.ones(size, bool)
-    for tag in ("main", "article"):
-        declared = [e for e in page.elements if e.tag == tag and not e.furniture]
-        inside = _within(declared, size) & region
-        if np.any(inside & unmarked) or (declared and not inside.any()):
-            region = inside
-    titles = [at for at in np.flatnonzero(weights > 0) if blocks[at].element.tag == "h1"]
-    text = [at for at in np.flatnonzero(region & (weights > 0)) if blocks[at].element.tag != "h1"]
-    if not text:
-        return (weights > 0 if region.all() else region), None
-
-    by_path = Counter()
-    for at in text:
-        by_path[blocks[at].element.path] += weights[at]
-    # Comments may outweigh a short article, but it is the article that follows the title.
-    lead = next((at for at in text if titles and at > titles[0]), text[0])
-    by_path[blocks[lead].element.path] *= 4
-    path = max(by_path, key=by_path.get)
-
-    body = [at for at in text if blocks[at].element.path == path]
-    holder = blocks[body[0]].element
-    while holder.parent and (holder.end <= body[-1] or holder.tag in _TEXT_PARTS):
-        holder = holder.parent
-    outer = holder
-    while outer and outer.tag != "article":
-        outer = outer.parent
-    inside = _within([outer or holder], size) & region
-    if not inside[titles].any():
-        inside[[at for at in titles if at < body[0]][-1:]] = True
-    return inside, path

@@ -19,10 +19,15 @@ LAYOUTS = {
         <span>by someone</span></header><p>{first}<div class="inline-ad">{advert}</div><p>{second}
         </p><section id="comments"><article><p>{comment}</p></article></section></article></main>
         <aside><article><p>{teaser}</p></article></aside><footer>{legal}</footer></body></html>""",
-    "named": """<form><div class="page with-sidebar"><div id="topMenu">{menu}</div><div class="post">
+    "named": """<form><div class="page with-sidebar"><div id="topMenu">{menu}</div><div>
         <h1>{title}</h1><p>{first}</p><form>Your mail <input></form><p>{second}</p></div>
         <div class="comment-list"><p>{comment}</p></div><div class="sidebar">{teaser}</div>
         <div class="cookie_notice">{legal}</div></div></form>""",
+    "teasers": """<main><div><h1>{title}</h1><p>{first}</p><ul><li>{second}</ul></div></main>
+        <article><p>{teaser}</p></article><aside><article>{comment}</article></aside>""",
+    "classless": """<title>{title} | Site</title><div><p>{teaser}</p></div><div><h2>{title}</h2>
+        <p>{first}</p><p>{second}</p><div><p>{comment}</p><p>{comment}</p><p>{comment}</p>
+        <p>{comment}</p></div></div><div><p>{advert}</p></div>""",
     "nameless": """<div class="k1">{legal}</div><div class="k2">{menu}</div><div class="k3">
         <div class="k4">{title}</div><div class="k5">{first}</div><div class="k6">{advert}</div>
         <div class="k7">Read on</div><div class="k5">{second}</div><p>{legal} again</p></div>
@@ -61,6 +66,12 @@ def test_only_the_article_remains(spark, layout):
     assert extracted(spark, pages, "url", "text") == sorted(texts)
 
 
+@pytest.mark.parametrize("layout", ["semantic", "named", "teasers", "classless", "tables"])
+def test_a_page_that_is_alone_on_its_host_goes_by_its_markup(spark, layout):
+    pages, texts = site(layout, 1)
+    assert extracted(spark, pages, "url", "text") == texts
+
+
 def test_a_large_host_gives_the_same_texts_in_shards(spark, as_if_large):
     pages, texts = site("bare", 300)
     found = extracted(spark, pages, "url", "text", "n_repeated", rules=RepeatRules(shard_pages=40))

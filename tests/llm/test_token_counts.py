@@ -44,7 +44,7 @@ def test_tokens_go_to_the_sections_that_hold_their_deciding_character(
     draw = random.Random(1)
     rows, expected = [], []
     for doc_id in range(40):
-        text = "".join(draw.choices([" understanding", " the", "😀", "é", "漢字", ".\n\n"], k=12))
+        text = "".join(draw.choices([" understand", " the", "😀", "é", "漢字", ".\n\n"], k=12))
         spans = character_spans(text, plain_bpe)
         bounds = [sorted(draw.choices(range(len(text) + 1), k=2)) for _ in range(doc_id % 5)]
         rows.append((doc_id, text, [("part", *bound) for bound in bounds]))
