@@ -9,12 +9,14 @@ Bounds that follow from set sizes alone remove nearly all of that product withou
 - With columns ordered rarest first, two rows that link share a column within their first
   `size - least overlap + 1` entries, their prefixes (Chaudhuri et al., 2006).
 
-The remaining rows are grouped into tiles of bounded size, and two tiles are multiplied only if
-their prefixes meet. A block reports a count and one spanning link for each row, never its pairs.
+The remaining rows form families by the most crowded column of their prefixes. Each family is
+multiplied with itself and with the smaller families whose prefixes meet its own, in a grid of
+blocks of bounded size. A block reports a count and one spanning link for each row, never its pairs.
 Shingles are compared by 64-bit hashes.
 """
 
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,50 +40,70 @@ from clickloom.operators.joins import Lookup, attach, measured
 
 _BYTES_PER_WORD = 6
 
-# A row counts as at least this many entries, so that one limit bounds a tile's rows and entries.
+# A row counts as at least this many entries, so that one limit bounds a block's rows and entries.
 _ENTRIES_PER_ROW = 512
 
+# In place of a crowd, this marks a family whose rows are known to be in one group.
+_CONNECTED = 1 << 62
+
 # Columns whose entries pair up in more than this share of a block's cells are multiplied densely.
 _DENSE_SHARE = 1 / 256
 _CELLS_AT_ONCE = 1 << 21
 
 
+@dataclass(frozen=True)
+class JoinSettings:
+    """When documents link, and about how many rows a block has on each side.
+
+    `block_rows` bounds a task's memory and leaves the result as it is.
+    """
+
+    shingle_words: int = 5
+    min_percent: int = 75
+    block_rows: int = 1024
+
+    def __post_init__(self) -> None:
+        if min(self.shingle_words, self.block_rows) < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("sizes must be positive, and min_percent from 1 to 100")
+
+
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, min_percent: int = 75, tile_rows: int = 1024
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), *, count_links: bool = True
 ) -> DataFrame:
-    """One row per document: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """One row per document: `doc_id`, `n_shingles`, `component_id` and, if wanted, `n_links`.
 
     Words are what stands between ASCII white space, with A-Z in lower case. A document is the set
     of its runs of `shingle_words` words; a shorter text is one such run. Two documents link if
     their intersection is at least `min_percent` percent of their union. `component_id` is the
     smallest id that links lead to, and `n_links` counts a document's own links, copies included.
 
+    Counting takes the whole product of a crowd of different near copies with itself. Without it,
+    rows that are known to be connected are not multiplied, and the groups are the same.
+
     A null or blank text has no shingles and no links. Rows without an id are left out, and of rows
-    that share an id the greatest text counts. `tile_rows` bounds a task's memory, not the result.
+    that share an id the greatest text counts.
     """
-    if shingle_words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("a shingle needs a word, and min_percent must be from 1 to 100")
-    rows = _incidence_rows(one_row_per_id(texts_of(docs)), shingle_words, min_percent)
+    rows = _incidence_rows(one_row_per_id(texts_of(docs)), settings)
     members = stored(with_leaders(rows.select("doc_id", "size", "digest")), "members")
     leaders = members.where(F.col("doc_id") == F.col("leader")).select("doc_id", "copies")
     matrix = rows.where(F.col("prefix") > 0).drop("digest").join(leaders, "doc_id")
-    found = _multiply_tiles(stored(matrix, "leading-rows"), min_percent, tile_rows)
+    found = _find_links(stored(matrix, "leading-rows"), settings, count_links)
 
-    links = found.select(F.col("doc_id").alias("node"), F.col("root").alias("other"))
-    components = connected_components(links).withColumnRenamed("node", "leader")
-    degrees = found.groupBy(F.col("doc_id").alias("leader")).agg(F.sum("links").alias("links"))
-    linked = measured(degrees.join(components, "leader", "left"), ["leader"])
-    return attach(members, linked).select(
+    degrees = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    linked = degrees.join(_components(found), "doc_id", "left")
+    groups = attach(members, measured(linked.withColumnRenamed("doc_id", "leader"), ["leader"]))
+    groups = groups.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "leader").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
-def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep the document with the smallest id of each group of `near_duplicate_groups`."""
-    groups = near_duplicate_groups(docs, **settings)
+    groups = near_duplicate_groups(docs, settings, count_links=False)
     surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return without_documents(one_row_per_id(docs), surplus)
 
@@ -93,12 +115,13 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return owners_of(sizes), hashes[ranges(words.offsets[:-1], sizes)]
 
 
-def _incidence_rows(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _incidence_rows(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each document's `size` and `digest`; for those that can link, `keys` and their `prefix`."""
-    rows = shared_keys(texts, partial(_shingles, width=width), text_bytes(texts) / _BYTES_PER_WORD)
+    shingles = partial(_shingles, width=settings.shingle_words)
+    rows = shared_keys(texts, shingles, text_bytes(texts) / _BYTES_PER_WORD)
     size, shared = F.col("n_keys"), F.size("keys")
     # A document's own shingles are the rarest of all, so they use up the start of its prefix.
-    prefix = F.when(size > 0, shared - F.ceil(size * min_percent / 100) + 1).otherwise(0)
+    prefix = F.when(size > 0, shared - F.ceil(size * settings.min_percent / 100) + 1).otherwise(0)
     unique = F.when((shared < size) | (size == 0), F.col("doc_id"))
     digest = F.concat_ws(":", *[F.xxhash64(F.lit(seed), "keys", unique) for seed in (1, 2)])
     rows = rows.select(
@@ -111,23 +134,29 @@ def _incidence_rows(texts: DataFrame, width: int, min_percent: int) -> DataFrame
     return stored(rows, "incidence")
 
 
-def _multiply_tiles(matrix: DataFrame, min_percent: int, tile_rows: int) -> DataFrame:
+def _find_links(matrix: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     """For each block and linked row: `doc_id`, the `root` it reaches there, and its `links`."""
     meetings = _prefix_meetings(matrix)
-    tiles = _tiles(meetings, tile_rows)
-    blocks = _blocks(meetings.join(tiles, "doc_id"), min_percent)
-    sides = blocks.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
-
-    def multiply(rows: pa.Table) -> pa.Table:
-        return _block_links(rows, min_percent)
-
-    found = (
-        matrix.join(tiles, "doc_id")
-        .join(sides, "tile")
-        .groupBy("left", "right")
-        .applyInArrow(multiply, "doc_id bigint, root bigint, links bigint")
+    families = meetings.groupBy("doc_id").agg(
+        F.max(F.struct("crowd", "key")).alias("family"),
+        F.greatest(F.max("size") / _ENTRIES_PER_ROW, F.lit(1.0)).alias("load"),
     )
-    return stored(found, "block-links")
+    families, found = stored(families, "families"), []
+    crowds = families.where(F.col("family.crowd") > settings.block_rows)
+    if not count_links and not crowds.isEmpty():
+        found.append(_multiply(matrix, _pivot_roles(crowds, settings), settings))
+        component = F.col("component")
+        settled = F.struct(F.lit(_CONNECTED).alias("crowd"), component.alias("key"))
+        family = F.when(component.isNull(), F.col("family")).otherwise(settled).alias("family")
+        families = families.join(_components(found[0]), "doc_id", "left")
+        families = stored(families.select("doc_id", family, "load"), "families")
+    found.append(_multiply(matrix, _meeting_roles(meetings, families, settings), settings))
+    return reduce(DataFrame.union, found)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    links = found.select(F.col("doc_id").alias("node"), F.col("root").alias("other"))
+    return connected_components(links).withColumnRenamed("node", "doc_id")
 
 
 def _prefix_meetings(matrix: DataFrame) -> DataFrame:
@@ -138,49 +167,78 @@ def _prefix_meetings(matrix: DataFrame) -> DataFrame:
     return stored(meetings, "prefixes")
 
 
-def _tiles(meetings: DataFrame, tile_rows: int) -> DataFrame:
-    """Give rows with the same most crowded prefix key one `tile`, or as many as they fill."""
-    families = meetings.groupBy("doc_id").agg(
-        F.max(F.struct("crowd", "key"))["key"].alias("family"),
-        F.greatest(F.max("size") / _ENTRIES_PER_ROW, F.lit(1.0)).alias("load"),
-    )
-    families = stored(families, "families")
-    parts = families.groupBy("family").agg(F.ceil(F.sum("load") / tile_rows).alias("parts"))
-    families = attach(families, measured(parts.where(F.col("parts") > 1), ["family"]))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return families.select("doc_id", F.xxhash64("family", part).alias("tile"))
-
-
-def _blocks(meetings: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of tiles, `left` <= `right`, in which rows of fitting sizes share a prefix key."""
-    spans = meetings.groupBy("key", "tile").agg(F.min("size"), F.max("size"))
-    left = spans.toDF("key", "left", "left_min", "left_max")
-    right = spans.toDF("key", "right", "right_min", "right_max")
-    return (
-        left.join(right, "key")
-        .where(F.col("left") <= F.col("right"))
-        .where(100 * F.col("left_max") >= min_percent * F.col("right_min"))
-        .where(100 * F.col("right_max") >= min_percent * F.col("left_min"))
-        .select("left", "right")
+def _pivot_roles(crowds: DataFrame, settings: JoinSettings) -> DataFrame:
+    """All rows of each large family as guests of one block's worth of them."""
+    blocks = F.ceil(F.col("family.crowd") / settings.block_rows)
+    is_pivot = F.pmod(F.xxhash64("doc_id", "family"), blocks) == 0
+    roles = crowds.withColumn("is_guest", F.explode(F.lit([False, True])))
+    return roles.where(F.col("is_guest") | is_pivot).withColumn("host", F.col("family"))
+
+
+def _meeting_roles(meetings: DataFrame, families: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each row once for its own family, and as a guest of every `host` that it may link with.
+
+    Two families meet if rows of fitting sizes share a prefix key. The more crowded is the host.
+    """
+    spans = meetings.join(families, "doc_id").groupBy("key", "family")
+    spans = spans.agg(F.min("size"), F.max("size"))
+    guest, host = F.col("family"), F.col("host")
+    visits = (
+        spans.toDF("key", "family", "least", "most")
+        .join(spans.toDF("key", "host", "host_least", "host_most"), "key")
+        .where((guest < host) | ((guest == host) & (host["crowd"] != _CONNECTED)))
+        .where(100 * F.col("most") >= settings.min_percent * F.col("host_least"))
+        .where(100 * F.col("host_most") >= settings.min_percent * F.col("least"))
+        .select(guest, host)
         .distinct()
     )
+    guests = families.join(visits, "family").withColumn("is_guest", F.lit(True))
+    hosts = families.withColumns({"host": guest, "is_guest": F.lit(False)})
+    return stored(hosts.unionByName(guests), "roles")
+
+
+def _multiply(matrix: DataFrame, roles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Multiply the rows of each host with all its guests. Both sides are dealt into a grid."""
+    is_guest = F.col("is_guest")
+    sides = [
+        F.ceil(F.sum(F.when(side, F.col("load"))) / settings.block_rows).alias(name)
+        for name, side in (("height", ~is_guest), ("width", is_guest))
+    ]
+    grids = measured(roles.groupBy("host").agg(*sides).dropna(), ["host"])
+    own = F.pmod(F.xxhash64("doc_id"), F.when(is_guest, F.col("width")).otherwise(F.col("height")))
+    others = F.when(is_guest, F.col("height")).otherwise(F.col("width"))
+    block = F.when(is_guest, F.array("other", own)).otherwise(F.array(own, "other"))
+
+    def multiply(rows: pa.Table) -> pa.Table:
+        return _block_links(rows, settings.min_percent)
+
+    found = (
+        matrix.join(attach(roles, grids).dropna(), "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+        .withColumns({"block": block, "is_foreign": F.col("family") != F.col("host")})
+        .select("host", "block", "is_guest", "is_foreign", "doc_id", "size", "copies", "keys")
+        .groupBy("host", "block")
+        .applyInArrow(multiply, "doc_id bigint, root bigint, links bigint")
+    )
+    return stored(found, "block-links")
 
 
 def _block_links(rows: pa.Table, min_percent: int) -> pa.Table:
-    rows = rows.sort_by("doc_id")
-    ids, sizes, copies, tiles = (rows[c].to_numpy() for c in ("doc_id", "size", "copies", "tile"))
-    left, right = (np.flatnonzero(tiles == rows[side][0].as_py()) for side in ("left", "right"))
+    ids, nodes = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+    sizes, copies, is_guest = (rows[name].to_numpy() for name in ("size", "copies", "is_guest"))
+    left, right = np.flatnonzero(~is_guest), np.flatnonzero(is_guest)
     overlaps = overlap_counts(rows["keys"].take(left), rows["keys"].take(right))
 
     unions = sizes[left, None] + sizes[right] - overlaps
     first, second = np.nonzero(100 * overlaps >= min_percent * unions)
     first, second = left[first], right[second]
-    once = (tiles[first] != tiles[second]) | (first < second)
+    # Two rows of the host's own family meet twice in its grid, once as each other's guest.
+    once = rows["is_foreign"].to_numpy()[second] | (nodes[first] < nodes[second])
     first, second = first[once], second[once]
 
-    links = np.bincount(first, copies[second], len(ids))
-    links += np.bincount(second, copies[first], len(ids))
-    roots = ids[local_components(len(ids), first, second)]
+    links = np.bincount(nodes[first], copies[second], len(ids))
+    links += np.bincount(nodes[second], copies[first], len(ids))
+    roots = ids[local_components(len(ids), nodes[first], nodes[second])]
     found = pa.table({"doc_id": ids, "root": roots, "links": links.astype(np.int64)})
     return found.filter(links > 0)
 
@@ -217,7 +275,7 @@ def _portions(wanted: np.ndarray, cells: np.ndarray | int) -> list[np.ndarray]:
 
 
 class _Columns:
-    """A tile's incidence matrix in compressed sparse column form."""
+    """The incidence matrix of one side of a block, in compressed sparse column form."""
 
     def __init__(self, sets: pa.ChunkedArray, columns: np.ndarray, width: int):
         self.height = len(sets)

@@ -11,6 +11,7 @@ from clickloom.llm import queries
 from clickloom.llm.arrays import owners_of
 from clickloom.llm.components import connected_components
 from clickloom.llm.near_duplicates import (
+    JoinSettings,
     drop_near_duplicates,
     near_duplicate_groups,
     overlap_counts,
@@ -52,11 +53,12 @@ def drifting_copies(seed: int, count: int) -> list[tuple[int, str]]:
     return [(i, text.upper() if i % 3 == 0 else text) for i, text in zip(ids, spelled)]
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 6])
-def test_groups_and_links_equal_those_of_all_pairs(spark, tile_rows):
-    rows = [*drifting_copies(tile_rows, 300), *ODD_ROWS, (7, LONG_TEXT[9999:]), (8, " ")]
+@pytest.mark.parametrize("block_rows", [1024, 6])
+def test_groups_and_links_equal_those_of_all_pairs(spark, block_rows):
+    rows = [*drifting_copies(block_rows, 300), *ODD_ROWS, (7, LONG_TEXT[9999:]), (8, " ")]
     table = with_clashing_columns(documents(spark, rows)).repartition(3)
-    assert rows_of(near_duplicate_groups(table, tile_rows=tile_rows)) == brute_force(keyed(rows))
+    found = near_duplicate_groups(table, JoinSettings(block_rows=block_rows))
+    assert rows_of(found) == brute_force(keyed(rows))
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_lowered(spark, as_if_large):
@@ -74,7 +76,7 @@ def test_the_job_matches_its_sql(spark, tiny_tables):
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     rows = [*drifting_copies(3, 200), *ODD_ROWS]
     table = with_clashing_columns(documents(spark, rows))
-    kept = drop_near_duplicates(table, tile_rows=5)
+    kept = drop_near_duplicates(table, JoinSettings(block_rows=5))
     assert kept.columns == table.columns
     assert rows_of(kept, "doc_id") == sorted({row[2:3] for row in brute_force(keyed(rows))})
 
