@@ -4,7 +4,8 @@ Most shingles and fingerprints of a corpus occur once, and there are hundreds of
 them as documents. So they don't travel as rows. A slice of documents sends one packet to each
 bucket of keys, at about nine bytes a key, and the buckets answer only for keys with several
 holders. A key that recurs within a slice is sent once with its count, so a key that is in every
-document weighs on its bucket no more than a partial aggregate would.
+document weighs on its bucket no more than a partial aggregate would. Packets shrink as buckets grow
+in number; from some terabytes on they hold single keys and cost what rows would.
 """
 
 from collections.abc import Callable, Iterator

@@ -104,13 +104,17 @@ def _among(words: pa.Array, wanted: pa.Array) -> np.ndarray:
 
 
 def mine_lexicons(
-    labelled: DataFrame, max_words: int = 2000, min_precision: float = 0.6, min_evidence: float = 10
+    labelled: DataFrame,
+    min_precision: float = 0.6,
+    min_evidence: float = 10,
+    max_words: int = 100_000,
 ) -> dict[str, list[str]]:
     """Lexicons of the words that mark the toxic rows of `labelled` (`text`, `toxic`).
 
     A word qualifies if `min_precision` of the different texts that use it are toxic, and that beats
-    the overall share by a log likelihood ratio of `min_evidence`. The best `max_words` are dealt in
-    turn to several lexicons, so that the label model can see how far they agree.
+    the overall share by a log likelihood ratio of `min_evidence`. Words are dealt in turn to
+    several lexicons, so that the label model can see how far they agree. `max_words` bounds the
+    size of the model, which travels to every task.
     """
     texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     counts = texts.mapInArrow(_word_uses, "word string, uses bigint, toxic bigint")
