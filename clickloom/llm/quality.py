@@ -17,6 +17,7 @@ from clickloom.operators.joins import Lookup, attach
 from clickloom.sources.storage import materialize
 
 _SPACE = r"\x20\x09-\x0D"
+_LETTER = r"a-z\p{L}\p{M}"
 
 # Character classes besides white space and small or caseless letters: capitals, digits and the
 # punctuation of sentences. All remaining characters are signs.
@@ -101,10 +102,6 @@ def _split(text: Column | str, separators: str) -> Column:
     return F.array_remove(F.split(text, separators), "")
 
 
-def _letter_words(text: str) -> Column:
-    return _split(F.lower(text), r"[^\p{L}\p{M}]+")
-
-
 def _per_language(table: DataFrame, values: int) -> Lookup:
     """A lookup by language, with its size in terms of the `values` that a row's arrays hold."""
     table = materialize(table)
@@ -113,7 +110,7 @@ def _per_language(table: DataFrame, values: int) -> Lookup:
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> Lookup:
     """For each language, the words that most of its documents use; ties go by spelling."""
-    words = F.explode(F.array_distinct(_letter_words("text"))).alias("word")
+    words = F.explode(F.array_distinct(_split(F.lower("text"), f"[^{_LETTER}]+"))).alias("word")
     # Spark takes each task's best words first, so a language's vocabulary meets in no one task.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = (
@@ -131,10 +128,12 @@ def _common_words(docs: DataFrame, rules: QualityRules) -> Lookup:
 
 def _profiles(docs: DataFrame, common: Lookup, rules: QualityRules) -> DataFrame:
     """The base measures and both histograms of each document."""
+    listed = F.concat(F.lit(f"[^{_LETTER}]("), F.array_join("common", "|"), F.lit(")"))
+    whole_words = F.concat(listed, F.lit(f"(?![{_LETTER}])"))
     split = attach(docs, common).withColumns(
         {
             "words": _split("text", f"[{_SPACE}]+"),
-            "letter_words": _letter_words("text"),
+            "used": F.regexp_extract_all(F.concat(F.lit(" "), F.lower("text")), whole_words),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
             "rarer": F.regexp_replace("text", rf"[\p{{Ll}}{_SPACE}\p{{Lo}}\p{{Lm}}\p{{M}}]+", ""),
         }
@@ -152,8 +151,7 @@ def _profiles(docs: DataFrame, common: Lookup, rules: QualityRules) -> DataFrame
     failed = (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
     spaces, small = F.length("text") - F.col("word_chars"), F.col("word_chars") - F.length("rarer")
     characters = F.array(spaces, small, *[_count_of(kind, "rarer") for kind in _RARER_CLASSES])
-    total = F.size("letter_words")
-    uses = F.transform("common", lambda word: total - F.size(F.array_remove("letter_words", word)))
+    uses = F.transform("common", lambda word: F.size("used") - F.size(F.array_remove("used", word)))
     return measured.select(
         "doc_id",
         "lang",
@@ -161,7 +159,7 @@ def _profiles(docs: DataFrame, common: Lookup, rules: QualityRules) -> DataFrame
         failed.alias("base_failed"),
         F.length("text").alias("char_total"),
         characters.alias("char_counts"),
-        total.alias("word_total"),
+        F.regexp_count("text", F.lit(f"[{_LETTER}]+")).alias("word_total"),
         uses.alias("word_counts"),
     )
 
@@ -171,7 +169,19 @@ def _count_of(characters: str, text: str) -> Column:
 
 
 def _repeated_words(words: Column, width: int) -> Column:
-    """How many words lie in a window of `width` words that the text has twice or more."""
+    """How many words lie in a window of `width` words that the text has twice or more.
+
+    Hashes, which double their reach at each step, show cheaply that most texts have no such window.
+    The windows of the other texts are spelled out and sorted.
+    """
+
+    def hashed(values: Column, reach: int = 1) -> Column:
+        if reach >= width:
+            return values
+        step = min(reach, width - reach)
+        following = F.slice(values, step + 1, F.size(values))
+        joined = F.zip_with(values, following, lambda first, second: F.xxhash64(first, second))
+        return let(joined, lambda longer: hashed(longer, reach + step))
 
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *[F.get(words, start + step) for step in range(width)])
@@ -187,13 +197,12 @@ def _repeated_words(words: Column, width: int) -> Column:
         steps = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(width)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, at: F.struct(w.alias("window"), at.alias("start")))
-        exact = let(let(F.sort_array(entries), repeated_starts), coverage)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), exact).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(words) - width),
+        lambda start: F.struct(window(start).alias("window"), start.alias("start")),
+    )
+    suspect = (F.size(words) > width) & (F.size(F.array_distinct(hashed(words))) < F.size(words))
+    return F.when(suspect, let(let(F.sort_array(windows), repeated_starts), coverage)).otherwise(0)
 
 
 def _shares(kind: str) -> Column:
