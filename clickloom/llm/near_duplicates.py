@@ -5,7 +5,8 @@ Bounds that follow from set sizes alone remove nearly all of that product withou
 
 - A column with one entry adds to no overlap, and a row needs `min_percent` of its entries in the
   other columns to link at all.
-- Equal rows are multiplied once, with a weight.
+- Linked rows of one size that are equal in the other columns are multiplied once, with a weight.
+  That covers exact copies, and a form letter sent out with a million different names.
 - With columns ordered rarest first, two rows that link share a column within their first
   `size - least overlap + 1` entries, their prefixes (Chaudhuri et al., 2006).
 
@@ -119,11 +120,12 @@ def _incidence_rows(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each document's `size` and `digest`; for those that can link, `keys` and their `prefix`."""
     shingles = partial(_shingles, width=settings.shingle_words)
     rows = shared_keys(texts, shingles, text_bytes(texts) / _BYTES_PER_WORD)
-    size, shared = F.col("n_keys"), F.size("keys")
+    size, shared = F.col("n_keys"), F.size("keys").cast("bigint")
     # A document's own shingles are the rarest of all, so they use up the start of its prefix.
     prefix = F.when(size > 0, shared - F.ceil(size * settings.min_percent / 100) + 1).otherwise(0)
-    unique = F.when((shared < size) | (size == 0), F.col("doc_id"))
-    digest = F.concat_ws(":", *[F.xxhash64(F.lit(seed), "keys", unique) for seed in (1, 2)])
+    links_to_its_like = (size > 0) & (100 * shared >= settings.min_percent * (2 * size - shared))
+    identity = [size, "keys", F.when(~links_to_its_like, F.col("doc_id"))]
+    digest = F.concat_ws(":", *[F.xxhash64(F.lit(seed), *identity) for seed in (1, 2)])
     rows = rows.select(
         "doc_id",
         size.alias("size"),

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.llm import queries
 from clickloom.llm.arrays import owners_of
@@ -81,6 +82,18 @@ def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == sorted({row[2:3] for row in brute_force(keyed(rows))})
 
 
+def test_a_form_letter_needs_no_product_however_often_it_is_sent(spark):
+    letter = F.format_string(f"dear customer%d {prose(1, 30)}", "id")
+    notes = F.format_string(f"dear customer%d {prose(2, 9)}", "id")
+    text = F.when(F.col("id") < 60_000, letter).otherwise(notes).alias("text")
+    found = near_duplicate_groups(spark.range(60_002).select(F.col("id").alias("doc_id"), text))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [
+        (0, 59_999, 60_000),
+        (60_000, 0, 1),
+        (60_001, 0, 1),
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
