@@ -38,6 +38,11 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def valid_texts_of(docs: DataFrame) -> DataFrame:
+    """Just `doc_id` and the `valid_text`."""
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+
+
 def with_leaders(rows: DataFrame) -> DataFrame:
     """Replace `digest` by `leader`, the smallest id that has it, and the number of its `copies`."""
     totals = F.min("doc_id").alias("leader"), F.count("*").alias("copies")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import owners_of, ranges, run_offsets, slices
-from clickloom.llm.documents import valid_text
+from clickloom.llm.documents import valid_texts_of
 from clickloom.llm.license_templates import STANDARD_TEMPLATES
 from clickloom.llm.words import Words, plain_words, shingle_hashes
 from clickloom.schema import SEED
@@ -62,7 +62,7 @@ def scan_licenses(
     template. Null and empty texts have no matches. Null and repeated ids are passed through.
     """
     index = TemplateIndex(templates, min_containment, shingle_words, recall)
-    found = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(
+    found = valid_texts_of(docs).mapInArrow(
         partial(_scan, index=index), f"doc_id bigint, matches array<{_MATCH}>"
     )
     return found.withColumn("licenses", F.sort_array(F.array_distinct(F.col("matches.license"))))

@@ -36,7 +36,7 @@ from clickloom.llm.documents import (
     without_documents,
 )
 from clickloom.llm.sharing import shared_keys
-from clickloom.llm.words import shingle_hashes, spaced_words
+from clickloom.llm.words import text_shingles
 from clickloom.operators.joins import Lookup, attach, measured
 
 _BYTES_PER_WORD = 6
@@ -109,16 +109,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without_documents(one_row_per_id(docs), surplus)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    words = spaced_words(pc.ascii_lower(texts))
-    sizes = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes = shingle_hashes(words.hashes(), words.offsets, width)
-    return owners_of(sizes), hashes[ranges(words.offsets[:-1], sizes)]
-
-
 def _incidence_rows(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each document's `size` and `digest`; for those that can link, `keys` and their `prefix`."""
-    shingles = partial(_shingles, width=settings.shingle_words)
+    shingles = partial(text_shingles, width=settings.shingle_words)
     rows = shared_keys(texts, shingles, text_bytes(texts) / _BYTES_PER_WORD)
     size, shared = F.col("n_keys"), F.size("keys").cast("bigint")
     # A document's own shingles are the rarest of all, so they use up the start of its prefix.

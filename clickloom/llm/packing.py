@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import slices
-from clickloom.llm.documents import one_row_per_id, stored, valid_text
+from clickloom.llm.documents import one_row_per_id, stored, valid_texts_of
 from clickloom.llm.tokenizer import Tokenizer
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -43,7 +43,7 @@ def pack_documents(
     A null or empty text takes just that token. Rows without an id are left out, and of rows that
     share an id the greatest text counts.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
+    texts = one_row_per_id(valid_texts_of(docs))
     lengths = texts.mapInArrow(partial(_lengths, tokenizer=tokenizer), "doc_id long, n_tokens long")
     return pack_lengths(stored(lengths, "token-lengths"), costs, pool_pieces)
 

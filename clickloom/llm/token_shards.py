@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.vectors import constant_array
 from clickloom.llm.arrays import owners_of, pack, ranges, slices, unpack
-from clickloom.llm.documents import RELEASE_SHUFFLES, one_row_per_id, stored, valid_text
+from clickloom.llm.documents import RELEASE_SHUFFLES, one_row_per_id, stored, valid_texts_of
 from clickloom.llm.permutation import FeistelPermutation
 from clickloom.llm.tokenizer import Tokenizer
 from clickloom.operators.ordering import RANGE, in_ranges
@@ -137,7 +137,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer) -> tuple[DataFrame, int
 
     Every range of ids counts from 0, and one total per range is collected to shift those counts.
     """
-    texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")))
+    texts = one_row_per_id(valid_texts_of(docs))
     encoded = (
         in_ranges(texts, "doc_id")
         .sortWithinPartitions("doc_id")

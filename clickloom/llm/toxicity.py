@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, pack, slices, unpack
-from clickloom.llm.documents import one_row_per_id, unused_name, valid_text
+from clickloom.llm.documents import one_row_per_id, unused_name, valid_text, valid_texts_of
 from clickloom.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from clickloom.llm.linear import SparseRows, fit_logistic
 from clickloom.llm.voters import SEED_LEXICONS, SEED_PATTERNS, TermCounts, Voters, mine_lexicons
@@ -75,7 +75,7 @@ def fit_toxicity(
     id take no part in the fit, and of rows that share an id the greatest text does. With no text
     at all there is nothing to learn, and every text scores about 0.
     """
-    texts = one_row_per_id(docs.select("doc_id", valid_text().alias("text")))
+    texts = one_row_per_id(valid_texts_of(docs))
     if labels is None:
         texts = texts.withColumn("toxic", F.lit(None).cast("int"))
     else:
@@ -146,7 +146,7 @@ def _examples(
         rows = _features(terms, voters)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].cast(pa.int64()),
+                "doc_id": batch["doc_id"],
                 "target": label_model.posterior(voters.votes(batch["text"], terms)),
                 "columns": pack(rows.columns.astype(np.int32), rows.offsets),
                 "values": pack(rows.values, rows.offsets),

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from clickloom.llm.arrays import offsets_of, ranges
+from clickloom.llm.arrays import offsets_of, owners_of, ranges
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,3 +64,14 @@ def shingle_hashes(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.nd
         shingles *= _STEP
         shingles[:-step] += hashes[step:] * (left[:-step] > step)
     return shingles
+
+
+def text_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each run of `width` spaced words, with A-Z in lower case.
+
+    A shorter text is one such run, unless it has no word.
+    """
+    words = spaced_words(pc.ascii_lower(texts))
+    sizes = np.maximum(words.counts - width + 1, words.counts > 0)
+    hashes = shingle_hashes(words.hashes(), words.offsets, width)
+    return owners_of(sizes), hashes[ranges(words.offsets[:-1], sizes)]

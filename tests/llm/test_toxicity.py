@@ -11,6 +11,7 @@ from clickloom.llm import queries
 from clickloom.llm.label_model import LabelModel, sigmoid
 from clickloom.llm.linear import SparseRows, fit_logistic
 from clickloom.llm.toxicity import drop_toxic, fit_toxicity
+from clickloom.llm.voters import mine_lexicons
 from clickloom.session import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import pairwise_auc, rows_of, sql_frame
@@ -73,6 +74,14 @@ def test_labels_add_lexicons_that_carry_over_to_unlabelled_texts(spark, either_s
     assert flagged(at_the_very_end, model) == [0]
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_suspect(spark):
+    insults = [f"grr{letter}" for letter in "abcdefgh"]
+    rows = [(n, text, int(n % 8 == 0)) for n, text in enumerate(corpus(insults))]
+    rows += [(n, f"grra {prose(0.5, 99, 10**6)} {n}", 1) for n in range(1000, 1040)]
+    labelled = small_table(spark, [*rows, (2000, "", 1)], "doc_id bigint, text string, toxic int")
+    assert sorted(word for words in mine_lexicons(labelled).values() for word in words) == insults
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_a_corpus_without_abuse_is_kept_as_it_is(spark, rows):
     table = with_clashing_columns(documents(spark, ODD_ROWS))
