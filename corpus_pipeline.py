@@ -57,13 +57,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the table `documents`, and return what the last one made.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table `documents`, and return what the last one made."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
 
-    Each stage's result is a Parquet table below `output`, by default a new place in the shared
-    folder. A run that is started again on the same `output` goes on after its last finished stage.
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """`run`, with each stage's Parquet table kept below `output`.
+
+    A run that is started again on the same `output` goes on after its last finished stage.
     """
-    output = output or scratch_folder(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents")
     resuming = True
     for name, stage in STAGES:
@@ -82,4 +85,4 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="folder for one table per stage")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.output)
+    run_into(build_session(), arguments.tables, arguments.output)
