@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of, owners_of
 from clickloom.llm.articles import Layout
-from clickloom.llm.documents import valid_text
+from clickloom.llm.documents import group_count, valid_text
 from clickloom.llm.markup import Block, Page
 from clickloom.llm.suffix_arrays import equal_windows
 from clickloom.llm.words import spaced_words
 from clickloom.operators.joins import attach, measured
+from clickloom.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
+_SHARDS_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,28 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     """
     host = F.regexp_extract(F.lower(valid_text("url")), _HOST, 1)
     rows = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("host"))
-    load = F.greatest(F.octet_length("html") / rules.shard_bytes, F.lit(1 / rules.shard_pages))
-    parts = rows.groupBy("host").agg(F.ceil(F.sum(load.cast("decimal(18, 9)"))).alias("parts"))
-    rows = attach(rows, measured(parts.where(F.col("parts") > 1), ["host"]))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce(F.col("parts").cast("bigint"), F.lit(1)))
 
     def extract(shard: pa.Table) -> pa.Table:
         return _extract_shard(shard, rules)
 
     result = rows.select("page_id", "url").schema.toNullable()
     result = result.add("text", "string").add("n_blocks", "long").add("n_repeated", "long")
-    return rows.withColumn("part", part).groupBy("host", "part").applyInArrow(extract, result)
+    return _in_shards(rows, rules).groupBy("task", "host", "part").applyInArrow(extract, result)
+
+
+def _in_shards(rows: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Give each page its `part` of its host, and send it to that shard's `task`.
+
+    Tasks grow in number with the pages, and a host's parts go to consecutive ones.
+    """
+    load = F.greatest(F.octet_length("html") / rules.shard_bytes, F.lit(1 / rules.shard_pages))
+    loads = materialize(rows.groupBy("host").agg(F.sum(load.cast("decimal(18, 9)")).alias("load")))
+    tasks = group_count(rows, loads.agg(F.sum("load")).first()[0] or 0, _SHARDS_PER_TASK)
+    large = loads.where(F.col("load") > 1).select("host", F.ceil("load").cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    task = (F.pmod(F.xxhash64("host"), tasks) + part).cast("int")
+    placed = attach(rows, measured(large, ["host"])).withColumns({"part": part, "task": task})
+    return placed.repartitionById(tasks, "task")
 
 
 def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
