@@ -28,6 +28,7 @@ _FURNITURE_NAMES = frozenset(
     share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,7 +78,7 @@ class Page(HTMLParser):
         self._paths, self._open, self._open_tags = paths, [root], Counter()
         self._holders = [root]
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self.feed(html)
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
         # What is left unread and starts like markup was cut off inside a tag or comment.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()

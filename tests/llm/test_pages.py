@@ -1,6 +1,7 @@
 """The sites, pages and comments in these tests are made up for them."""
 
 import html
+import random
 import re
 
 import pytest
@@ -100,6 +101,7 @@ def test_odd_pages_have_defined_texts(spark):
         "plain\n text": "plain text",
         "<p>a &amp; b&#233; &lt;i&gt;<br>c<b>d</b> 1 < 2<!-- no --></p>": "a & bé <i> cd 1 < 2",
         "<p>seen<span hidden>not</span><![odd[ x ]]></div></p></p><a href='cut": "seen",
+        "a &#" + "9" * 5000 + "; b": "a \ufffd b",
         "<div>" * 5000 + "deep": "deep",
         f"<article><p>{LONG_TEXT}</article>": LONG_TEXT,
     }
@@ -109,6 +111,19 @@ def test_odd_pages_have_defined_texts(spark):
     assert extracted(spark, []) == []
 
 
+def test_any_soup_of_tags_gives_only_words_of_its_page(spark):
+    draw = random.Random(9)
+    tags = "a b p h1 li td div main article header nav form title script svg".split()
+    marks = ["<{}>", "</{}>", "<{}/>", '<{} class="ad" href hidden>', "<{} id=menu>", "<{} href=x>"]
+    pages = []
+    for number in range(3000):
+        parts = [draw.choice(marks).format(draw.choice(tags)) for _ in range(draw.randrange(25))]
+        soup = "".join(part + draw.choice(["", " one ", " two " * 9]) for part in parts)
+        pages.append((number, f"//host{number % 40}", soup))
+    words = {word for (text,) in extracted(spark, pages, "text") for word in text.split()}
+    assert words == {"one", "two"}
+
+
 def test_the_job_returns_each_page_s_article(spark, medium_tables):
     expected = []
     for page in sql_frame(medium_tables, "FROM pages ORDER BY page_id").itertuples():
