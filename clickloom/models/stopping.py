@@ -24,8 +24,9 @@ def auc_per_round(margins: DataFrame, first_round: int = 1) -> list[RoundAuc]:
     after each round.
     """
     groups = ["is_valid", "offset"]
+    # A plain explode implies a filter on `margins`, which Spark would push down and compute anew.
     histogram = (
-        margins.select("*", F.posexplode("margins").alias("offset", "score"))
+        margins.select("*", F.posexplode_outer("margins").alias("offset", "score"))
         .groupBy(*groups, "score")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
