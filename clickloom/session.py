@@ -64,6 +64,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Share out a table by its unique `key` if it has fewer files than there are cores.
+
+    Spark splits a file only between row groups, so costly work on each row of a few files may fall
+    to one task. A table with enough files stays where it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartition(max(cores, shuffle_partitions(spark)), *key)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A report's few rows as a table. Through Arrow it needs no Python worker to be read."""
     columns = StructType.fromDDL(schema)

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.models.stopping import auc_per_round
 from clickloom.operators.joins import MAX_BROADCAST_CELLS
 from clickloom.operators.logs import head, stack_key_sets
 from clickloom.operators.ordering import RANGE, by_range, in_ranges
 from clickloom.operators.skew import MIN_HOT_ROWS
 from clickloom.queries import counts, history, reports
-from clickloom.session import default_settings
+from clickloom.session import default_settings, spread
 from clickloom.sources.tables import load_table
 from tests.support import assert_matches_sql, plan_of, rows_of
 
@@ -70,6 +71,29 @@ def test_each_range_of_a_sorted_table_keeps_a_task_of_its_own(spark, as_if_large
     assert max(size for _, size, _ in placed) < 1500
 
 
+def test_margins_are_computed_once_for_the_auc_of_all_rounds(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def margins(label):
+        calls.add(1)
+        return [0.0, float(label)]
+
+    rows = spark.range(40).selectExpr("true is_valid", "id % 2 positives", "1 - id % 2 negatives")
+    history = auc_per_round(rows.withColumn("margins", margins("positives")))
+    assert [entry.valid_auc for entry in history] == [0.5, 1.0]
+    assert calls.value == 40
+
+
+def test_only_a_table_with_too_few_files_is_shuffled_to_use_all_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    for files, shuffles in ((1, 1), (4, 0)):
+        spark.range(0, 100, 1, files).write.parquet(f"{tmp_path}/{files}")
+        rows = spread(spark.read.parquet(f"{tmp_path}/{files}"), "id")
+        assert plan_of(rows).count("Exchange") == shuffles
+        assert rows_of(rows) == [(number,) for number in range(100)]
+
+
 def test_scans_read_only_the_columns_in_use(spark, tiny_tables):
     plan = plan_of(history.click_time_deltas(spark, tiny_tables))
     assert "ReadSchema: struct<row_id:bigint,ip:bigint,click_time:timestamp_ntz>" in plan
