@@ -44,6 +44,15 @@ def test_auc_is_exact_across_ranges_and_batches(spark, noisy_scores, as_if_large
     assert found == pytest.approx(pairwise_auc(*zip(*noisy_scores)), rel=1e-12)
 
 
+def test_groups_whose_scores_interleave_in_a_batch_stay_apart(spark, noisy_scores, as_if_large):
+    groups = {group: noisy_scores[at::12] for at, group in enumerate([None, *range(11)])}
+    rows = [(*row, group) for group, scores in groups.items() for row in scores]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = roc_auc(small_table(spark, rows, f"{SCORED}, app int"), ["app"]).collect()
+    expected = {group: pairwise_auc(*zip(*scores)) for group, scores in groups.items()}
+    assert {row.app: row.auc for row in found} == pytest.approx(expected, rel=1e-12)
+
+
 @pytest.mark.parametrize(("patience", "best", "needed"), [(2, 2, 4), (3, 5, 7)])
 def test_only_a_strictly_higher_auc_renews_patience(patience, best, needed):
     history = [RoundAuc(n, None, auc) for n, auc in enumerate([0.6, 0.7, 0.7, 0.65, 0.9], 1)]
