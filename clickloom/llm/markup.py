@@ -1,10 +1,14 @@
 """One page's visible text as blocks, each with the element that holds it."""
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
+import xxhash
+
 # HTML elements by what they mean for the text inside them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -36,7 +40,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element that spans the page's blocks from `start` up to `end`.
 
-    `path` stands for the tags and classes from the root down to it.
+    `path` is a hash of the tags and classes from the root down to it, the same in every task.
     """
 
     tag: str
@@ -64,18 +68,15 @@ class Block:
 
 
 class Page(HTMLParser):
-    """Reads a page, however damaged, into its `title`, `blocks` and block-level `elements`.
-
-    Pages whose paths are to be compared must share the dictionary `paths`.
-    """
+    """Reads a page, however damaged, into its `title`, `blocks` and block-level `elements`."""
 
-    def __init__(self, html: str, paths: dict):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         root = Element("", None, -1, 0)
         self.title = ""
         self.blocks: list[Block] = []
         self.elements = [root]
-        self._paths, self._open, self._open_tags = paths, [root], Counter()
+        self._open, self._open_tags = [root], Counter()
         self._holders = [root]
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
@@ -86,6 +87,30 @@ class Page(HTMLParser):
             self._pop()
         self.title = " ".join(self.title.split())
 
+    def outline(self) -> str:
+        """All that was read except the blocks' texts, so that a later step need not parse again."""
+        number = {element: at for at, element in enumerate(self.elements)}.get
+        elements = [
+            (e.tag, number(e.parent), e.path, e.start, e.end, e.styled, e.invisible, e.furniture)
+            for e in self.elements
+        ]
+        blocks = [(len(b.text), number(b.element), b.link_chars) for b in self.blocks]
+        return json.dumps([self.title, elements, blocks], separators=(",", ":"))
+
+    @classmethod
+    def restored(cls, outline: str, lines: list[str]) -> "Page":
+        """The page with that `outline`. Each of `lines` ends in the text of its block."""
+        page = cls("")
+        page.title, elements, blocks = json.loads(outline)
+        page.elements = known = []
+        for tag, parent, *rest in elements:
+            known.append(Element(tag, None if parent is None else known[parent], *rest))
+        page.blocks = [
+            Block(line[-size:], known[holder], link_chars)
+            for line, (size, holder, link_chars) in zip(lines, blocks, strict=True)
+        ]
+        return page
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as browsers do; the base class raises on kinds that it doesn't know."""
         return self.parse_bogus_comment(i, report)
@@ -107,7 +132,7 @@ class Page(HTMLParser):
         if furniture or not inline:
             self._flush()
         style = values.get("class") or ""
-        path = self._paths.setdefault((parent.path, tag, style), len(self._paths))
+        path = _path(parent.path, tag, style)
         invisible = self._open[-1].invisible or tag in _INVISIBLE or _hidden(values)
         element = Element(tag, parent, path, len(self.blocks), 0, bool(style), invisible, furniture)
         self._open.append(element)
@@ -144,6 +169,11 @@ class Page(HTMLParser):
             self._pieces, self._link_chars = [], 0
 
 
+@lru_cache(maxsize=1 << 12)
+def _path(parent: int, tag: str, style: str) -> int:
+    return xxhash.xxh3_64_intdigest(repr((parent, tag, style)).encode()) >> 1
+
+
 def _hidden(values: dict[str, str | None]) -> bool:
     style = values.get("style")
     return "hidden" in values or bool(style and _HIDING_STYLE.search(style))

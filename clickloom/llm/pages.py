@@ -4,27 +4,41 @@ The pages of a host are joined into one stream of words and markup tokens. Its s
 which long runs of tokens stand on several different pages, and blocks that such runs cover are
 boilerplate. Repetition cannot tell an article from the comments and adverts that also differ from
 page to page, so among the runs that remain the page's own markup decides.
+
+A host that is too large for one task gets the same counts in another way: slices of its pages count
+their runs by 64-bit hashes, and those counts are summed over the whole host.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from clickloom.llm.arrays import offsets_of, owners_of
+from clickloom.llm.arrays import offsets_of, owners_of, ranges, scramble, slices
 from clickloom.llm.articles import Layout
-from clickloom.llm.documents import group_count, valid_text
+from clickloom.llm.documents import group_count, stored, valid_text, with_leaders
 from clickloom.llm.markup import Block, Page
+from clickloom.llm.sharing import shared_keys
 from clickloom.llm.suffix_arrays import equal_windows
-from clickloom.llm.words import spaced_words
-from clickloom.operators.joins import attach, measured
+from clickloom.llm.words import Words, shingle_hashes, spaced_words
+from clickloom.operators.joins import Lookup, attach, measured
+from clickloom.session import spread
 from clickloom.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARDS_PER_TASK = 2
+_RESULT = "text string, n_blocks bigint, n_repeated bigint"
+
+# The hashes of all runs outweigh the pages, so each pass shuffles only its share of the hashes.
+_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -33,8 +47,9 @@ class RepeatRules:
 
     Most blocks go if they stand on more pages than their page's article does. Articles quote each
     other, though, so running text goes only as part of the host's template: on `template_share` of
-    its pages, and on `template_pages` at least. A large host is dealt by hash into shards of about
-    `shard_pages` pages and `shard_bytes` at most; each shows the same template.
+    its pages, and on `template_pages` at least. Pages are always counted over the whole host.
+    `shard_pages` and `shard_bytes` bound the host that one task takes on alone, and leave the
+    result as it is.
     """
 
     min_tokens: int = 8
@@ -57,62 +72,158 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
     """
     host = F.regexp_extract(F.lower(valid_text("url")), _HOST, 1)
     rows = pages.select("page_id", "url", valid_text("html").alias("html"), host.alias("host"))
+    load = F.greatest(F.octet_length("html") / rules.shard_bytes, F.lit(1 / rules.shard_pages))
+    loads = materialize(rows.groupBy("host").agg(F.sum(load.cast("decimal(18, 9)")).alias("load")))
+    fits = F.col("load") <= 1
+    shards = loads.where(fits).agg(F.sum("load")).first()[0] or 0
+    tasks = group_count(rows, shards, _SHARDS_PER_TASK)
+    large = measured(loads.where(~fits), ["host"])
+    if large.size == 0:
+        return _extract_small_hosts(rows, tasks, rules)
+    rows = attach(rows, large)
+    small = _extract_small_hosts(rows.where(F.col("load").isNull()).drop("load"), tasks, rules)
+    return small.union(_extract_large_hosts(rows.where(~fits).drop("load"), rules))
 
-    def extract(shard: pa.Table) -> pa.Table:
-        return _extract_shard(shard, rules)
 
-    result = rows.select("page_id", "url").schema.toNullable()
-    result = result.add("text", "string").add("n_blocks", "long").add("n_repeated", "long")
-    return _in_shards(rows, rules).groupBy("task", "host", "part").applyInArrow(extract, result)
+def _after_ids(rows: DataFrame, columns: str) -> StructType:
+    """A schema of `page_id` and `url` as `rows` has them, followed by `columns`."""
+    ids = rows.select("page_id", "url").schema.toNullable()
+    return StructType([*ids, *StructType.fromDDL(columns)])
 
 
-def _in_shards(rows: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Give each page its `part` of its host, and send it to that shard's `task`.
+def _extract_small_hosts(rows: DataFrame, tasks: int, rules: RepeatRules) -> DataFrame:
+    """Each host is one shard, with one suffix array."""
 
-    Tasks grow in number with the pages, and a host's parts go to consecutive ones.
-    """
-    load = F.greatest(F.octet_length("html") / rules.shard_bytes, F.lit(1 / rules.shard_pages))
-    loads = materialize(rows.groupBy("host").agg(F.sum(load.cast("decimal(18, 9)")).alias("load")))
-    tasks = group_count(rows, loads.agg(F.sum("load")).first()[0] or 0, _SHARDS_PER_TASK)
-    large = loads.where(F.col("load") > 1).select("host", F.ceil("load").cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
-    task = (F.pmod(F.xxhash64("host"), tasks) + part).cast("int")
-    placed = attach(rows, measured(large, ["host"])).withColumns({"part": part, "task": task})
-    return placed.repartitionById(tasks, "task")
+    def extract(shard: pa.Table) -> pa.Table:
+        return _extract_shard(shard, rules)
+
+    placed = rows.withColumn("task", F.pmod(F.xxhash64("host"), tasks).cast("int"))
+    hosts = placed.repartitionById(tasks, "task").groupBy("task", "host")
+    return hosts.applyInArrow(extract, _after_ids(rows, _RESULT))
 
 
 def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
-    paths: dict = {}
-    versions: dict[tuple[str, ...], tuple[int, Page]] = {}
+    pages = [Page(html.as_py()) for html in shard["html"]]
+    versions: dict[tuple[str, ...], int] = {}
     version_of = []
-    for html in shard["html"]:
-        page = Page(html.as_py(), paths)
+    for page in pages:
         tokens = tuple(_token_line(block, rules.min_tokens) for block in page.blocks)
-        version_of.append(versions.setdefault(tokens, (len(versions), page))[0])
+        version_of.append(versions.setdefault(tokens, len(versions)))
 
-    spread = _pages_per_block(list(versions), rules)
-    template_pages = max(rules.template_pages, math.ceil(rules.template_share * len(versions)))
+    counts = _pages_per_block(list(versions), rules)
     edges = offsets_of([len(tokens) for tokens in versions])
-    results = [
-        Layout(page, spread[start:end], template_pages).main_text()
-        for (_, page), start, end in zip(versions.values(), edges, edges[1:])
+    articles = [
+        _article(page, counts[edges[version] : edges[version + 1]], len(versions), rules)
+        for page, version in zip(pages, version_of)
     ]
-    texts, n_repeated = zip(*(results[version] for version in version_of))
-    return pa.table(
-        {
-            "page_id": shard["page_id"],
-            "url": shard["url"],
-            "text": pa.array(texts, pa.string()),
-            "n_blocks": np.diff(edges)[version_of],
-            "n_repeated": pa.array(n_repeated, pa.int64()),
-        }
+    return pa.table(_result_columns(shard, articles))
+
+
+def _extract_large_hosts(rows: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Count each run over all different pages of its host, and bring the counts to the pages."""
+    parsed = spread(rows, "page_id", "url").mapInArrow(
+        partial(_parse, rules=rules),
+        _after_ids(rows, "host string, text string, outline string, digest binary, size bigint"),
     )
+    # Page ids may be null or repeated. These numbers are a key, and are fixed once they are stored.
+    parsed = stored(parsed.withColumn("doc_id", F.monotonically_increasing_id()), "parsed-pages")
+    pages = with_leaders(parsed)
+    versions = pages.where(F.col("doc_id") == F.col("leader"))
+    lookups = [measured(versions.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])]
+
+    tokens = parsed.agg(F.sum("size")).first()[0]
+    for turn in range(_PASSES):
+        keys_of = partial(_keys_of_pass, width=rules.min_tokens, turn=turn)
+        shared = shared_keys(versions.select("doc_id", "text"), keys_of, tokens / _PASSES)
+        shared = shared.drop("n_keys").toDF("leader", f"keys_{turn}", f"holders_{turn}")
+        lookups.append(Lookup(stored(shared, "shared-runs"), ["leader"]))
+    counted = attach(pages, *lookups).drop("host", "size", "doc_id", "leader", "copies")
+    return counted.mapInArrow(partial(_extract_counted, rules=rules), _after_ids(rows, _RESULT))
+
+
+def _parse(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """A page's `text` has one token for its host, and then a line of tokens for each block."""
+    for batch in slices(batches, "html"):
+        texts, outlines = [], []
+        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            page = Page(html)
+            lines = (_token_line(block, rules.min_tokens) for block in page.blocks)
+            texts.append("\n".join([xxhash.xxh3_128_hexdigest(host.encode()), *lines]).encode())
+            outlines.append(page.outline())
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("page_id", "url", "host")},
+                "text": pa.array(texts, pa.string()),
+                "outline": pa.array(outlines, pa.string()),
+                "digest": pa.array([xxhash.xxh3_128_digest(text) for text in texts], pa.binary()),
+                "size": pa.array([text.count(b" ") for text in texts], pa.int64()),
+            }
+        )
+
+
+def _hashed_runs(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of parsed pages by line, and each run's page, start and key within its host."""
+    lines = pc.split_pattern(texts, "\n")
+    stream = spaced_words(lines.flatten())
+    edges = stream.offsets[offsets_of(pc.list_value_length(lines).to_numpy())]
+    sizes = np.maximum(np.diff(edges) - width, 0)
+    page, starts = owners_of(sizes), ranges(edges[:-1] + 1, sizes)
+    hashes = stream.hashes()
+    hosts = scramble(hashes[edges[:-1]])
+    return stream, page, starts, shingle_hashes(hashes, edges, width)[starts] ^ hosts[page]
+
+
+def _keys_of_pass(texts: pa.Array, width: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
+    _, page, _, keys = _hashed_runs(texts, width)
+    due = keys % _PASSES == turn
+    return page[due], keys[due]
+
+
+def _extract_counted(
+    batches: Iterator[pa.RecordBatch], rules: RepeatRules
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        shared, holders = (
+            pa.concat_arrays([batch[f"{name}_{turn}"].flatten() for turn in range(_PASSES)])
+            for name in ("keys", "holders")
+        )
+        stream, _, starts, keys = _hashed_runs(batch["text"], rules.min_tokens)
+        found = pc.index_in(pa.array(keys.view(np.int64)), shared).fill_null(-1).to_numpy()
+        n_pages = holders.to_numpy()[found[found >= 0]]
+        counts = _covering_counts(stream, starts[found >= 0], n_pages, rules)
+
+        articles, end = [], 0
+        columns = (batch[name].to_pylist() for name in ("text", "outline", "host_pages"))
+        for text, outline, host_pages in zip(*columns):
+            _, *lines = text.split("\n")
+            start, end = end + 1, end + 1 + len(lines)
+            page = Page.restored(outline, lines)
+            articles.append(_article(page, counts[start:end], host_pages, rules))
+        yield pa.record_batch(_result_columns(batch, articles))
+
+
+def _article(page: Page, counts: np.ndarray, host_pages: int, rules: RepeatRules) -> tuple:
+    """A page's text, its number of blocks, and the number of those that went as repeated."""
+    template_pages = max(rules.template_pages, math.ceil(rules.template_share * host_pages))
+    text, n_repeated = Layout(page, counts, template_pages).main_text()
+    return text, len(page.blocks), n_repeated
+
+
+def _result_columns(rows: pa.Table | pa.RecordBatch, articles: list[tuple]) -> dict:
+    texts, n_blocks, n_repeated = zip(*articles)
+    return {
+        "page_id": rows["page_id"],
+        "url": rows["url"],
+        "text": pa.array(texts, pa.string()),
+        "n_blocks": pa.array(n_blocks, pa.int64()),
+        "n_repeated": pa.array(n_repeated, pa.int64()),
+    }
 
 
 def _token_line(block: Block, min_tokens: int) -> str:
     """A block's words after a token for its place. A short label is padded to a full run."""
     padding = 1 if block.is_plain_prose else max(min_tokens - 1 - block.text.count(" "), 1)
-    return f"<{block.element.path}> " * padding + block.text
+    return f"<{block.element.path:x}> " * padding + block.text
 
 
 def _pages_per_block(pages: list[tuple[str, ...]], rules: RepeatRules) -> np.ndarray:
@@ -126,8 +237,14 @@ def _pages_per_block(pages: list[tuple[str, ...]], rules: RepeatRules) -> np.nda
     usable = (sizes[group] > 1) & (order + rules.min_tokens <= page_ends[page + 1])
     starts, group, page = order[usable], group[usable], page[usable]
     n_pages = np.bincount(np.unique(group * len(pages) + page) // len(pages))[group]
+    return _covering_counts(stream, starts, n_pages, rules)
+
 
-    by_token = np.ones(len(order), np.int64)
+def _covering_counts(
+    stream: Words, starts: np.ndarray, n_pages: np.ndarray, rules: RepeatRules
+) -> np.ndarray:
+    """For each line, the page count that the runs at `starts` reach on `min_coverage` of it."""
+    by_token = np.ones(len(stream.codes), np.int64)
     for step in range(rules.min_tokens):
         by_token[starts + step] = np.maximum(by_token[starts + step], n_pages)
     ascending = np.sort(owners_of(stream.counts) << 32 | by_token) & 0xFFFFFFFF

@@ -79,6 +79,24 @@ def test_a_large_host_gives_the_same_texts_in_shards(spark, as_if_large):
     assert found == sorted((*text, 2) for text in texts)
 
 
+def test_a_box_on_a_few_pages_of_a_large_host_is_removed(spark):
+    pages, texts = site("nameless", 300)
+    # Each of the four adverts stays on two pages.
+    pages[8:] = [(n, url, re.sub('<div class="k6">.*?</div>', "", p)) for n, url, p in pages[8:]]
+    found = extracted(spark, pages, "url", "text", rules=RepeatRules(shard_pages=40))
+    assert found == extracted(spark, pages, "url", "text") == sorted(texts)
+
+
+def test_shard_sizes_leave_the_result_as_it_is(spark, as_if_large):
+    pages = [page for layout in LAYOUTS for page in site(layout)[0]]
+    _, url, copied = site("nameless")[0][0]
+    pages += [(number, url, f"{copied}<!-- {number} -->") for number in range(60)]
+    pages += [(number, f"//mirror{number // 10}.example", copied) for number in range(11)]
+    odd = [None, "", "twice", "twice", "<p>é\u2028漢 😀\x00</p>", "<div>" * 5000 + "deep"]
+    pages += [(None, None, page) for page in odd] + [(1, "//blank.example", "")] * 6
+    assert extracted(spark, pages, rules=RepeatRules(shard_pages=4)) == extracted(spark, pages)
+
+
 def test_repeats_count_within_a_host_only(spark):
     pages = [(number, f"//host{number}.example/", page) for number, _, page in site("bare")[0]]
     assert extracted(spark, pages, "n_repeated") == [(0,)] * 12
