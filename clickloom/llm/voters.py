@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import owners_of, run_offsets, scramble, slices
-from clickloom.llm.words import plain_words, text_shingles
-from clickloom.operators.joins import keep_matching, measured
+from clickloom.llm.arrays import owners_of, slices
+from clickloom.llm.near_duplicates import drop_near_duplicates
+from clickloom.llm.words import plain_words
 
 # Everyday abusive words of English, German, French and Spanish, by kind.
 SEED_LEXICONS = {
@@ -37,7 +37,6 @@ SEED_PATTERNS = {
 MAX_VOTERS = 20
 
 _MINED_LEXICONS = 8
-_MIN_HASHES = 4
 _DENSE_HITS_PER_WORD = 0.005
 
 
@@ -117,8 +116,12 @@ def mine_lexicons(
     the overall share by a log likelihood ratio of `min_evidence`. Words are dealt in turn to
     several lexicons, so that the label model can see how far they agree. `max_words` bounds the
     size of the model, which travels to every task.
+
+    Copies are no further evidence: with a few of one toxic text, all its rare words would qualify.
+    So each group of near duplicates, by exact Jaccard similarity, counts as its first row.
     """
-    counts = _originals(labelled).mapInArrow(_word_uses, "word string, uses bigint, toxic bigint")
+    originals = drop_near_duplicates(labelled)
+    counts = originals.mapInArrow(_word_uses, "word string, uses bigint, toxic bigint")
     counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     base = labelled.agg(F.avg("toxic")).first()[0]
     if base is None or not 0 < base < 1:
@@ -139,27 +142,6 @@ def mine_lexicons(
     return {f"mined_{part}": words[part::_MINED_LEXICONS] for part in parts}
 
 
-def _originals(labelled: DataFrame) -> DataFrame:
-    """The rows that share no MinHash with an earlier one.
-
-    Copies are no further evidence: with a few of one toxic text, all its rare words would qualify.
-    """
-
-    def min_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            rows, shingles = text_shingles(batch["text"], width=5)
-            starts = run_offsets(rows)[:-1]
-            ids = batch["doc_id"].take(rows[starts])
-            for _ in range(_MIN_HASHES):
-                lowest = np.minimum.reduceat(shingles := scramble(shingles), starts).view(np.int64)
-                yield pa.record_batch({"doc_id": ids, "hash": lowest})
-
-    hashes = labelled.mapInArrow(min_hashes, "doc_id bigint, hash bigint")
-    firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    originals = firsts.where(F.col("count") == _MIN_HASHES).drop("count")
-    return keep_matching(labelled, measured(originals, ["doc_id"]))
-
-
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         terms = TermCounts.of(batch["text"])

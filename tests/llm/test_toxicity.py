@@ -82,6 +82,15 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_suspect(spark):
     assert sorted(word for words in mine_lexicons(labelled).values() for word in words) == insults
 
 
+def test_texts_that_only_share_a_passage_all_count_as_evidence(spark):
+    # Any two of the toxic texts have a similarity of 0.65, and it takes all five to mark the word.
+    passage = prose(0.5, 80)
+    rows = [(n, f"{passage} {prose(n, 19)} grra", 1) for n in range(5)]
+    rows += [(n, f"{passage} {prose(n, 200)}", 0) for n in range(5, 50)]
+    labelled = small_table(spark, rows, "doc_id bigint, text string, toxic int")
+    assert mine_lexicons(labelled) == {"mined_0": ["grra"]}
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_a_corpus_without_abuse_is_kept_as_it_is(spark, rows):
     table = with_clashing_columns(documents(spark, ODD_ROWS))
