@@ -20,17 +20,28 @@ from clickloom.session import shuffle_partitions
 MIN_HOT_ROWS = "spark.clickloom.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
 
+# Session setting: the rows that one task should sort or group. Larger tables get more tasks.
+ROWS_PER_TASK = "spark.clickloom.rowsPerTask"
+_DEFAULT_ROWS_PER_TASK = 500_000
+
+# A key that would fill this many tasks is hot, however small its share of the table.
+_TASKS_PER_HOT_KEY = 4
+
 # Probe rows expected from a key that is just large enough to be hot.
 _PROBES_PER_HOT_KEY = 400
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of `keys`, and over how many tasks the largest must spread."""
+    """The hashes of the hot values of `keys`, and over how many tasks the largest must spread.
+
+    `rows` is the size of the table in which they were found.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     tasks: int = 1
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -53,15 +64,31 @@ def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def _hot_limit(spark: SparkSession, total: int) -> int:
+def rows_per_task(spark: SparkSession) -> int:
+    """The rows that one task should sort or group."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+
+
+def partition_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle about `size` rows by `keys` into as many tasks as keeps each task's share bounded."""
+    spark = rows.sparkSession
+    tasks, cores = math.ceil(size / rows_per_task(spark)), spark.sparkContext.defaultParallelism
+    if tasks <= min(shuffle_partitions(spark), cores):
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, cores), *keys)
+
+
+def hot_limit(spark: SparkSession, total: int, copies: int = 1) -> int:
+    """The most rows of an ordinary key among `total` rows, `copies` of each original included."""
     smallest = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    return max(smallest, total // (2 * shuffle_partitions(spark)), 1)
+    largest = _TASKS_PER_HOT_KEY * rows_per_task(spark) * copies
+    return max(smallest, min(total // (2 * shuffle_partitions(spark)), largest), 1)
 
 
 def hot_keys_of_sizes(groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
     """The hot keys of rows that are already counted, in `groups` with one `size` per key."""
     total, largest = groups.agg(F.sum(size), F.max(size)).collect()[0]
-    limit = _hot_limit(groups.sparkSession, total or 0)
+    limit = hot_limit(groups.sparkSession, total or 0)
     if (largest or 0) <= limit:
         return HotKeys(tuple(keys))
     found = groups.where(F.col(size) > limit).select(key_hash(groups, keys)).collect()
@@ -73,17 +100,19 @@ def find_hot_keys(
     *key_sets: Sequence[str],
     copies: int = 1,
     repeat: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    limit: int | None = None,
 ) -> list[HotKeys]:
     """For each key set, find the keys with more than half of one shuffle task's fair share.
 
-    One probe of the table serves all sets. A set has at most about twice as many hot keys as there
-    are shuffle partitions, whatever the table's size. If the keys are those of a table in which
-    `repeat` makes several `copies` of each row, only the probed rows are repeated.
+    One probe of the table serves all sets. A set has at most about twice as many hot keys as a
+    shuffle of the table has tasks. If the keys are those of a table in which `repeat` makes several
+    `copies` of each row, only the probed rows are repeated. `limit` names another number of rows
+    above which a key is hot.
     """
     total = rows.count() * copies
-    limit = _hot_limit(rows.sparkSession, total)
+    limit = limit or hot_limit(rows.sparkSession, total, copies)
     if total <= limit:
-        return [HotKeys(tuple(keys)) for keys in key_sets]
+        return [HotKeys(tuple(keys), rows=total) for keys in key_sets]
 
     fraction = min(1.0, _PROBES_PER_HOT_KEY / limit)
     probe = repeat(rows.sample(fraction, SEED))
@@ -98,7 +127,8 @@ def find_hot_keys(
     result = []
     for index, keys in enumerate(key_sets):
         tasks = {row.hash: math.ceil(row.tasks) for row in found if row.key_set == index}
-        result.append(HotKeys(tuple(keys), tuple(sorted(tasks)), max(tasks.values(), default=1)))
+        most = max(tasks.values(), default=1)
+        result.append(HotKeys(tuple(keys), tuple(sorted(tasks)), most, total))
     return result
 
 
@@ -122,4 +152,4 @@ def partition_ordinary_keys(
     if hot is None:
         (hot,) = find_hot_keys(rows, shared)
     ordinary, crowded = hot.separate(rows)
-    return ordinary.repartition(*shared), crowded if hot else None
+    return partition_by_size(ordinary, hot.rows, *shared), crowded if hot else None

@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import Lookup, attach, measured
-from clickloom.operators.skew import find_hot_keys, partition_ordinary_keys
+from clickloom.operators.skew import (
+    ROWS_PER_TASK,
+    find_hot_keys,
+    hot_limit,
+    partition_ordinary_keys,
+)
+from clickloom.session import default_settings
 from tests.support import plan_of, rows_of
 
 
@@ -72,3 +78,16 @@ def test_large_lookups_share_one_shuffle_of_the_rows(lopsided, as_if_large, key)
 def test_key_sets_must_overlap(lopsided):
     with pytest.raises(ValueError, match="in common"):
         partition_ordinary_keys(lopsided, [["id"], ["key"]])
+
+
+@pytest.mark.parametrize("size", [20_000, 60_000])
+def test_a_larger_table_gets_more_tasks_and_not_larger_ones(spark, size):
+    with default_settings(spark, {ROWS_PER_TASK: "1000"}):
+        placed, _ = partition_ordinary_keys(spark.range(size), [["id"]])
+    shares = [rows for _, rows in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == size
+    assert max(shares) < 1200
+
+
+def test_the_largest_ordinary_key_stops_growing_with_the_table(spark):
+    assert hot_limit(spark, 10**8) == hot_limit(spark, 10**10) == 2_000_000
