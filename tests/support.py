@@ -65,3 +65,17 @@ def gap_by_app(scored: pd.DataFrame, train: pd.DataFrame, score: str = "score")
     rates = train.groupby("app").is_attributed.mean()
     converting = scored.app.isin(rates.index[rates > train.is_attributed.mean()])
     return scored[score][converting].mean() - scored[score][~converting].mean()
+
+
+def shuffled_rows(table: DataFrame) -> int:
+    """Compute `table`, and count the rows that the shuffles of its plan wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan().executedPlan())
