@@ -23,7 +23,12 @@ from clickloom.functions.vectors import as_lists, as_matrix, dense_codes
 from clickloom.operators.joins import Lookup, attach, can_broadcast, join_on_keys, salted_join
 from clickloom.operators.skew import find_hot_keys
 from clickloom.session import shuffle_partitions
-from clickloom.sources.storage import materialize, scratch_folder, write_table
+from clickloom.sources.storage import (
+    materialize,
+    materialize_compactly,
+    scratch_folder,
+    write_table,
+)
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -257,13 +262,67 @@ def _by_join(
     cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
 ) -> TopicCounts:
     """Keep both sides as tables. Only totals per matrix are gathered, so either may be any size."""
-    summed = sum_per_topic("counts", schedule.topics)
     cells, twins = _distinct_rows(cells)
+    columns = materialize(columns)
+    lone = schedule.restart and all(
+        cells.groupBy(*side).count().where("count > 1").isEmpty() for side in (_COLUMN, _ROW)
+    )
+    solve = _in_place if lone else _by_exchange
+    by_row, by_column = solve(cells, columns, vocabularies, schedule)
+    of_twins = attach(twins, Lookup(by_row.withColumnRenamed("row", "twin"), ["matrix", "twin"]))
+    return TopicCounts(by_row.unionByName(of_twins.drop("twin").dropna(subset="counts")), by_column)
+
+
+def _in_place(
+    cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
+) -> TopicCounts:
+    """Solve cells that share no row and no column, as those of one-token documents, where they lie.
+
+    They affect each other only through the totals per matrix, so a pass needs no shuffle.
+    """
+    topics, prior = schedule.topics, schedule.prior
+
+    def totals_of(table: DataFrame, name: str) -> np.ndarray:
+        totals = np.zeros((topics, len(vocabularies)))
+        for matrix, counts in table.groupBy("matrix").agg(sum_per_topic(name, topics)).collect():
+            totals[:, matrix] = counts
+        return totals
+
+    def split(table: DataFrame, totals: np.ndarray) -> DataFrame:
+        norms = schedule.pull(totals + np.array(vocabularies) * prior, np.exp)
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pull = schedule.pull(as_matrix(batch["counts"], topics) + prior, np.exp)
+                weights = np.ascontiguousarray(pull / norms[:, batch["matrix"].to_numpy()])
+                lengths, clicks = np.ones(len(batch), np.int64), batch["occurrences"].to_numpy()
+                parts, _ = _refine(np.zeros(weights.shape), lengths, clicks, weights, schedule)
+                yield batch.drop_columns("counts").append_column("counts", as_lists(parts))
+
+        return materialize_compactly(table.mapInArrow(scan, table.schema.toNullable()))
+
+    kept = [*_ROW, "column", "occurrences", "copies", "base"]
+    found = join_on_keys(cells, columns, _COLUMN, "inner")
+    found = split(found.select(*kept, F.col("start").alias("counts")), totals_of(columns, "start"))
+    added = [F.col("counts")[topic] * F.col("copies") for topic in range(topics)]
+    current = F.array(*[F.col("base")[topic] + added[topic] for topic in range(topics)])
+    base = totals_of(columns, "base")
+    for _ in range(schedule.passes - 1):
+        totals = base + totals_of(found.withColumn("counts", F.array(*added)), "counts")
+        found = split(found.withColumn("counts", current), totals)
+    by_column = found.select(*_COLUMN, F.array(*added).alias("counts"))
+    return TopicCounts(found.select(*_ROW, "counts"), by_column)
+
+
+def _by_exchange(
+    cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
+) -> TopicCounts:
+    """Each pass joins the cells with the columns, groups them by row and sums them by column."""
+    summed = sum_per_topic("counts", schedule.topics)
     (hot,) = find_hot_keys(cells, _COLUMN)
     any_cut = not cells.dropna(subset="piece").isEmpty()
     pack = F.sort_array(F.collect_list(F.struct("column", "occurrences", "counts"))).alias("cells")
 
-    columns = materialize(columns)
     base = columns.select(*_COLUMN, F.col("base").alias("counts"))
     current = columns.select(*_COLUMN, F.col("start").alias("counts"))
     folder = scratch_folder(cells.sparkSession, "topics")
@@ -282,8 +341,7 @@ def _by_join(
         by_row, by_column = _row_sums(sums), sums.where("NOT is_row").drop("is_row")
         by_column = by_column.withColumnRenamed("value", "column")
         current = base.unionByName(by_column)
-    of_twins = attach(twins, Lookup(by_row.withColumnRenamed("row", "twin"), ["matrix", "twin"]))
-    return TopicCounts(by_row.unionByName(of_twins.drop("twin").dropna(subset="counts")), by_column)
+    return TopicCounts(by_row, by_column)
 
 
 def _distinct_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
