@@ -1,6 +1,7 @@
 """Reports that describe click logs before any model sees them."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from clickloom.operators.logs import (
     stack_key_sets,
     union_rows,
 )
+from clickloom.operators.skew import find_hot_keys, partition_ordinary_keys, rows_per_task
 from clickloom.schema import LABEL
 from clickloom.session import small_table
-from clickloom.sources.storage import materialize
+from clickloom.sources.storage import materialize, materialize_compactly
 
 
 def columns_of_type(rows: DataFrame, *types: type) -> list[str]:
@@ -104,20 +106,30 @@ def grouping_profile(clicks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How finely each non-empty subset of `columns` groups the clicks.
 
     List the column with the most values first: the half of the subsets that lack it are rolled up
-    from a much smaller table.
+    from a much smaller table. The other half are all counted after one shuffle by that column.
     """
     finest, *others = columns
-    cells = materialize(clicks.groupBy(*columns).agg(F.count("*").alias("clicks")))
+    cells = materialize_compactly(clicks.groupBy(*columns).agg(F.count("*").alias("clicks")))
     coarse = cells.groupBy(*others).agg(F.sum("clicks").alias("clicks"))
     subsets = key_subsets(columns)
 
-    def group_sizes(source: DataFrame, with_finest: bool) -> DataFrame:
+    def group_sizes(source: DataFrame, with_finest: bool, *placed: str) -> DataFrame:
         chosen = {name: keys for name, keys in subsets.items() if (finest in keys) == with_finest}
         copies, keys = stack_key_sets(source, chosen)
-        sizes = copies.groupBy(*keys).agg(F.sum("clicks").alias("clicks"))
+        sizes = copies.groupBy(*placed, *keys).agg(F.sum("clicks").alias("clicks"))
         return sizes.select(key_set_name(chosen), "clicks")
 
-    parts = [group_sizes(cells, True), *([group_sizes(coarse, False)] if others else [])]
+    # A task makes a group per subset of each cell, and four groups weigh about one sorted click.
+    weight = len(subsets) // 8 + 1
+    owned = cells.withColumn("_owner", F.col(finest))
+    (hot,) = find_hot_keys(owned, ["_owner"], limit=rows_per_task(cells.sparkSession) // weight)
+    hot = replace(hot, rows=hot.rows * weight)
+    ordinary, crowded = partition_ordinary_keys(owned, [["_owner"]], hot)
+    parts = [group_sizes(ordinary, True, "_owner")]
+    if crowded is not None:
+        parts.append(group_sizes(crowded, True))
+    if others:
+        parts.append(group_sizes(coarse, False))
     return (
         with_placeholders(union_rows(parts), "key_columns", subsets)
         .groupBy("key_columns")
