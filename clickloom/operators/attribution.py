@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import epoch_micros, whole_seconds
 from clickloom.operators.joins import Lookup, attach, keep_matching, measured
+from clickloom.operators.skew import key_hash
 from clickloom.operators.timeline import TIES_INCLUDED, Timeline, Total, scan_timelines
 from clickloom.schema import LABEL
-from clickloom.sources.storage import materialize
+from clickloom.sources.storage import materialize_compactly
 
 
 def trace_downloads(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,16 +31,17 @@ def trace_downloads(log: DataFrame, keys: Sequence[str]) -> DataFrame:
         epoch_micros(F.col("click_time")).alias("own_time"),
         click.alias("own"),
     )
-    clicks = log.dropna(subset="click_time")
-    if (converting := measured(downloads.select(*keys).distinct(), keys)).is_small:
-        clicks = keep_matching(clicks, converting)
+    # Only keys with a download matter. A hash that lets another key through changes no result.
+    hashed = key_hash(log, keys).alias("_key")
+    converting = measured(downloads.select(hashed).distinct(), ["_key"])
+    clicks = keep_matching(log.dropna(subset="click_time").select("*", hashed), converting)
     instants = clicks.groupBy(*keys, epoch_micros(F.col("click_time")).alias("time")).agg(
         F.count("*").alias("clicks"), F.max(click).alias("last")
     )
 
-    events = materialize(instants.unionByName(downloads, allowMissingColumns=True))
+    events = materialize_compactly(instants.unionByName(downloads, allowMissingColumns=True))
     so_far = Timeline(keys, {"candidates": Total(F.col("clicks"), TIES_INCLUDED)})
-    events = materialize(scan_timelines(events, F.col("time"), so_far))
+    events = materialize_compactly(scan_timelines(events, F.col("time"), so_far))
     place = [*keys, "candidates"]
     instants = events.dropna(subset="clicks").select(*place, "last", F.col("time").alias("at"))
     traced = attach(events.where(F.isnull("clicks")).drop("last"), Lookup(instants, place))
