@@ -5,18 +5,25 @@ lets a topic model find keys with similar habits. In sequence form a key's whole
 values is its only token, so keys resemble each other only if their lists are equal.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.fields import token_text
 from clickloom.operators.encoding import Dictionaries
-from clickloom.operators.joins import Lookup, attach
-from clickloom.operators.logs import CLICK_KEY, log_order
+from clickloom.operators.joins import Lookup, attach, join_on_keys
+from clickloom.operators.logs import CLICK_KEY, log_order, union_rows
 from clickloom.operators.ordering import RANGE, by_range, in_ranges, number_within
-from clickloom.operators.skew import partition_ordinary_keys
+from clickloom.operators.skew import (
+    find_hot_keys,
+    hot_limit,
+    partition_ordinary_keys,
+    rows_per_task,
+)
 from clickloom.sources.storage import materialize
 
 # `device` is left out: one model makes most clicks, so it says little about the others.
@@ -132,13 +139,61 @@ def _fingerprint(token: str) -> Column:
     return F.struct(*halves)
 
 
+def _in_stretches(bound: DataFrame, tasks: int) -> DataFrame:
+    """Number stretches of the log in `_stretch`, which rises in log order. No row has to move."""
+    placed = bound.withColumn("_place", F.coalesce(F.col("id").cast("double"), F.lit(-math.inf)))
+    cuts = placed.approxQuantile("_place", [n / tasks for n in range(1, tasks)], 0.25 / tasks)
+    splits = sorted({-math.inf, *([cut for cut in cuts if math.isfinite(cut)] or [0.0]), math.inf})
+    placed = Bucketizer(splits=splits, inputCol="_place", outputCol="_stretch").transform(placed)
+    stretch = F.col("_stretch").cast("int") + F.when(log_order()[0], tasks).otherwise(0)
+    return placed.select(*bound.columns, stretch.alias("_stretch"))
+
+
+def _positioned(
+    bound: DataFrame, key: Sequence[str], copies: int, repeat: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The `copies` that `repeat` makes of each click, with their `position` within their `key`.
+
+    Ordinary keys come in one table and are numbered by a task each. Hot keys come in another: the
+    log is shuffled once, by stretch, and a key's numbers go on from its count in earlier stretches.
+    """
+    spark, size = bound.sparkSession, bound.count()
+    limit = min(hot_limit(spark, size), rows_per_task(spark))
+    (hot,) = find_hot_keys(bound, key, copies=copies, repeat=repeat, limit=limit)
+
+    def position(*group: str) -> Column:
+        in_order = Window.partitionBy(*group).orderBy(*log_order())
+        return F.row_number().over(in_order).cast("bigint") - 1
+
+    ordinary = partition_ordinary_keys(repeat(bound), [key], hot)[0]
+    ordinary = ordinary.withColumn("position", position(*key))
+    if not hot:
+        return [ordinary]
+
+    tasks = max(math.ceil(size / rows_per_task(spark)), spark.sparkContext.defaultParallelism, 2)
+    stretches = _in_stretches(bound, tasks)
+    sizes = hot.separate(repeat(stretches))[1].groupBy(*key, "_stretch").count()
+    through = F.sum("count").over(Window.partitionBy(*key).orderBy("_stretch"))
+    earlier = sizes.select(*key, "_stretch", (through - F.col("count")).alias("_earlier"))
+    crowded = hot.separate(repeat(stretches.repartitionById(tasks, "_stretch")))[1]
+    crowded = join_on_keys(
+        crowded.withColumn("position", position("_stretch", *key)),
+        earlier.repartitionById(tasks, "_stretch").hint("shuffle_hash"),
+        key,
+        plain=["_stretch"],
+    )
+    return [ordinary, crowded.withColumn("position", F.col("position") + F.col("_earlier"))]
+
+
 def _fingerprinted_keys(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Per pair and key, its sequence's length and fingerprint and where its `first` click is."""
     key_columns = list(dict.fromkeys(key for key, _ in pairs))
     token_columns = list(dict.fromkeys(token for _, token in pairs))
-    key = ["key_column", "key_value"]
-    keyed = [F.struct(F.lit(name), F.col(name).cast("bigint")) for name in key_columns]
-    clicks = bound.select(*CLICK_KEY, *token_columns, F.inline(F.array(*keyed)).alias(*key))
+    key = ["key_number", "key_value"]
+    values = F.array(*[F.col(name).cast("bigint") for name in key_columns])
+
+    def keyed(clicks: DataFrame) -> DataFrame:
+        return clicks.select("*", F.posexplode_outer(values).alias(*key))
 
     # Two minima of numbers keep this a hash aggregation, which one minimum of structs would not.
     first_in_train = F.min(F.when(F.col("split") == "train", F.col("id")))
@@ -147,15 +202,17 @@ def _fingerprinted_keys(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         F.struct(F.lit(token).alias("token_column"), _fingerprint(token).alias("fingerprint"))
         for token in token_columns
     ]
+    summary = [
+        F.count("*").alias("sequence_length"),
+        first.alias("first"),
+        F.array(*fingerprints).alias("fingerprints"),
+    ]
+    clicks = bound.select(*CLICK_KEY, *dict.fromkeys(key_columns + token_columns))
+    parts = _positioned(clicks, key, len(key_columns), keyed)
     return (
-        number_within(clicks, key, log_order(), "position")
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("sequence_length"),
-            first.alias("first"),
-            F.array(*fingerprints).alias("fingerprints"),
-        )
-        .select(*key, "sequence_length", "first", F.inline("fingerprints"))
+        union_rows([part.groupBy(*key).agg(*summary) for part in parts])
+        .withColumn("key_column", F.lit(key_columns)[F.col("key_number")])
+        .select("key_column", "key_value", "sequence_length", "first", F.inline("fingerprints"))
         .where(F.struct(*PAIR).isin(*[F.struct(*_pair_fields(pair)) for pair in pairs]))
     )
 
