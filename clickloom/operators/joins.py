@@ -12,6 +12,7 @@ from clickloom.operators.skew import (
     find_hot_keys,
     key_hash,
     partition_ordinary_keys,
+    tasks_for,
 )
 from clickloom.session import concurrently, shuffle_partitions
 from clickloom.sources.storage import materialize
@@ -129,27 +130,38 @@ def attach_to_hot(crowded: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 def _join_in_turn(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     columns, hot_sets = rows.columns, find_hot_keys(rows, *[lookup.keys for lookup in lookups])
     for lookup, hot in zip(lookups, hot_sets):
-        rows = salted_join(rows, lookup.table, hot, columns)
+        size = max(hot.rows, lookup.size) if lookup.size else 0
+        rows = salted_join(rows, lookup.table, hot, columns, size)
     return rows
 
 
-def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, by: Sequence[str]) -> DataFrame:
+def _routed(table: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle by `keys` into that many tasks, and note each row's task in `_task`."""
+    task = F.pmod(key_hash(table, keys), tasks).cast("int")
+    return table.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, by: Sequence[str], size: int = 0
+) -> DataFrame:
     """`attach` for known hot keys: spread their rows over salts, and repeat their lookup rows.
 
     A salt comes from the columns `by`, so a row goes to the same task when a stage is run again.
+    If `table` is too large to broadcast, give the `size` of the larger side to bound the tasks.
     """
-    if not hot:
-        return join_on_keys(rows, table, hot.keys)
-    # More salts than tasks, because several salts may hash to the same partition.
-    salts = 4 * hot.tasks
-    salt = F.when(hot.matches(rows), F.pmod(F.xxhash64(*by), salts).cast("int")).otherwise(0)
-    last = F.when(hot.matches(table), salts - 1).otherwise(0)
-    return join_on_keys(
-        rows.withColumn("_salt", salt),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last))),
-        hot.keys,
-        plain=["_salt"],
-    ).drop("_salt")
+    plain = []
+    if hot:
+        # More salts than tasks, because several salts may hash to the same partition.
+        salts = 4 * hot.tasks
+        salt = F.when(hot.matches(rows), F.pmod(F.xxhash64(*by), salts).cast("int")).otherwise(0)
+        last = F.when(hot.matches(table), salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", salt)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        plain.append("_salt")
+    if (tasks := tasks_for(rows.sparkSession, size)) > shuffle_partitions(rows.sparkSession):
+        rows, table = [_routed(side, [*hot.keys, *plain], tasks) for side in (rows, table)]
+        plain.append("_task")
+    return join_on_keys(rows, table, hot.keys, plain=plain).drop(*plain)
 
 
 def with_group_totals(
@@ -162,13 +174,18 @@ def with_group_totals(
 
     Ordinary rows are shuffled once, by the columns all sets share, and every total is a window over
     that partitioning; `over` gives the window form of an aggregate that lacks one. Rows of hot keys
-    are pre-aggregated and joined instead.
+    are pre-aggregated and joined instead. That is cheap, so any key that fills a task is hot here.
     """
-    ordinary, crowded = partition_ordinary_keys(rows, key_sets.values())
+    result, crowded = partition_ordinary_keys(rows, key_sets.values(), tasks_per_key=1)
     over = over or total.over
-    result = ordinary.withColumns(
-        {name: over(Window.partitionBy(*keys)) for name, keys in key_sets.items()}
-    )
+    # A task holds all its sorts at once, so a set reuses the sort of a longer one that it begins.
+    order = ()
+    for name in sorted(key_sets, key=lambda name: tuple(key_sets[name]), reverse=True):
+        keys = tuple(key_sets[name])
+        if order[: len(keys)] != keys:
+            result, order = result.sortWithinPartitions(*keys), keys
+        result = result.withColumn(name, over(Window.partitionBy(*keys)))
+    result = result.select(*dict.fromkeys([*rows.columns, *key_sets]))
     if crowded is None:
         return result
     lookups = [

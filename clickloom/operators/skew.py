@@ -69,6 +69,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """The tasks for a shuffle of `size` rows: the session's, or more if those would be too full."""
+    return max(shuffle_partitions(spark), math.ceil(size / rows_per_task(spark)))
+
+
 def partition_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """Shuffle about `size` rows by `keys` into as many tasks as keeps each task's share bounded."""
     spark = rows.sparkSession
@@ -78,10 +83,12 @@ def partition_by_size(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, cores), *keys)
 
 
-def hot_limit(spark: SparkSession, total: int, copies: int = 1) -> int:
+def hot_limit(
+    spark: SparkSession, total: int, copies: int = 1, tasks_per_key: int = _TASKS_PER_HOT_KEY
+) -> int:
     """The most rows of an ordinary key among `total` rows, `copies` of each original included."""
     smallest = int(spark.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-    largest = _TASKS_PER_HOT_KEY * rows_per_task(spark) * copies
+    largest = tasks_per_key * rows_per_task(spark) * copies
     return max(smallest, min(total // (2 * shuffle_partitions(spark)), largest), 1)
 
 
@@ -101,16 +108,17 @@ def find_hot_keys(
     copies: int = 1,
     repeat: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     limit: int | None = None,
+    tasks_per_key: int = _TASKS_PER_HOT_KEY,
 ) -> list[HotKeys]:
     """For each key set, find the keys with more than half of one shuffle task's fair share.
 
     One probe of the table serves all sets. A set has at most about twice as many hot keys as a
     shuffle of the table has tasks. If the keys are those of a table in which `repeat` makes several
     `copies` of each row, only the probed rows are repeated. `limit` names another number of rows
-    above which a key is hot.
+    above which a key is hot; without it, any key that would fill `tasks_per_key` tasks is.
     """
     total = rows.count() * copies
-    limit = limit or hot_limit(rows.sparkSession, total, copies)
+    limit = limit or hot_limit(rows.sparkSession, total, copies, tasks_per_key)
     if total <= limit:
         return [HotKeys(tuple(keys), rows=total) for keys in key_sets]
 
@@ -139,7 +147,10 @@ def common_keys(key_sets: Iterable[Sequence[str]]) -> list[str]:
 
 
 def partition_ordinary_keys(
-    rows: DataFrame, key_sets: Iterable[Sequence[str]], hot: HotKeys | None = None
+    rows: DataFrame,
+    key_sets: Iterable[Sequence[str]],
+    hot: HotKeys | None = None,
+    tasks_per_key: int = _TASKS_PER_HOT_KEY,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Shuffle the rows of ordinary keys once, in a way that serves all of `key_sets`.
 
@@ -150,6 +161,6 @@ def partition_ordinary_keys(
     if not shared:
         raise ValueError("the key sets must have a column in common")
     if hot is None:
-        (hot,) = find_hot_keys(rows, shared)
+        (hot,) = find_hot_keys(rows, shared, tasks_per_key=tasks_per_key)
     ordinary, crowded = hot.separate(rows)
     return partition_by_size(ordinary, hot.rows, *shared), crowded if hot else None

@@ -79,3 +79,8 @@ def shuffled_rows(table: DataFrame) -> int:
 
     table.collect()
     return below(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def largest_partition(table: DataFrame) -> int:
+    """The most rows that any task of the last stage returns."""
+    return max(rows.size() for rows in table._jdf.javaRDD().glom().collect())
