@@ -97,12 +97,11 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def _join_together(rows: DataFrame, lookups: Sequence[Lookup], shared: Sequence[str]) -> DataFrame:
     """Send `rows` and all lookups to tasks by their shared keys, and do every join there."""
-    tasks = shuffle_partitions(rows.sparkSession)
     (hot,) = find_hot_keys(rows, shared)
+    tasks = tasks_for(rows.sparkSession, max(hot.rows, *[lookup.size for lookup in lookups]))
 
     def routed(table: DataFrame) -> DataFrame:
-        task = F.pmod(key_hash(table, shared), tasks).cast("int")
-        return hot.separate(table)[0].withColumn("_task", task).repartitionById(tasks, "_task")
+        return _routed(hot.separate(table)[0], shared, tasks)
 
     # Spark would redo a hash partitioning by only some of a join's keys, but it keeps one by
     # explicit task number as long as that number is among them.
