@@ -1,6 +1,7 @@
 """Tables of documents: their keys, their size, and the intermediate results made from them."""
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,23 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_by(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like `stored`, but in `buckets` by `key`, so that grouping by it moves no row.
+
+    A task writes a file for each bucket that it has rows of, so it should hold few values of `key`.
+    """
+    spark, name = rows.sparkSession, f"clickloom_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, purpose)
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    with default_settings(spark, RELEASE_SHUFFLES):
+        writer = rows.write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+    table = spark.table(name)
+    # The plan now knows the buckets, and an external table's files outlive its catalog entry.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` is not in `unwanted`, with their columns in order."""
     other_id = unused_name(docs, "unwanted_id")

@@ -22,23 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.llm.arrays import offsets_of, owners_of, ranges, scramble, slices
+from clickloom.llm.arrays import SLICE_ROWS, offsets_of, owners_of, ranges, scramble, slices
 from clickloom.llm.articles import Layout
-from clickloom.llm.documents import group_count, stored, valid_text, with_leaders
+from clickloom.llm.documents import group_count, stored, stored_by, valid_text, with_leaders
 from clickloom.llm.markup import Block, Page
 from clickloom.llm.sharing import shared_keys
 from clickloom.llm.suffix_arrays import equal_windows
 from clickloom.llm.words import Words, shingle_hashes, spaced_words
-from clickloom.operators.joins import Lookup, attach, measured
+from clickloom.operators.joins import attach, keep_matching, measured
+from clickloom.operators.logs import union_rows
 from clickloom.session import spread
 from clickloom.sources.storage import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _SHARDS_PER_TASK = 2
+_SHARDS_PER_BUCKET = 4
 _RESULT = "text string, n_blocks bigint, n_repeated bigint"
 
 # The hashes of all runs outweigh the pages, so each pass shuffles only its share of the hashes.
-_PASSES = 2
+_PASSES = 4
+
+# A parsed page's number holds its task, its slice of that task and its place in that slice.
+_PLACE_BITS = SLICE_ROWS.bit_length()
+_SLICE_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,8 @@ def extract_main_text(pages: DataFrame, rules: RepeatRules = RepeatRules()) -> D
         return _extract_small_hosts(rows, tasks, rules)
     rows = attach(rows, large)
     small = _extract_small_hosts(rows.where(F.col("load").isNull()).drop("load"), tasks, rules)
-    return small.union(_extract_large_hosts(rows.where(~fits).drop("load"), rules))
+    buckets = group_count(rows, large.table.agg(F.sum("load")).first()[0], _SHARDS_PER_BUCKET)
+    return small.union(_extract_large_hosts(rows.where(~fits).drop("load"), buckets, rules))
 
 
 def _after_ids(rows: DataFrame, columns: str) -> StructType:
@@ -119,31 +126,52 @@ def _extract_shard(shard: pa.Table, rules: RepeatRules) -> pa.Table:
     return pa.table(_result_columns(shard, articles))
 
 
-def _extract_large_hosts(rows: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Count each run over all different pages of its host, and bring the counts to the pages."""
+def _extract_large_hosts(rows: DataFrame, buckets: int, rules: RepeatRules) -> DataFrame:
+    """Count each run over all different pages of its host, and bring the counts to the pages.
+
+    The pages are stored by the slice in which they were parsed, and never move again.
+    """
+    columns = "host string, text string, outline string, digest binary, size bigint, doc_id bigint"
     parsed = spread(rows, "page_id", "url").mapInArrow(
-        partial(_parse, rules=rules),
-        _after_ids(rows, "host string, text string, outline string, digest binary, size bigint"),
+        partial(_parse, rules=rules), _after_ids(rows, columns)
     )
     # Page ids may be null or repeated. These numbers are a key, and are fixed once they are stored.
-    parsed = stored(parsed.withColumn("doc_id", F.monotonically_increasing_id()), "parsed-pages")
+    task = F.shiftleft(F.spark_partition_id().cast("bigint"), _SLICE_BITS + _PLACE_BITS)
+    parsed = parsed.withColumn("doc_id", task + F.col("doc_id"))
+    parsed = parsed.withColumn("slice", F.shiftright("doc_id", _PLACE_BITS))
+    parsed = stored_by(parsed, "parsed-pages", "slice", buckets)
     pages = with_leaders(parsed)
     versions = pages.where(F.col("doc_id") == F.col("leader"))
-    lookups = [measured(versions.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])]
+    sizes = measured(versions.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
 
-    tokens = parsed.agg(F.sum("size")).first()[0]
+    tokens, passes = parsed.agg(F.sum("size")).first()[0], []
     for turn in range(_PASSES):
         keys_of = partial(_keys_of_pass, width=rules.min_tokens, turn=turn)
         shared = shared_keys(versions.select("doc_id", "text"), keys_of, tokens / _PASSES)
-        shared = shared.drop("n_keys").toDF("leader", f"keys_{turn}", f"holders_{turn}")
-        lookups.append(Lookup(stored(shared, "shared-runs"), ["leader"]))
-    counted = attach(pages, *lookups).drop("host", "size", "doc_id", "leader", "copies")
-    return counted.mapInArrow(partial(_extract_counted, rules=rules), _after_ids(rows, _RESULT))
+        passes.append(stored(shared.drop("n_keys"), "shared-runs"))
+    shared = union_rows(passes).withColumnRenamed("doc_id", "leader")
+
+    copies = pages.where(F.shiftright("leader", _PLACE_BITS) != F.col("slice"))
+    copied = keep_matching(shared, measured(copies.select("leader").distinct(), ["leader"]))
+    counts = [
+        attach(parsed.select("slice", "host").distinct(), sizes),
+        shared.mapInArrow(_by_slice, "slice bigint, keys array<bigint>, holders array<bigint>"),
+        copied.join(copies.select("slice", "leader").distinct(), "leader").drop("leader"),
+    ]
+    counts = union_rows(counts, fill_missing=True)
+    counts = counts.withColumnsRenamed({"slice": "for_slice", "host": "for_host"})
+
+    def extract(own: pa.Table, counted: pa.Table) -> pa.Table:
+        return _extract_counted(own, counted, rules)
+
+    by_slice = parsed.select("slice", "page_id", "url", "text", "outline", "host").groupBy("slice")
+    together = by_slice.cogroup(counts.groupBy("for_slice"))
+    return together.applyInArrow(extract, _after_ids(rows, _RESULT))
 
 
 def _parse(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
     """A page's `text` has one token for its host, and then a line of tokens for each block."""
-    for batch in slices(batches, "html"):
+    for number, batch in enumerate(slices(batches, "html")):
         texts, outlines = [], []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = Page(html)
@@ -157,6 +185,7 @@ def _parse(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa
                 "outline": pa.array(outlines, pa.string()),
                 "digest": pa.array([xxhash.xxh3_128_digest(text) for text in texts], pa.binary()),
                 "size": pa.array([text.count(b" ") for text in texts], pa.int64()),
+                "doc_id": (number << _PLACE_BITS) + np.arange(len(batch)),
             }
         )
 
@@ -175,31 +204,40 @@ def _hashed_runs(texts: pa.Array, width: int) -> tuple[Words, np.ndarray, np.nda
 
 def _keys_of_pass(texts: pa.Array, width: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
     _, page, _, keys = _hashed_runs(texts, width)
-    due = keys % _PASSES == turn
+    # Keys that agree in their top 16 bits go in one pass, where those bits compress well.
+    due = (keys >> 48) % _PASSES == turn
     return page[due], keys[due]
 
 
-def _extract_counted(
-    batches: Iterator[pa.RecordBatch], rules: RepeatRules
-) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        shared, holders = (
-            pa.concat_arrays([batch[f"{name}_{turn}"].flatten() for turn in range(_PASSES)])
-            for name in ("keys", "holders")
-        )
-        stream, _, starts, keys = _hashed_runs(batch["text"], rules.min_tokens)
-        found = pc.index_in(pa.array(keys.view(np.int64)), shared).fill_null(-1).to_numpy()
-        n_pages = holders.to_numpy()[found[found >= 0]]
-        counts = _covering_counts(stream, starts[found >= 0], n_pages, rules)
-
-        articles, end = [], 0
-        columns = (batch[name].to_pylist() for name in ("text", "outline", "host_pages"))
-        for text, outline, host_pages in zip(*columns):
-            _, *lines = text.split("\n")
-            start, end = end + 1, end + 1 + len(lines)
-            page = Page.restored(outline, lines)
-            articles.append(_article(page, counts[start:end], host_pages, rules))
-        yield pa.record_batch(_result_columns(batch, articles))
+def _by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the shared runs by slice, each once however many of the slice's pages have it."""
+    for batch in batches:
+        owners = batch["leader"].to_numpy().repeat(batch["keys"].value_lengths().to_numpy())
+        runs = {name: batch[name].flatten() for name in ("keys", "holders")}
+        table = pa.table({"slice": owners >> _PLACE_BITS, **runs})
+        distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
+        groups = distinct.sort_by("holders").group_by("slice", use_threads=False)
+        listed = groups.aggregate([(name, "list") for name in runs])
+        yield from listed.rename_columns({f"{name}_list": name for name in runs}).to_batches()
+
+
+def _extract_counted(pages: pa.Table, counted: pa.Table, rules: RepeatRules) -> pa.Table:
+    """The articles of a slice of parsed `pages`, given what was `counted` for their versions."""
+    shared, holders = (counted[name].combine_chunks().flatten() for name in ("keys", "holders"))
+    stream, _, starts, keys = _hashed_runs(pages["text"].combine_chunks(), rules.min_tokens)
+    found = pc.index_in(pa.array(keys.view(np.int64)), shared).fill_null(-1).to_numpy()
+    n_pages = holders.to_numpy()[found[found >= 0]]
+    counts = _covering_counts(stream, starts[found >= 0], n_pages, rules)
+    host_pages = dict(zip(counted["for_host"].to_pylist(), counted["host_pages"].to_pylist()))
+
+    articles, end = [], 0
+    columns = (pages[name].to_pylist() for name in ("text", "outline", "host"))
+    for text, outline, host in zip(*columns):
+        _, *lines = text.split("\n")
+        start, end = end + 1, end + 1 + len(lines)
+        page = Page.restored(outline, lines)
+        articles.append(_article(page, counts[start:end], host_pages[host], rules))
+    return pa.table(_result_columns(pages, articles))
 
 
 def _article(page: Page, counts: np.ndarray, host_pages: int, rules: RepeatRules) -> tuple:

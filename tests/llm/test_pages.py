@@ -10,7 +10,7 @@ from clickloom.llm import queries
 from clickloom.llm.pages import RepeatRules, extract_main_text
 from clickloom.session import small_table
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
-from tests.support import rows_of, sql_frame
+from tests.support import plan_of, rows_of, sql_frame
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -97,6 +97,15 @@ def test_shard_sizes_leave_the_result_as_it_is(spark, as_if_large):
     assert extracted(spark, pages, rules=RepeatRules(shard_pages=4)) == extracted(spark, pages)
 
 
+def test_the_parsed_pages_of_a_large_host_are_never_shuffled(spark, as_if_large):
+    pages, texts = site("semantic")
+    found = extract_main_text(small_table(spark, pages, PAGES), RepeatRules(shard_pages=4))
+    (scan,) = [line for line in plan_of(found).splitlines() if re.search("Scan.*outline#", line)]
+    assert "Bucketed: true" in scan
+    assert set(rows_of(found, "url", "text")) == set(texts)
+    assert not spark.catalog.listTables(pattern="clickloom_*")
+
+
 def test_repeats_count_within_a_host_only(spark):
     pages = [(number, f"//host{number}.example/", page) for number, _, page in site("bare")[0]]
     assert extracted(spark, pages, "n_repeated") == [(0,)] * 12
