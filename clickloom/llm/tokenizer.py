@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from clickloom.llm.arrays import offsets_of
+from clickloom.llm.arrays import offsets_of, pack, ranges, unpack
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -21,6 +21,9 @@ _SPLIT = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$
 _LONG_GAP_CHARS = 100_000
 _LONG_GAP = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{_LONG_GAP_CHARS},}}+(?=.)", re.DOTALL)
 
+# Whether a character that starts with a given byte of UTF-8 is sure not to be white space.
+_IS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+
 # From a batch of texts to all their token ids and the offsets of the texts among those.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -55,21 +58,58 @@ class Tokenizer:
         return np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
     def encoder(self) -> Encoder:
-        """Build the encoding function. That takes a moment, so a task does it once."""
+        """Build the encoding function. That takes a moment, so a task does it once.
+
+        No token reaches across the start of a word, so each different word of a batch is encoded
+        once, and its ids are copied to wherever it stands.
+        """
         ranks = {piece: rank for rank, piece in enumerate(self.pieces)}
-        bpe = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # Without a special token to search for, tiktoken finds an empty one at every byte.
+        special = {"<|endoftext|>": self.end_of_text}
+        bpe = tiktoken.Encoding(
+            "corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special
+        )
+        widths = np.array([len(piece) for piece in self.pieces])
 
         def encode_text(text: str) -> np.ndarray:
             parts = [bpe.encode_to_numpy(part, disallowed_special=()) for part in _safe_parts(text)]
             return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            ids = [encode_text(text) for text in texts.to_pylist()]
-            return np.concatenate(ids), offsets_of([len(one) for one in ids])
+            parts, is_word, edges = _cut_at_words(texts)
+            words = parts.filter(is_word).dictionary_encode()
+            content, word_edges = unpack(words.dictionary)
+            of_words = encode_text(content.tobytes().decode())
+            of_heads = [encode_text(head.decode()) for head in parts.filter(~is_word).to_pylist()]
+
+            sizes = np.diff(np.searchsorted(offsets_of(widths[of_words]), word_edges))
+            sizes = np.append(sizes, np.fromiter(map(len, of_heads), np.int64))
+            entries = np.empty(len(parts), np.int64)
+            entries[is_word] = words.indices.to_numpy()
+            entries[~is_word] = np.arange(len(words.dictionary), len(sizes))
+            starts, sizes = offsets_of(sizes)[entries], sizes[entries]
+            ids = np.concatenate([of_words, *of_heads])
+            return ids[ranges(starts, sizes)], offsets_of(sizes)[edges]
 
         return encode
 
 
+def _cut_at_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """The parts of all texts, whether each is a word, and the offsets of the texts among them.
+
+    A word starts with a space and a visible character. Before the first one stands the head.
+    """
+    content, edges = unpack(texts)
+    is_word = np.zeros(len(content) + 1, bool)
+    spaces = np.flatnonzero(content[:-1] == ord(" "))
+    is_word[spaces] = _IS_VISIBLE[content[spaces + 1]]
+    is_word[edges - 1] = False
+    is_cut = is_word.copy()
+    is_cut[edges] = True
+    cuts = np.flatnonzero(is_cut)
+    return pack(content, cuts), is_word[cuts[:-1]], np.searchsorted(cuts, edges)
+
+
 def _safe_parts(text: str) -> list[str]:
     """Cut before the last character of each huge run of white space.
 
