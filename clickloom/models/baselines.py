@@ -1,9 +1,13 @@
 """Scores that need no trees and come out the same on any cluster, as yardsticks for the model."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from clickloom.operators.history import with_history
 from clickloom.operators.joins import Lookup, attach, can_broadcast, measured
 from clickloom.operators.sampling import in_labelled_tail
 from clickloom.schema import CATEGORICAL
-from clickloom.sources.storage import materialize, scratch_folder, write_table
+from clickloom.sources.storage import materialize_compactly, scratch_folder, write_table
+
+# Nine decimals keep the order of a floating-point sum from breaking ties.
+_DECIMALS = 1e9
 
 
 def with_past_rate_score(log: DataFrame, keys: Sequence[str] = ("app",)) -> DataFrame:
@@ -74,6 +81,49 @@ def _with_next_margin(
     return write_table(stepped.drop("step"), scratch_folder(cells.sparkSession, "margins"))
 
 
+@dataclass(frozen=True)
+class _Steps:
+    """An additive model that is small enough to travel with the tasks, so no margin is stored.
+
+    Each of the rounds `taken` has its column of codes, and the step of every code.
+    """
+
+    start: float
+    taken: tuple[tuple[str, np.ndarray], ...] = ()
+
+    def margins(self, cells: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The margins of `cells` at the start and after each round."""
+        moves = (steps.take(cells[code].to_numpy()) for code, steps in self.taken)
+        return accumulate(moves, initial=np.full(len(cells), self.start))
+
+    def rounded_margins(self, cells: pa.Table, first_round: int) -> np.ndarray:
+        """What the AUC compares, with one line per round from `first_round` on."""
+        return np.rint(np.array(list(islice(self.margins(cells), first_round, None))) * _DECIMALS)
+
+    def extended(
+        self, cells: DataFrame, code: str, codes: int, settings: AdditiveSettings
+    ) -> "_Steps":
+        """The model after one more damped Newton step per `code`."""
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((3, codes))
+            for batch in batches:
+                *_, margin = self.margins(batch)
+                chance, positives = 1 / (1 + np.exp(-margin)), batch["positives"].to_numpy()
+                clicks = positives + batch["negatives"].to_numpy()
+                terms = (clicks, positives - clicks * chance, clicks * chance * (1 - chance))
+                sums += [np.bincount(batch[code].to_numpy(), term, codes) for term in terms]
+            seen = np.flatnonzero(sums[0])
+            yield pa.record_batch([seen, *sums[1:, seen]], ["code", "gradient", "curvature"])
+
+        train = cells.where(~F.col("is_valid"))
+        per_task = train.mapInArrow(scan, "code bigint, gradient double, curvature double")
+        step = settings.learning_rate * F.sum("gradient") / (settings.penalty + F.sum("curvature"))
+        found = dict(per_task.groupBy("code").agg(step).collect())
+        steps = np.array([found.get(c, 0.0) for c in range(codes)])
+        return _Steps(self.start, (*self.taken, (code, steps)))
+
+
 def boost_categories(
     log: DataFrame, id_column: str, settings: AdditiveSettings = AdditiveSettings()
 ) -> list[RoundAuc]:
@@ -88,27 +138,34 @@ def boost_categories(
     coding = MatrixCoding.of_all_values(log, predictors)
     codes = [code.alias(name) for name, code in coding.columns().items()]
     labelled = coding.dictionaries.encode(log.where(is_labelled()))
-    cells = labelled.groupBy(is_valid, *codes).agg(*class_counts())
-    cells = materialize(cells)
+    cells = materialize_compactly(labelled.groupBy(is_valid, *codes).agg(*class_counts()))
 
     totals = cells.groupBy("is_valid").sum("positives", "negatives").collect()
     classes = {valid: (positives, negatives) for valid, positives, negatives in totals}
     if len(classes) < 2 or not all(map(all, classes.values())):
         return []
     positives, negatives = classes[False]
-    cells = cells.withColumn("margin_0", F.lit(math.log(positives / negatives)))
+    model = _Steps(math.log(positives / negatives))
+    sizes = {f"{name}_code": size + 1 for name, size in coding.dictionaries.sizes.items()}
+    travels = can_broadcast(log.sparkSession, max(sizes.values()) * settings.max_rounds)
+    if not travels:
+        cells = cells.withColumn("margin_0", F.lit(model.start))
 
     history = []
     while (needed := rounds_needed(history, settings.patience, settings.max_rounds)) > len(history):
         # No stop can come before `needed`, so the rounds up to there are evaluated together.
         rounds = range(len(history) + 1, needed + 1)
-        for iteration in rounds:
-            name = settings.predictor(iteration)
-            size = coding.dictionaries.sizes[name] + 1
-            cells = _with_next_margin(cells, iteration, f"{name}_code", size, settings)
-        cells = materialize(cells)
-        # Nine decimals keep the order of a floating-point sum from breaking ties.
-        margins = F.array(*[F.rint(F.col(f"margin_{iteration}") * 1e9) for iteration in rounds])
+        turns = [f"{settings.predictor(iteration)}_code" for iteration in rounds]
+        if travels:
+            for code in turns:
+                model = model.extended(cells, code, sizes[code], settings)
+            read = partial(model.rounded_margins, first_round=rounds.start)
+            history += auc_per_round(cells, rounds.start, read)
+            continue
+        for iteration, code in zip(rounds, turns):
+            cells = _with_next_margin(cells, iteration, code, sizes[code], settings)
+        cells = materialize_compactly(cells)
+        margins = F.array(*[F.rint(F.col(f"margin_{number}") * _DECIMALS) for number in rounds])
         history += auc_per_round(cells.withColumn("margins", margins), rounds.start)
         cells = cells.drop(*[f"margin_{iteration - 1}" for iteration in rounds])
     return history
