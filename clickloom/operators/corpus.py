@@ -229,7 +229,7 @@ def sequence_tokens(bound: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
         F.min("first").alias("first"), F.count("*").alias("keys_sharing")
     )
     tokens = number_within(distinct, PAIR, ["first"], "token_id").drop("first")
-    return attach(keys, Lookup(tokens, sequence)).select(
+    return attach(keys, Lookup(tokens, sequence, keys.count())).select(
         *PAIR, "key_value", "sequence_length", "token_id", "keys_sharing"
     )
 

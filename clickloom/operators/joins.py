@@ -130,7 +130,9 @@ def _join_in_turn(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     columns, hot_sets = rows.columns, find_hot_keys(rows, *[lookup.keys for lookup in lookups])
     for lookup, hot in zip(lookups, hot_sets):
         size = max(hot.rows, lookup.size) if lookup.size else 0
-        rows = salted_join(rows, lookup.table, hot, columns, size)
+        # Spark judges by bytes on disk, and would broadcast a large table that compresses well.
+        table = lookup.table.hint("merge") if size else lookup.table
+        rows = salted_join(rows, table, hot, columns, size)
     return rows
 
 

@@ -7,7 +7,7 @@ from clickloom.functions.vectors import vector_to_columns
 from clickloom.models import topics
 from clickloom.models.topics import TopicModel, TopicSettings, fit_topics
 from clickloom.operators import corpus
-from clickloom.operators.joins import join_on_keys
+from clickloom.operators.joins import Lookup, attach, join_on_keys
 from clickloom.operators.logs import union_rows
 from clickloom.operators.profiles import value_counts
 from clickloom.plans.features import FeatureSettings, build_topic_sets
@@ -78,7 +78,7 @@ def topic_sequence_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Embed addresses with each one's whole app sequence as its only token."""
     tokens = materialize(corpus.sequence_tokens(timed_log(spark, folder), [_ADDRESS_BY_APP]))
     fit = fit_topics(corpus.sequence_cooccurrences(tokens), [_ADDRESS_BY_APP])[_ADDRESS_BY_APP]
-    embedded = join_on_keys(tokens, fit.embedding, ["key_value"])
+    embedded = attach(tokens, Lookup(fit.embedding, ["key_value"], tokens.count()))
     return embedded.select(*_address_shares("keys_sharing"))
 
 
