@@ -86,7 +86,11 @@ class TopicCounts(NamedTuple):
 
 
 def split_among_topics(
-    cells: DataFrame, columns: Lookup, vocabularies: Sequence[int], schedule: Schedule
+    cells: DataFrame,
+    columns: Lookup,
+    vocabularies: Sequence[int],
+    schedule: Schedule,
+    shifts: Sequence[int] = (0,),
 ) -> TopicCounts:
     """Run `schedule` and return the sums of its last split.
 
@@ -95,13 +99,18 @@ def split_among_topics(
     `base` counts that it keeps besides those from `cells`. Cells of unlisted columns are ignored.
     `vocabularies` gives each matrix's number of tokens, whichever side they are on.
 
+    Matrices with the same cells and columns need those cells only once: they count for their own
+    `matrix` plus each of the ascending `shifts`, which lie further apart than any two matrices.
+
     If the columns are few enough to broadcast, a pass is one scan with no shuffle of the cells.
     Otherwise it is a join with the columns, a grouping by row and a sum by column. Either way the
     rows are refined inside their tasks, and the result is the same.
     """
     copies = 1 if schedule.restart else schedule.passes
     if can_broadcast(cells.sparkSession, columns.size * schedule.topics * copies):
-        return _by_broadcast(cells, columns.table, vocabularies, schedule)
+        return _by_broadcast(cells, columns.table, vocabularies, schedule, shifts)
+    matrices = F.array(*[F.col("matrix") + shift for shift in shifts])
+    cells = cells.withColumn("matrix", F.explode(matrices))
     return _by_join(cells, columns.table, vocabularies, schedule)
 
 
@@ -188,27 +197,36 @@ def _refine(
     return parts, row_counts
 
 
+def _by_shift(weights: Sequence[np.ndarray], shifts: Sequence[int]) -> np.ndarray:
+    """For each shift, the `weights` of its own run of slots."""
+    return np.ascontiguousarray(np.split(np.array(weights), len(shifts), axis=2))
+
+
 def _counts_by_row(
-    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
+    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule, shifts: Sequence[int]
 ) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shifted = _by_shift(weights, shifts)
         for batch in batches:
-            counts = [split.row_counts for split in _split_blocks(batch, weights, schedule)]
-            ids = {name: batch[name].flatten() for name in _ROW}
-            yield pa.record_batch({**ids, "counts": as_lists(np.hstack(counts))})
+            matrices, rows = (batch[name].flatten() for name in _ROW)
+            for shift, own in zip(shifts, shifted):
+                counts = [split.row_counts for split in _split_blocks(batch, own, schedule)]
+                ids = {"matrix": matrices.to_numpy() + np.int32(shift), "row": rows}
+                yield pa.record_batch({**ids, "counts": as_lists(np.hstack(counts))})
 
     return packed.mapInArrow(scan, "matrix int, row bigint, counts array<double>")
 
 
 def _counts_by_slot(
-    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule
+    packed: DataFrame, weights: Sequence[np.ndarray], schedule: Schedule, shifts: Sequence[int]
 ) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(weights[0].shape)
+        sums, shifted = np.zeros(weights[0].shape), _by_shift(weights, shifts)
         for batch in batches:
-            for slots, parts, _ in _split_blocks(batch, weights, schedule):
-                for line, part in zip(sums, parts):
-                    np.add.at(line, slots, part)
+            for lines, own in zip(np.hsplit(sums, len(shifts)), shifted):
+                for slots, parts, _ in _split_blocks(batch, own, schedule):
+                    for line, part in zip(lines, parts):
+                        np.add.at(line, slots, part)
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch({"slot": seen, "counts": as_lists(sums[:, seen])})
 
@@ -217,7 +235,11 @@ def _counts_by_slot(
 
 
 def _by_broadcast(
-    cells: DataFrame, columns: DataFrame, vocabularies: Sequence[int], schedule: Schedule
+    cells: DataFrame,
+    columns: DataFrame,
+    vocabularies: Sequence[int],
+    schedule: Schedule,
+    shifts: Sequence[int],
 ) -> TopicCounts:
     """Pack each row's cells, of which there are no more than columns, and scan them once a pass."""
     spark = cells.sparkSession
@@ -226,7 +248,7 @@ def _by_broadcast(
     slots = listed.select(["matrix", "column"]).append_column("slot", numbers)
     slots = F.broadcast(spark.createDataFrame(slots))
     size = cells.count()
-    tasks = min(shuffle_partitions(spark), size // _MIN_CELLS_PER_TASK + 1)
+    tasks = min(shuffle_partitions(spark), size * len(shifts) // _MIN_CELLS_PER_TASK + 1)
     groups = tasks * (size // (tasks * _CELLS_PER_GROUP) + 1)
     group = F.pmod(F.xxhash64(*_ROW), groups).cast("int").alias("group")
     ids = [F.col("matrix").cast("int"), F.col("row").cast("bigint")]
@@ -249,13 +271,13 @@ def _by_broadcast(
     base = as_matrix(listed["base"], schedule.topics)
     weights = [weigh(as_matrix(listed["start"], schedule.topics))]
     for _ in range(schedule.passes - 1):
-        found = _counts_by_slot(packed, weights, schedule).toArrow()
+        found = _counts_by_slot(packed, weights, schedule, shifts).toArrow()
         counts = base.copy()
         counts[:, found["slot"].to_numpy()] += as_matrix(found["counts"], schedule.topics)
         # Rows that carry on replay the earlier weights, which is cheaper than storing their state.
         weights = [weigh(counts)] if schedule.restart else [*weights, weigh(counts)]
-    by_column = _counts_by_slot(packed, weights, schedule).join(slots, "slot").drop("slot")
-    return TopicCounts(_counts_by_row(packed, weights, schedule), by_column)
+    by_column = _counts_by_slot(packed, weights, schedule, shifts).join(slots, "slot").drop("slot")
+    return TopicCounts(_counts_by_row(packed, weights, schedule, shifts), by_column)
 
 
 def _by_join(

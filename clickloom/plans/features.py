@@ -95,11 +95,14 @@ def build_topic_sets(
     if not missing:
         return []
     pairs = list(missing.values())
+    both_ways = settings.tokens == "values" and all(pair[::-1] in pairs for pair in pairs)
+    if both_ways:
+        pairs = [(key, token) for key, token in pairs if key < token]
     if settings.tokens == "sequence":
         documents = corpus.sequence_cooccurrences(corpus.sequence_tokens(bound, pairs))
     else:
         documents = corpus.cooccurrences(bound, pairs)
-    fits = fit_topics(documents, pairs, settings.lda)
+    fits = fit_topics(documents, pairs, settings.lda, both_ways=both_ways)
 
     def save(name: str) -> None:
         key, _ = missing[name]
